@@ -7,16 +7,20 @@ end of the page, and a tag cut off by the end is ignored.
 
 from collections.abc import Collection, Iterable, Mapping
 
-from crawlrisk.functions.sql import all_matches, count_matches, first_match, let, literals, struct
+from crawlrisk.functions.sql import all_matches, count_matches, first_match, let, literal, struct
 from crawlrisk.functions.text import decode_character_references, lower_ascii
 
 _NAME_END = r"(?=[\s/>])"
 _TAG_NAME = r"[a-z][^\s/>]*+"
 _ATTRIBUTE = r"""[^\s/>][^\s/=>]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
 _TAG_REST = rf"(?:[\s/]++|{_ATTRIBUTE})*+>"
+# What follows an attribute's name, with the value as the group: quoted, bare, or empty if there is none.
+_VALUE = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|(?<=[=\s])[^\s>]*+|)["']?+"""
 _COMMENT_TEXT = r"(?:[^-]++|-(?!->))*+"
 # The HTML elements that cannot have content.
 _VOID_ELEMENTS = "area|base|br|col|embed|hr|img|input|link|meta|param|source|track|wbr"
+# Precedes each tag in an outline. It would end any tag or script, in or out of quotes, so none can contain it.
+_MARK = "\"'>\"'></script>"
 
 # Java looks behind by whole code points only if the pattern itself holds one beyond U+FFFF; U+10000 is a letter.
 _WORD_CHARACTER = "[\\p{L}\\p{N}_.\U00010000-]"
@@ -37,7 +41,17 @@ def _everything_before(tags: Iterable[str]) -> str:
     """Text and markup up to the next start tag that has one of these names."""
     other_element = rf"{_raw_text_element('script')}|{_raw_text_element('style')}|{_TAG_NAME}{_TAG_REST}"
     after_bracket = rf"!--{_COMMENT_TEXT}|[/!?][^>]*+|(?![a-z])|(?!(?:{'|'.join(tags)}){_NAME_END})(?:{other_element})"
-    return rf"[^<]*+(?:<(?:{after_bracket})[^<]*+)*+"
+    # Java runs a greedy character class faster than a possessive one, and most of a page is this plain text.
+    return rf"(?>[^<]*)(?:<(?:{after_bracket})[^<]*)*+"
+
+
+def _attributes_before(name: str) -> str:
+    """Within a tag, the attributes up to the next one with this name."""
+    return rf"(?:[\s/]++|(?!{name}[\s/=>]){_ATTRIBUTE})*+"
+
+
+def _marked(tags: Iterable[str]) -> str:
+    return rf"{_MARK}<(?i)(?:{'|'.join(tags)}){_NAME_END}"
 
 
 def start_tags(html: str, tags: Collection[str]) -> str:
@@ -46,39 +60,53 @@ def start_tags(html: str, tags: Collection[str]) -> str:
     return all_matches(html, rf"(?i)\G{_everything_before(tags)}({wanted})")
 
 
-def tag_name(source: str) -> str:
-    """The lower-cased name of one of `start_tags`."""
-    return lower_ascii(first_match(source, r"^<(\w++)"))
+def element(source: str, attributes: Collection[str]) -> str:
+    """One of `start_tags` as a struct of its lower-cased `tag` and the decoded attributes, with '_' for '-'.
+
+    An absent attribute is null and a valueless one empty; of repeated ones the last counts.
+    """
+    last_mentions = [
+        first_match(source, rf"(?i)^<\w++(?:{_attributes_before(name)}({name}{_VALUE}))*+") for name in attributes
+    ]
+    value = let("raw", first_match("mention", rf"^[\w-]++{_VALUE}"), decode_character_references("raw"))
+    values = f"transform(array({', '.join(last_mentions)}), mention -> IF(mention = '', NULL, {value}))"
+    fields = {name.replace("-", "_"): f"found[{index}]" for index, name in enumerate(attributes)}
+    return let("found", values, struct({"tag": lower_ascii(first_match(source, r"^<(\w++)")), **fields}))
 
 
-def raw_attribute(source: str, name: str) -> str:
-    """An attribute of one of `start_tags`, not yet decoded: null if absent, empty if valueless, last if repeated."""
-    others = rf"(?:[\s/]++|(?!{name}[\s/=>]){_ATTRIBUTE})*+"
-    value = r"""["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)["']?+"""
-    values = all_matches(source, rf"(?i)\G(?:^<\w++)?+{others}{name}(?:\s*+=\s*+{value})?+")
-    return f"try_element_at({values}, -1)"
+def outline(html: str, tags: Collection[str]) -> str:
+    """The page reduced to its `start_tags`, as one text in which each can be found by a plain search.
 
+    A few searches of this text cost far less than an interpreted lambda per element and feature would.
+    """
+    return f"concat({literal(_MARK)}, array_join({start_tags(html, tags)}, {literal(_MARK)}))"
 
-def script_body(source: str) -> str:
-    """The raw code of a script among `start_tags`; empty if the script is never closed."""
-    return first_match(source, rf"(?i)^<script{_TAG_REST}({_text_until_end_tag('script')})</")
 
+def count_tags(outlined: str, tag: str) -> str:
+    """The number of elements with this name in an `outline`."""
+    return count_matches(outlined, _marked([tag]))
 
-def elements(html: str, tags: Collection[str], attributes: Mapping[str, Collection[str]]) -> str:
-    """An array with one struct for each element named in `tags`, in page order.
 
-    The struct holds `tag`, `body` (for scripts only) and one decoded field per attribute, with '_' for '-' in its
-    name. `attributes` says on which tags each attribute is read; on the others it is null.
+def script_bodies(outlined: str) -> str:
+    """The raw code of each script in an `outline`; empty for a script that is never closed."""
+    body = _text_until_end_tag("script")
+    return all_matches(outlined, rf"{_marked(['script'])}{_TAG_REST}({body}(?=<)|)")
+
+
+def raw_values(outlined: str, tags: Collection[str], attribute: str, absent_as_empty: bool = False) -> str:
+    """An attribute's undecoded value on each of these elements in an `outline`.
+
+    Elements without it are left out, unless `absent_as_empty` asks for an entry for every element.
     """
-    raw_values = ", ".join(
-        f"IF(tag IN ({literals(read_on)}), {raw_attribute('source', name)}, NULL)"
-        for name, read_on in attributes.items()
-    )
-    decoded = f"transform(array({raw_values}), raw -> {decode_character_references('raw')})"
-    fields = {name.replace("-", "_"): f"decoded[{index}]" for index, name in enumerate(attributes)}
-    element = struct({"tag": "tag", **fields, "body": f"IF(tag = 'script', {script_body('source')}, NULL)"})
-    parsed = let("tag", tag_name("source"), let("decoded", decoded, element))
-    return f"transform({start_tags(html, tags)}, source -> {parsed})"
+    mentions = rf"(?:{_attributes_before(attribute)}{attribute}{_VALUE}){'*+' if absent_as_empty else '++'}"
+    return all_matches(outlined, _marked(tags) + mentions)
+
+
+def decoded(values: Mapping[str, str]) -> str:
+    """A struct of several `raw_values`, decoded. One expression serves all, as it holds a large table of names."""
+    each_decoded = f"transform(found, raw -> {decode_character_references('raw')})"
+    arrays = f"transform(array({', '.join(values.values())}), found -> {each_decoded})"
+    return let("arrays", arrays, struct({name: f"arrays[{index}]" for index, name in enumerate(values)}))
 
 
 def title_text(html: str) -> str:
@@ -91,13 +119,18 @@ def title_text(html: str) -> str:
         html, rf"(?i)^{_everything_before(['title'])}<title{_TAG_REST}({_text_until_end_tag('title')})"
     )
     end_tags = r"(?:</[^>]*+>)*+"
-    wrappers = rf"(?:<(?!(?:{_VOID_ELEMENTS}){_NAME_END}){_TAG_NAME}{_TAG_REST}(?<!/>))*+"
+    wrappers = rf"(?:<(?!(?:{_VOID_ELEMENTS}|script|style){_NAME_END}){_TAG_NAME}{_TAG_REST}(?<!/>))*+"
     cut_off_tag = rf"<(?!!--|[/!?][^>]*+>|{_TAG_NAME}{_TAG_REST}).*+"
-    text = rf"(?:[^<]++|<(?![a-z/!?])|{cut_off_tag})*+"
-    only_piece = rf"(?is)^{end_tags}{wrappers}(?:<!--)?+((?<=<!--){_COMMENT_TEXT}|(?<!<!--){text})(?:-->)?+{end_tags}\z"
-    return let("raw", first_match(content, only_piece), decode_character_references("raw"))
+    pieces = [
+        rf"((?:[^<]++|<(?![a-z/!?])|{cut_off_tag})*+)",
+        rf"<!--({_COMMENT_TEXT})(?:-->)?+",
+        *(rf"<{tag}{_NAME_END}{_TAG_REST}({_text_until_end_tag(tag)})(?=<)" for tag in ("script", "style")),
+    ]
+    lone_piece = ", ".join(first_match("inside", rf"(?is)^{end_tags}{wrappers}{one}{end_tags}\z") for one in pieces)
+    text = let("inside", content, f"IF(contains(inside, '<'), concat({lone_piece}), inside)")
+    return let("raw", text, decode_character_references("raw"))
 
 
 def count_emails(text: str) -> str:
     """The number of non-overlapping 'word@word' strings, where a word may hold dots, hyphens and underscores."""
-    return count_matches(text, _EMAIL)
+    return f"IF(contains({text}, '@'), {count_matches(text, _EMAIL)}, 0)"

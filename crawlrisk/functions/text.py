@@ -2,7 +2,6 @@
 
 import html
 import html.entities
-import json
 import sys
 from functools import cache
 
@@ -16,7 +15,7 @@ _UTF8_SEQUENCE = (
     r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
 )
 _CHARACTER_REFERENCE = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);"
-# Spark searches a map from its start, so the names that pages use most go first.
+# The table of names is searched in order, so those that pages use most go first.
 _COMMON_NAMES = ("amp;", "nbsp;", "quot;", "lt;", "gt;")
 
 
@@ -63,7 +62,7 @@ def decode_character_references(text: str) -> str:
     decoded = f"""CASE
         WHEN piece = '&' OR NOT startswith(piece, '&') THEN piece
         WHEN startswith(piece, '&#') THEN {let("code", _code_point("piece"), _character("code"))}
-        ELSE {let("known", f"try_element_at({_named_characters()}, piece)", "coalesce(known, piece)")} END"""
+        ELSE {_look_up(_named_characters(), "piece", otherwise="piece")} END"""
     return f"IF(contains({text}, '&'), array_join(transform({pieces}, piece -> {decoded}), ''), {text})"
 
 
@@ -76,23 +75,30 @@ def _code_point(numeric: str) -> str:
 def _character(code: str) -> str:
     # The leading byte order mark keeps the decoder from swallowing a U+FEFF that was asked for.
     plain = f"decode(unhex(concat('0000FEFF', lpad(hex({code}), 8, '0'))), 'UTF-32')"
-    return f"""IF({code} > {sys.maxunicode} OR {code} BETWEEN {0xD800} AND {0xDFFF}, '\N{REPLACEMENT CHARACTER}',
-        coalesce(try_element_at({_remapped_characters()}, string({code})), {plain}))"""
+    character = _look_up(_remapped_characters(), f"concat('&#', {code}, ';')", otherwise=plain)
+    is_invalid = f"{code} > {sys.maxunicode} OR {code} BETWEEN {0xD800} AND {0xDFFF}"
+    return f"IF({is_invalid}, '\N{REPLACEMENT CHARACTER}', {character})"
 
 
 @cache
-def _named_characters() -> str:
-    names = dict.fromkeys([*_COMMON_NAMES, *html.entities.html5])
-    return _text_map({f"&{name}": html.entities.html5[name] for name in names if name.endswith(";")})
+def _named_characters() -> dict[str, str]:
+    names = [*_COMMON_NAMES, *html.entities.html5]
+    return {f"&{name}": html.entities.html5[name] for name in names if name.endswith(";")}
 
 
 @cache
-def _remapped_characters() -> str:
+def _remapped_characters() -> dict[str, str]:
     """Control codes and non-characters, which stand for Windows-1252 characters or for nothing."""
     plane_ends = [plane + offset for plane in range(0, sys.maxunicode, 0x10000) for offset in (0xFFFE, 0xFFFF)]
     decoded = {code: html.unescape(f"&#{code};") for code in [*range(0xA0), *range(0xFDD0, 0xFDF0), *plane_ends]}
-    return _text_map({str(code): text for code, text in decoded.items() if text != chr(code)})
+    return {f"&#{code};": text for code, text in decoded.items() if text != chr(code)}
 
 
-def _text_map(entries: dict[str, str]) -> str:
-    return f"from_json({literal(json.dumps(entries, ensure_ascii=False, separators=(',', ':')))}, 'map<string,string>')"
+def _look_up(characters: dict[str, str], key: str, otherwise: str) -> str:
+    """Find a key in a table laid out as one text, 'unknown &gt;> &lt;< &amp;&', which is searched from its end.
+
+    Every task has to deserialize and compare its plan's literals, and one text is far cheaper than a large map.
+    """
+    table = " ".join(["unknown", *(name + text for name, text in reversed(characters.items()))])
+    entry = f"substring_index(substring_index({literal(table)}, {key}, -1), ' ', 1)"
+    return let("entry", entry, f"IF(entry = 'unknown', {otherwise}, entry)")

@@ -19,23 +19,24 @@ _SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*+"
 _ADDRESS_NUMBER = r"(?:0x(?=[0-9a-f])0*+[0-9a-f]{0,8}|0++[0-7]{0,11}|[1-9][0-9]{0,9})"
 
 
-def _cleaned(url: str) -> str:
-    return replace_matches(url, r"^[\x00-\x20]++|[\t\r\n]", "")
+def _part(url: str, pattern: str) -> str:
+    """Match from the URL's start, ignoring leading blanks and control characters and any tab or line break."""
+    return first_match(replace_matches(url, r"[\t\r\n]", ""), rf"(?s)^[\x00-\x20]*+{pattern}")
 
 
 def scheme(url: str) -> str:
     """The lower-cased scheme, or empty text."""
-    return lower_ascii(first_match(_cleaned(url), rf"^({_SCHEME}):"))
+    return lower_ascii(_part(url, rf"({_SCHEME}):"))
 
 
 def netloc(url: str) -> str:
     """User info, host and port as written. Empty unless '//' starts the URL or follows its scheme."""
-    return first_match(_cleaned(url), rf"^(?:{_SCHEME}:)?+//([^/?#]*+)")
+    return _part(url, rf"(?:{_SCHEME}:)?+//([^/?#]*)")
 
 
 def rest(url: str) -> str:
     """Path, query and fragment: whatever follows the scheme and the netloc."""
-    return first_match(_cleaned(url), rf"(?s)^(?:{_SCHEME}:)?+(?://[^/?#]*+)?+(.*+)")
+    return _part(url, rf"(?:{_SCHEME}:)?+(?://[^/?#]*+)?+(.*)")
 
 
 def origin(url: str) -> str:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ class Classifier:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier to a new folder."""
-        run_concurrently(spark, [lambda: self.preparation.save(spark, folder), lambda: self.ensemble.save(spark, folder)])
+        run_concurrently(spark, [partial(part.save, spark, folder) for part in (self.preparation, self.ensemble)])
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:

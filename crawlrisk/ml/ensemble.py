@@ -100,8 +100,8 @@ class Ensemble:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read the three models that `save` wrote."""
-        models = run_concurrently(spark, [partial(kind.load, f"{folder}/{name}") for name, kind in _MODEL_TYPES.items()])
-        return cls(dict(zip(MEMBERS, models, strict=True)))
+        loaders = [partial(kind.load, f"{folder}/{name}") for name, kind in _MODEL_TYPES.items()]
+        return cls(dict(zip(MEMBERS, run_concurrently(spark, loaders), strict=True)))
 
 
 def train_rows(assembled: DataFrame) -> DataFrame:

@@ -78,7 +78,8 @@ class Preparation:
         """Read what `save` wrote."""
         saved = json.loads(storage.read_text(spark, f"{folder}/preparation.json"))
         vocabularies = {
-            name: spark.read.parquet(f"{folder}/vocabulary-{index}") for index, name in enumerate(saved["text_features"])
+            name: spark.read.parquet(f"{folder}/vocabulary-{index}")
+            for index, name in enumerate(saved["text_features"])
         }
         return cls(NumericCoding(saved["features"], vocabularies, saved["means"]), saved["scaling"])
 
@@ -101,11 +102,12 @@ class TrainingTable:
         seed: int = sampling.SEED,
         split: bool = True,
     ) -> None:
-        self.ids, self.seed = list(ids), seed
-        self._table, self._split = sampling.labelled(table), split
-        self.features = cleaning.feature_columns(cleaning.drop_suspect_features(table)) if features is None else features
-        if not self.features:
+        if features is None:
+            features = [name for name in cleaning.feature_columns(table) if not cleaning.is_suspect(name)]
+        if not features:
             raise ValueError("the training table has no feature columns")
+        self.ids, self.features, self.seed = list(ids), list(features), seed
+        self._table, self._split = sampling.labelled(table), split
 
     @cached_property
     def rows(self) -> DataFrame:

@@ -65,7 +65,9 @@ def columns_by_type(table: DataFrame, names: Collection[str]) -> tuple[list[str]
 
 def replace_columns(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
     """The table with some columns replaced by SQL expressions, in place."""
-    return table.selectExpr(*(f"{expressions.get(name, quoted(name))} AS {quoted(name)}" for name in table.columns))
+    return table.selectExpr(
+        *(f"{expressions[name]} AS {quoted(name)}" if name in expressions else quoted(name) for name in table.columns)
+    )
 
 
 def blank_to_null(table: DataFrame) -> DataFrame:

@@ -98,8 +98,8 @@ def extract_features(fetches: DataFrame, checks: DataFrame) -> DataFrame:
 
 def page_outcomes(pages: DataFrame, limit: PageLimit | None = None) -> DataFrame:
     """Replace `html` by the `page` struct and a `page_status` that says why it is null, or 'ok'."""
-    too_large = limit.exceeded_by("html") if limit else "false"
-    screened = pages.withColumn("_too_large", F.expr(too_large)).withColumn("html", F.expr("IF(_too_large, NULL, html)"))
+    measured = pages.withColumn("_too_large", F.expr(limit.exceeded_by("html") if limit else "false"))
+    screened = measured.withColumn("html", F.expr("IF(_too_large, NULL, html)"))
     status = """CASE WHEN _too_large THEN 'too_large' WHEN parse_error THEN 'parse_error'
         WHEN NOT parse_error THEN 'ok' ELSE 'fetch_failed' END"""
     return parse_pages(screened).selectExpr("* EXCEPT (_too_large, parse_error)", f"{status} AS page_status")

@@ -18,7 +18,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 # A key with no more rows than this is never worth splitting.
 _MIN_HOT_ROWS = 200
 # Hot keys are cut finer than one partition's fair share, since several of their slices may hash to one partition.
-_SLICES_PER_PARTITION = 4
+_SLICES_PER_PARTITION = 16
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -102,7 +102,10 @@ def _salted(rows: DataFrame, key: str, plan: DataFrame, split: str, copies: str,
 
 
 def _hot_key_slices(traffic: DataFrame, key: str) -> dict[str, int]:
-    """The number of slices for each key that needs more than one. There are at most a few per shuffle partition."""
+    """The number of slices for each key that needs several.
+
+    Each such key exceeds a fixed share of the rows, so the number of shuffle partitions bounds how many there are.
+    """
     limit = _rows_per_slice(traffic.sparkSession, traffic.count())
     hot = traffic.where(f"{quoted(key)} IS NOT NULL").groupBy(key).count().where(F.col("count") > limit)
     return {value: math.ceil(count / limit) for value, count in hot.collect()}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crawlrisk import schemas
 from crawlrisk.functions import markup, urls
-from crawlrisk.functions.sql import aliased, literal, literals, matches, quoted, struct
+from crawlrisk.functions.sql import aliased, literal, matches, quoted, struct
 
 # The flags that are set when a page's inline scripts hold these exact characters.
 SCRIPT_MARKERS = {
@@ -33,15 +33,7 @@ COUNTED_TAGS = {
 }
 RESOURCE_TAGS = ("img", "script", "link")
 FEATURE_TAGS = ("a", "embed", "form", "iframe", "img", "input", "link", "meta", "object", "script")
-# Each attribute that a feature reads, with the tags on which it matters.
-FEATURE_ATTRIBUTES = {
-    "src": RESOURCE_TAGS,
-    "href": ("a", *RESOURCE_TAGS),
-    "action": ("form",),
-    "type": ("input",),
-    "name": ("meta",),
-    "http-equiv": ("meta",),
-}
+FEATURE_ATTRIBUTES = ("src", "href", "action", "type", "name", "http-equiv")
 PAGE_FEATURES = [name for name in schemas.FEATURES if name not in schemas.CERTIFICATE_FEATURES]
 
 
@@ -64,16 +56,18 @@ def url_features(rows: DataFrame) -> DataFrame:
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """Replace `html` by one row per start tag that the features read, numbered from 1, with its six attributes."""
-    tags = (*FEATURE_TAGS, "title")
-    elements = markup.elements("html", tags, dict.fromkeys(FEATURE_ATTRIBUTES, tags))
+    sources = markup.start_tags("html", [*FEATURE_TAGS, "title"])
     kept = _all_but_html(pages)
-    exploded = pages.selectExpr(*kept, f"posexplode({elements}) AS (_index, _element)")
-    return exploded.selectExpr(*kept, "_index + 1 AS element_no", "_element.*").drop("body")
+    return (
+        pages.selectExpr(*kept, f"posexplode({sources}) AS (_index, _source)")
+        .selectExpr(*kept, "_index + 1 AS element_no", f"{markup.element('_source', FEATURE_ATTRIBUTES)} AS _element")
+        .selectExpr(*kept, "element_no", "_element.*")
+    )
 
 
 def script_text(pages: DataFrame) -> DataFrame:
     """Replace `html` by `n_scripts` and `script_text`, the bodies of its script elements joined by spaces."""
-    bodies = f"transform({markup.start_tags('html', ['script'])}, source -> {markup.script_body('source')})"
+    bodies = markup.script_bodies(markup.outline("html", ["script"]))
     kept = _all_but_html(pages)
     return pages.selectExpr(*kept, f"{bodies} AS _bodies").selectExpr(
         *kept, "bigint(size(_bodies)) AS n_scripts", "array_join(_bodies, ' ') AS script_text"
@@ -121,21 +115,34 @@ def _with_own_host(rows: DataFrame) -> DataFrame:
 
 def _with_parts(pages: DataFrame, tags: Collection[str]) -> DataFrame:
     """Add the values that features share. Spark computes each once and prunes those that are not used."""
-    resources = _values(RESOURCE_TAGS, "IF(e.src != '', e.src, e.href)")
+    values = {
+        "links": markup.raw_values("_outline", ["a"], "href"),
+        "actions": markup.raw_values("_outline", ["form"], "action"),
+        "images": markup.raw_values("_outline", ["img"], "src"),
+        "resource_srcs": markup.raw_values("_outline", RESOURCE_TAGS, "src", absent_as_empty=True),
+        "resource_hrefs": markup.raw_values("_outline", RESOURCE_TAGS, "href", absent_as_empty=True),
+        "input_types": markup.raw_values("_outline", ["input"], "type"),
+        "meta_names": markup.raw_values("_outline", ["meta"], "name"),
+        "meta_equivs": markup.raw_values("_outline", ["meta"], "http-equiv"),
+    }
+    resources = "zip_with(_values.resource_srcs, _values.resource_hrefs, (src, href) -> IF(src = '', href, src))"
     parts = {
-        "_script": f"array_join({_values(['script'], 'e.body')}, ' ')",
-        "_images": _values(["img"], "e.src"),
-        "_link_netlocs": _netlocs(_values(["a"], "e.href")),
-        "_form_netlocs": _netlocs(f"filter({_values(['form'], 'e.action')}, target -> NOT startswith(target, '/'))"),
+        "_script": f"array_join({markup.script_bodies('_outline')}, ' ')",
+        "_link_netlocs": _netlocs("_values.links"),
+        "_form_netlocs": _netlocs("filter(_values.actions, target -> NOT startswith(target, '/'))"),
         "_resource_netlocs": _netlocs(_starting_with(resources, "http")),
     }
-    elements = markup.elements("html", tags, FEATURE_ATTRIBUTES)
-    return _with_own_host(pages).selectExpr("*", f"{elements} AS _elements").selectExpr("*", *aliased(parts))
+    return (
+        _with_own_host(pages)
+        .selectExpr("*", f"{markup.outline('html', tags)} AS _outline")
+        .selectExpr("*", f"{markup.decoded(values)} AS _values")
+        .selectExpr("*", *aliased(parts))
+    )
 
 
 def _features(names: Collection[str]) -> dict[str, str]:
     """The typed expression of each named feature, over the columns of `_with_parts`."""
-    refreshes = _has_meta("http_equiv", "refresh")
+    refreshes = _any_is("_values.meta_equivs", "refresh")
     expressions = {
         "num_subdomains": "length(_host) - length(replace(_host, '.'))",
         "is_ip_address": urls.is_ip_address("_host"),
@@ -145,20 +152,20 @@ def _features(names: Collection[str]) -> dict[str, str]:
         "double_slash_redirect": "locate('//', url, 8) > 0",
         "https_in_url": matches("_netloc", "(?i)https"),
         "uses_shortening_service": urls.uses_shortening_service("_host"),
-        **{name: f"size(filter(_elements, e -> e.tag = '{tag}'))" for name, tag in COUNTED_TAGS.items()},
+        **{name: markup.count_tags("_outline", tag) for name, tag in COUNTED_TAGS.items()},
         "num_external_resources": _count_external("_resource_netlocs"),
         "external_forms": _count_external("_form_netlocs"),
         **{name: f"contains(_script, {literal(marker)})" for name, marker in SCRIPT_MARKERS.items()},
         "has_obfuscation": matches("_script", r"[A-Za-z]\p{Nd}{3}"),
         "has_meta_refresh": refreshes,
-        "has_meta_keywords": _has_meta("name", "keywords"),
-        "num_images": "size(_images)",
-        "num_external_images": _count_external(_netlocs(_starting_with("_images", "http"))),
-        "num_data_images": f"size({_starting_with('_images', 'data:')})",
+        "has_meta_keywords": _any_is("_values.meta_names", "keywords"),
+        "num_images": "size(_values.images)",
+        "num_external_images": _count_external(_netlocs(_starting_with("_values.images", "http"))),
+        "num_data_images": f"size({_starting_with('_values.images', 'data:')})",
         "content_length": "length(html)",
         "num_links": "size(_link_netlocs)",
         "num_internal_links": f"size(_link_netlocs) - {_count_external('_link_netlocs')}",
-        "has_login_form": "exists(_elements, e -> e.tag = 'input' AND e.type <=> 'password')",
+        "has_login_form": "array_contains(_values.input_types, 'password')",
         "has_meta_redirect": refreshes,
         "num_emails_in_page": markup.count_emails("html"),
         "page_title_length": f"length({markup.title_text('html')})",
@@ -166,11 +173,6 @@ def _features(names: Collection[str]) -> dict[str, str]:
     return {name: f"CAST({expressions[name]} AS {schemas.FEATURES[name]})" for name in names}
 
 
-def _values(tags: Collection[str], value: str) -> str:
-    """The non-null values of an expression over `e`, for the elements with these tags."""
-    return f"transform(filter(_elements, e -> e.tag IN ({literals(tags)}) AND {value} IS NOT NULL), e -> {value})"
-
-
 def _starting_with(targets: str, prefix: str) -> str:
     return f"filter({targets}, target -> startswith(target, {literal(prefix)}))"
 
@@ -187,8 +189,9 @@ def _count_external(netlocs: str) -> str:
     return f"size(array_remove({_hosts(netlocs)}, _host))"
 
 
-def _has_meta(attribute: str, value: str) -> str:
-    return f"exists({_values(['meta'], f'e.{attribute}')}, given -> {matches('given', rf'(?iu)^{value}\z')})"
+def _any_is(values: str, word: str) -> str:
+    """Whether some value is this word, in any case."""
+    return f"exists({values}, given -> {matches('given', rf'(?iu)^{word}\z')})"
 
 
 def _all_but_html(pages: DataFrame) -> list[str]:

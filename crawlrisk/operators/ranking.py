@@ -16,20 +16,23 @@ from crawlrisk.session import materialize
 # The column that says which range a row is in. It never falls along a group's sort order.
 RANGE = "_range"
 # Leading hexadecimal digits of a digest that make up its range: 4096 ranges of nearly equal size.
-DIGEST_PREFIX = 3
+_DIGEST_PREFIX = 3
+# Ranges are hashed to tasks, which is even only if each task gets many of them.
+_ROWS_PER_RANGE = 1 << 14
 
 
 def with_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `RANGE` for any sort order, from bounds that Spark estimates.
+    """Add `RANGE` for any sort order, by a distributed sort.
 
-    The bounds differ from one execution to the next, so `materialize` the result before reading it twice.
+    Its bounds differ from one execution to the next, so `materialize` the result before reading it twice.
     """
-    return rows.repartitionByRange(*groups, *order).withColumn(RANGE, F.spark_partition_id())
+    ordered = rows.repartitionByRange(*groups, *order).sortWithinPartitions(*groups, *order)
+    return ordered.withColumn(RANGE, F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_RANGE}"))
 
 
 def with_digest_ranges(rows: DataFrame, digest: str) -> DataFrame:
     """Add `RANGE` for the order of a hexadecimal digest. Digests are uniform, so this needs no pass over the data."""
-    return rows.withColumn(RANGE, F.substring(digest, 1, DIGEST_PREFIX))
+    return rows.withColumn(RANGE, F.substring(digest, 1, _DIGEST_PREFIX))
 
 
 def over(groups: Sequence[str], order: Sequence[str] = (), running: bool = False) -> str:
@@ -81,3 +84,10 @@ def numbered(ranged: DataFrame, groups: Sequence[str], order: Sequence[str], nam
 def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """`row_number` for groups of any size."""
     return numbered(materialize(with_ranges(rows, groups, order)), groups, order, name)
+
+
+def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
+    """Give a table that has no ids unique ones, which depend on the rows' content and not on their order."""
+    # Equal rows are interchangeable, so their ties may be broken arbitrarily.
+    keyed = rows.selectExpr("*", "md5(to_json(struct(*))) AS _content", "monotonically_increasing_id() AS _copy")
+    return materialize(number_rows(materialize(keyed), [], ["_content", "_copy"], name).drop("_content", "_copy"))

@@ -19,7 +19,9 @@ def raw_records(pieces: DataFrame) -> DataFrame:
     """One row per record, headers included: `record_no` from 1 within the file, and its `fields` as text."""
     kept = [quoted(name) for name in pieces.columns if name not in _PIECE_COLUMNS]
     records = pieces.selectExpr(*kept, "records_before", f"posexplode({csv_text.records('text')}) AS (_index, _record)")
-    return records.selectExpr(*kept, "records_before + _index + 1 AS record_no", f"{csv_text.fields('_record')} AS fields")
+    return records.selectExpr(
+        *kept, "records_before + _index + 1 AS record_no", f"{csv_text.fields('_record')} AS fields"
+    )
 
 
 def typed_records(pieces: DataFrame, schema: Schema) -> DataFrame:
@@ -33,7 +35,8 @@ def typed_records(pieces: DataFrame, schema: Schema) -> DataFrame:
     records = raw_records(judged).where("record_no > 1")
 
     checks = " ".join(f"WHEN '{kind}' THEN {csv_text.is_number('given', kind)}" for kind in ("int", "bigint", "double"))
-    fitting = f"zip_with(_values, array({literals(schema.values())}), (given, kind) -> IF(given IS NULL, true, CASE kind {checks} ELSE true END))"
+    fits = f"given IS NULL OR CASE kind {checks} ELSE true END"
+    fitting = f"zip_with(_values, array({literals(schema.values())}), (given, kind) -> {fits})"
     problem = f"""CASE WHEN NOT _header_ok THEN 'bad_header' WHEN size(fields) > {len(schema)} THEN 'extra_fields'
         WHEN array_contains({fitting}, false) THEN 'bad_number' END"""
     typed = [

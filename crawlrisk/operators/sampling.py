@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlrisk.functions.sql import literal, quoted
+from crawlrisk.functions.sql import literal, literals, quoted
 from crawlrisk.operators.ranking import RANGE, numbered, over, with_digest_ranges
 
 SEED = 42
@@ -56,6 +56,7 @@ class KeyRanks:
     """
 
     def __init__(self, rows: DataFrame, group: str, key: str) -> None:
+        self.key = key
         self._keys = with_digest_ranges(rows.selectExpr(f"int({group}) AS _group", f"{key} AS _key"), "_key")
         counts: dict[int, dict[str, int]] = defaultdict(dict)
         histogram = self._keys.groupBy("_group", RANGE).count().toArrow()
@@ -95,13 +96,13 @@ def class_quota(sizes: ClassSizes, sample_size: int = SAMPLE_SIZE) -> dict[int,
 
 def draw_sample(rows: DataFrame, ids: Sequence[str], sample_size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
     """Draw labelled rows without replacement so that each class gives exactly its quota."""
-    rows, key = labelled(rows), order_key(ids, "sample", seed)
-    ranks = KeyRanks(rows, "label", key)
+    rows = labelled(rows)
+    ranks = KeyRanks(rows, "label", order_key(ids, "sample", seed))
     quota = class_quota(ranks.sizes, sample_size)
     if quota == ranks.sizes:
         return rows
-    drawn = _with_runs(rows, key, ranks, {label: {1: n} for label, n in quota.items()}, "_drawn")
-    return drawn.where("_drawn = 1").drop("_drawn")
+    last_keys = [literal(key) for _, key in sorted(ranks.keys_at((c, quota.get(c, 0)) for c in (0, 1)).items())]
+    return rows.where(f"{ranks.key} <= IF(label = 0, {last_keys[0]}, {last_keys[1]})")
 
 
 def union_samples(*samples: DataFrame) -> DataFrame:
@@ -122,21 +123,18 @@ def stratified_sample(
     return shuffle_rows(draw_sample(rows, ids, sample_size, seed), ids, seed)
 
 
-def split_sizes(sizes: ClassSizes) -> dict[int, dict[str, int]]:
+def split_sizes(sizes: ClassSizes) -> dict[int, tuple[int, int, int]]:
     """Each class's rows per split: a fifth is held out, then a quarter of the rest validates, both rounded up."""
     kept = _apportion(sum(sizes.values()) * 4 // 5, sizes)
     train = _apportion(sum(kept.values()) * 3 // 4, kept)
-    return {
-        label: dict(zip(SPLITS, (train[label], kept[label] - train[label], size - kept[label]), strict=True))
-        for label, size in sizes.items()
-    }
+    return {label: (train[label], kept[label] - train[label], size - kept[label]) for label, size in sizes.items()}
 
 
 def stratified_split(rows: DataFrame, ids: Sequence[str], seed: int = SEED) -> DataFrame:
     """The labelled rows with a `split` column: 60% train, 20% validation and 20% holdout within each class."""
-    rows, key = labelled(rows), order_key(ids, "split", seed)
-    ranks = KeyRanks(rows, "label", key)
-    return _with_runs(rows, key, ranks, split_sizes(ranks.sizes), "split")
+    rows = labelled(rows)
+    ranks = KeyRanks(rows, "label", order_key(ids, "split", seed))
+    return _with_runs(rows, ranks, split_sizes(ranks.sizes), "split", SPLITS)
 
 
 def stable_split(rows: DataFrame, ids: Sequence[str], seed: int = SEED) -> DataFrame:
@@ -148,13 +146,13 @@ def stable_split(rows: DataFrame, ids: Sequence[str], seed: int = SEED) -> DataF
 
 def stratified_folds(rows: DataFrame, ids: Sequence[str], n_folds: int = N_FOLDS, seed: int = SEED) -> DataFrame:
     """Add `fold`, from 1: consecutive runs of each class in split order, the first ones a row longer if need be."""
-    rows, key = labelled(rows), order_key(ids, "split", seed)
-    ranks = KeyRanks(rows, "label", key)
+    rows = labelled(rows)
+    ranks = KeyRanks(rows, "label", order_key(ids, "split", seed))
     lengths = {
-        label: {fold + 1: size // n_folds + (fold < size % n_folds) for fold in range(n_folds)}
+        label: [size // n_folds + (fold < size % n_folds) for fold in range(n_folds)]
         for label, size in ranks.sizes.items()
     }
-    return _with_runs(rows, key, ranks, lengths, "fold")
+    return _with_runs(rows, ranks, lengths, "fold", range(1, n_folds + 1))
 
 
 def balanced_weights(rows: DataFrame, sizes: ClassSizes | None = None) -> DataFrame:
@@ -176,15 +174,11 @@ def _apportion(total: int, sizes: ClassSizes) -> dict[int, int]:
 
 
 def _with_runs(
-    rows: DataFrame, key: str, ranks: KeyRanks, lengths: Mapping[int, Mapping[str | int, int]], column: str
+    rows: DataFrame, ranks: KeyRanks, lengths: Mapping[int, Sequence[int]], column: str, names: Sequence[str | int]
 ) -> DataFrame:
-    """Cut each class, in key order, into runs of the given lengths and put each row's run name into `column`."""
-    ends = [
-        (label, name, end)
-        for label, runs in lengths.items()
-        for name, end in zip(runs, accumulate(runs.values()), strict=True)
-    ]
+    """Cut each class, in key order, into runs of the given lengths, and put the name of a row's run into `column`."""
+    ends = [(label, run, end) for label, runs in lengths.items() for run, end in enumerate(accumulate(runs))]
     bounds = ranks.keys_at((label, end) for label, _, end in ends)
-    cases = [f"WHEN label = {label} AND _key <= '{bounds[label, end]}' THEN {literal(name)}" for label, name, end in ends]
-    run = f"CASE {' '.join(cases)} END" if cases else f"CAST(NULL AS {'string' if column == 'split' else 'int'})"
-    return rows.withColumn("_key", F.expr(key)).withColumn(column, F.expr(run)).drop("_key")
+    cases = " ".join(f"WHEN label = {label} AND _key <= '{bounds[label, end]}' THEN {run}" for label, run, end in ends)
+    name = f"get(array({literals(names)}), {f'CASE {cases} END' if cases else 'NULL'})"
+    return rows.withColumn("_key", F.expr(ranks.key)).withColumn(column, F.expr(name)).drop("_key")

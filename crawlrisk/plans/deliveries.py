@@ -1,6 +1,9 @@
 """Loading the CSV files that the catalog's supplier delivers, and merging them into the stored catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from crawlrisk import schemas
 from crawlrisk.operators.catalog import upsert_catalog
@@ -19,15 +22,16 @@ def load_deliveries(files: FileSet, output: str, require_url: bool = False) -> t
     """
     spark = files.listing.sparkSession
     parsed = typed_records(read_pieces(files), schemas.CATALOG_RECORD)
-    problem = "coalesce(problem, IF(url IS NULL, 'no_url', NULL))" if require_url else "problem"
-    judged = materialize(
-        parsed.selectExpr("* EXCEPT (problem, fields)", f"{problem} AS problem", f"IF({problem} IS NULL, NULL, fields) AS fields")
-    )
-    good = judged.where("problem IS NULL").drop("problem", "fields")
-    bad = judged.where("problem IS NOT NULL").select("file_name", "record_no", "problem", "fields")
+    if require_url:
+        parsed = parsed.withColumn("problem", F.expr("coalesce(problem, IF(url IS NULL, 'no_url', NULL))"))
+    judged = materialize(parsed.withColumn("fields", F.expr("IF(problem IS NULL, NULL, fields)")))
+    parts = {
+        "records": judged.where("problem IS NULL").drop("problem", "fields"),
+        "quarantine": judged.where("problem IS NOT NULL").select("file_name", "record_no", "problem", "fields"),
+    }
     with OutputFolder(spark, output).new_version() as version:
-        written = run_concurrently(spark, [lambda: version.write("records", good), lambda: version.write("quarantine", bad)])
-    return written[0], written[1]
+        records, quarantine = run_concurrently(spark, [partial(version.write, *part) for part in parts.items()])
+    return records, quarantine
 
 
 def merge_deliveries(files: FileSet, catalog: DataFrame, output: str) -> DataFrame:

@@ -14,7 +14,8 @@ from crawlrisk.sources.tables import Tables
 def train_page_classifier(features: DataFrame, model: str, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
     """Fit a classifier to all labelled, complete rows of a feature table, and save it at `model`."""
     spark = features.sparkSession
-    complete = features.dropna(subset=list(schemas.FEATURES))
+    # Unlike `dropna`, separate conditions reach the scan and keep the optimizer's constraint inference cheap.
+    complete = features.where(" AND ".join(f"{name} IS NOT NULL" for name in schemas.FEATURES))
     classifier = Classifier.fit(TrainingTable(complete, ["record_id"], list(schemas.FEATURES), split=False), settings)
     with OutputFolder(spark, model).new_version() as version:
         classifier.save(spark, version.folder)

@@ -38,14 +38,14 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The absolute correlation of each pair of features; null if either is constant."""
-    table = labelled_catalog(spark, folder)
+    table = _labelled_catalog(spark, folder)
     rows = [(*pair, table.correlations.get(pair)) for pair in combinations(table.features, 2)]
     return small_table(spark, rows, "feature_a string, feature_b string, abs_corr double")
 
 
 def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
     """Which features are dropped because an earlier one carries nearly the same information."""
-    table = labelled_catalog(spark, folder)
+    table = _labelled_catalog(spark, folder)
     strongest = statistics.strongest_earlier_correlation(table.features, table.correlations)
     kept = statistics.prune_correlated(table.features, table.correlations)
     rows = [(name, place, strongest[name], name not in kept) for place, name in enumerate(table.features, 1)]
@@ -54,12 +54,12 @@ def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
 
 def anova_f(spark: SparkSession, folder: str) -> DataFrame:
     """How well each feature separates the classes on the training rows."""
-    return small_table(spark, labelled_catalog(spark, folder).f_scores.items(), "feature string, f_score double")
+    return small_table(spark, _labelled_catalog(spark, folder).f_scores.items(), "feature string, f_score double")
 
 
 def select_k_best(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best features left after pruning, with their rank and their slot in the model input."""
-    scores = labelled_catalog(spark, folder).candidate_scores()
+    scores = _labelled_catalog(spark, folder).candidate_scores()
     ranking, selected = statistics.rank_by_score(scores), statistics.select_k_best(scores)
     rows = [(name, scores[name], ranking.index(name) + 1, slot) for slot, name in enumerate(selected, 1)]
     return small_table(spark, rows, "feature string, f_score double, f_rank int, slot int")
@@ -67,13 +67,13 @@ def select_k_best(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """The features of all three splits, scaled by the mean and deviation of the training rows."""
-    table = labelled_catalog(spark, folder)
+    table = _labelled_catalog(spark, folder)
     return statistics.standardize(table.matrix, table.scaling)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Model input for every labelled catalog row: its selected features raw, then scaled."""
-    return labelled_catalog(spark, folder).assembled()
+    return _labelled_catalog(spark, folder).assembled()
 
 
 def select_merged_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,6 +97,5 @@ def rank_page_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labelled_catalog(spark: SparkSession, folder: str) -> TrainingTable:
-    """The catalog as a training table, on which the preparation and model queries work."""
-    return TrainingTable(Tables(spark, folder).read("url_catalog"), ["row_id"])
+def _labelled_catalog(spark: SparkSession, folder: str) -> TrainingTable:
+    return training_table(Tables(spark, folder).read("url_catalog"))

@@ -44,8 +44,8 @@ def _read_large_files(files: FileSet, block_bytes: int, total_bytes: int) -> Dat
     ranges = materialize(_record_ranges(files, block_bytes, total_bytes))
     openings = _read_text(ranges.where("records_before = 0"), files.folder, total_bytes)
     headers = openings.groupBy("file_name").agg(F.expr(f"max({csv_text.first_record('text')}) AS header"))
-    about_file = files.listing.drop("path", "n_bytes").distinct().join(headers, "file_name")
-    return _read_text(ranges.join(about_file, "file_name"), files.folder, total_bytes)
+    about_files = files.listing.drop("n_bytes").join(headers, "file_name")
+    return _read_text(ranges.join(about_files, ["file_name", "path"]), files.folder, total_bytes)
 
 
 def _record_ranges(files: FileSet, block_bytes: int, total_bytes: int) -> DataFrame:

@@ -21,6 +21,7 @@ from crawlrisk.functions.text import decode_utf8_dropping_invalid, unify_line_en
 from crawlrisk.session import materialize, small_table
 from crawlrisk.sources import storage
 
+_PLAIN_FILE_NAME = r"^[^._/\x00][^/\x00]*+\z"
 _MAX_TASK_BYTES = 64 << 20
 _MIN_TASK_BYTES = 256 << 10
 _BATCH_BYTES = 8 << 20
@@ -38,14 +39,15 @@ class FileSet:
 
 
 def list_files(spark: SparkSession, folder: str) -> FileSet:
-    """The files in a folder, other than hidden ones, for when no table lists them."""
+    """The files in a folder, other than hidden ones, each `received_at` the time it was last modified."""
     filesystem, root = _filesystem(spark, folder)
     entries = []
     for info in filesystem.get_file_info(fs.FileSelector(root, recursive=True)):
         path = info.path.removeprefix(f"{root}/")
         if info.is_file and not re.search(r"(^|/)[._]", path):
-            entries.append((path.partition("/")[0], path, info.size))
-    return FileSet(folder, small_table(spark, entries, "file_name string, path string, n_bytes bigint"))
+            entries.append((path.partition("/")[0], path, info.size, info.mtime))
+    schema = "file_name string, path string, n_bytes bigint, received_at timestamp"
+    return FileSet(folder, small_table(spark, entries, schema))
 
 
 def write_files(files: DataFrame, folder: str) -> FileSet:
@@ -69,14 +71,13 @@ def write_files(files: DataFrame, folder: str) -> FileSet:
                 filesystem.move(pending, f"{root}/{path}")
             yield batch.drop_columns(["content"])
 
-    name = f"IF({matches('file_name', r'^[^._/\x00][^/\x00]*+\z')} AND octet_length(file_name) <= 200, file_name, sha2(file_name, 256))"
+    is_safe = f"{matches('file_name', _PLAIN_FILE_NAME)} AND octet_length(file_name) <= 200"
     part = "IF(part_no > 0, format_string('/part-%08d', part_no), '')" if "part_no" in files.columns else "''"
-    placed = files.withColumns(
-        {
-            "path": F.expr(f"concat({name}, {part})"),
-            "n_bytes": F.expr("bigint(octet_length(content))"),
-            "content": F.expr("binary(content)"),
-        }
+    placed = files.selectExpr(
+        "* EXCEPT (content)",
+        f"concat(IF({is_safe}, file_name, sha2(file_name, 256)), {part}) AS path",
+        "bigint(octet_length(content)) AS n_bytes",
+        "binary(content) AS content",
     ).drop("part_no")
     return FileSet(folder, materialize(placed.mapInArrow(write, placed.drop("content").schema)))
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crawlrisk import schemas
 from crawlrisk.functions import csv_text
@@ -12,28 +13,40 @@ from crawlrisk.operators.cleaning import blank_to_null, replace_columns
 from crawlrisk.operators.crawl import Crawl
 from crawlrisk.sources.outputs import StoredTable
 
-# Quotes are doubled rather than escaped with a backslash, and white space is part of a value.
-_CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Quotes are doubled and nothing else is an escape, not even the NUL that Spark otherwise reserves as one.
+# White space is part of a value.
+_CSV_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # A CSV file with quoted line breaks is read by a single task, so no file may grow too large.
 _MAX_RECORDS_PER_CSV_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
 class Tables:
-    """Where the input tables of `schemas.TABLES` are: at `<folder>/<name>.parquet` unless `locations` names another."""
+    """Where the input tables of `schemas.TABLES` are.
+
+    Each is at `<folder>/<name>.parquet`, unless `locations` names another place that `open_table` can read.
+    """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def location(self, name: str) -> str:
-        """The Parquet file or folder that holds a table."""
+        """The file or folder that holds a table."""
         return self.locations.get(name, f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """A table with exactly its declared columns and types."""
         # Giving the reader the declared schema would silently turn a missing column into nulls.
-        return conform(self.spark.read.parquet(self.location(name)), schemas.TABLES[name], name)
+        location = self.location(name)
+        rows = open_table(self.spark, location) if name in self.locations else self.spark.read.parquet(location)
+        return conform(rows, schemas.TABLES[name], name)
 
     def crawl(self) -> Crawl:
         """The three snapshot tables."""
@@ -68,13 +81,12 @@ def read_csv(spark: SparkSession, location: str) -> DataFrame:
     """
     raw = read_csv_raw(spark, location)
     values = replace_columns(raw, {name: csv_text.null_if_missing(quoted(name)) for name in raw.columns})
-
-    def narrowest_type(column: str) -> str:
-        fits = [f"WHEN count({column}) = count(try_cast({column} AS {kind})) THEN '{kind}'" for kind in ("bigint", "double")]
-        return f"CASE {' '.join(fits)} ELSE 'string' END"
-
-    kinds = values.selectExpr(*(narrowest_type(quoted(name)) for name in raw.columns)).collect()[0]
-    return conform(values, dict(zip(raw.columns, kinds, strict=True)), location)
+    cells = values.selectExpr("posexplode(array(*)) AS (column_no, value)").where("value IS NOT NULL")
+    generality = """CASE WHEN try_cast(value AS bigint) IS NOT NULL THEN 0
+        WHEN try_cast(value AS double) IS NOT NULL THEN 1 ELSE 2 END"""
+    needed = dict(cells.groupBy("column_no").agg(F.expr(f"max({generality})")).collect())
+    kinds = {name: ("bigint", "double", "string")[needed.get(index, 0)] for index, name in enumerate(raw.columns)}
+    return conform(values, kinds, location)
 
 
 def write_csv(table: DataFrame, folder: str) -> DataFrame:
