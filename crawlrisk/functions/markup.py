@@ -65,13 +65,16 @@ def element(source: str, attributes: Collection[str]) -> str:
 
     An absent attribute is null and a valueless one empty; of repeated ones the last counts.
     """
-    last_mentions = [
-        first_match(source, rf"(?i)^<\w++(?:{_attributes_before(name)}({name}{_VALUE}))*+") for name in attributes
-    ]
+    names = f"(?:{'|'.join(attributes)})"
+    mentions = all_matches(source, rf"(?i)\G(?:^<\w++)?+{_attributes_before(names)}({names}{_VALUE}|>)")
     value = let("raw", first_match("mention", rf"^[\w-]++{_VALUE}"), decode_character_references("raw"))
-    values = f"transform(array({', '.join(last_mentions)}), mention -> IF(mention = '', NULL, {value}))"
-    fields = {name.replace("-", "_"): f"found[{index}]" for index, name in enumerate(attributes)}
-    return let("found", values, struct({"tag": lower_ascii(first_match(source, r"^<(\w++)")), **fields}))
+    pair = struct({"name": lower_ascii(first_match("mention", r"^([\w-]++)")), "value": value})
+    fields = {
+        name.replace("-", "_"): f"try_element_at(filter(pairs, pair -> pair.name = '{name}'), -1).value"
+        for name in attributes
+    }
+    pairs = f"transform(array_remove({mentions}, '>'), mention -> {pair})"
+    return let("pairs", pairs, struct({"tag": lower_ascii(first_match(source, r"^<(\w++)")), **fields}))
 
 
 def outline(html: str, tags: Collection[str]) -> str:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from crawlrisk import schemas
 from crawlrisk.functions.sql import quoted
-from crawlrisk.operators.joins import anti_join, latest_per_key, lookup_join, many_to_many_join
+from crawlrisk.operators.joins import anti_join, latest_per_key, lookup_join, many_to_many_join, narrow_to
 
 # Of two delivered records, the one that is greater in these columns is the later.
 DELIVERY_ORDER = ("received_at", "file_name", "record_no")
@@ -36,7 +36,9 @@ def enrich_with_catalog(
     schemas.require_columns(features, ["record_id", "url"], "the feature table")
     extra = resolve_duplicate_label(features, select_catalog_columns(catalog, columns))
     names = dict.fromkeys(["record_id", "row_id", *features.columns, *extra.columns])
-    return many_to_many_join(features, extra, "url", ["record_id"], ["row_id"]).selectExpr(*map(quoted, names))
+    # Flags and counts compress so well that the catalog's file size is no guide to whether it can be broadcast.
+    partners = narrow_to(extra, features, "url", features.count()).hint("merge")
+    return many_to_many_join(features, partners, "url", ["record_id"], ["row_id"]).selectExpr(*map(quoted, names))
 
 
 def upsert_catalog(catalog: DataFrame, records: DataFrame) -> DataFrame:

@@ -34,11 +34,11 @@ SUSPECT_FEATURES = (
     "noofexternalref",
 )
 ID_COLUMNS = ("record_id", "row_id")
-_NEVER_FEATURES = (*ID_COLUMNS, "url", "label", "status")
+_NEVER_FEATURES = (*ID_COLUMNS, "url", "label", "status", "split")
 
 
 def feature_columns(table: DataFrame) -> list[str]:
-    """Every column but the ids, `url`, `label` and the crawl `status`, in table order."""
+    """Every column but the ids, `url`, `label`, the crawl `status` and `split`, in table order."""
     return [name for name in table.columns if name.lower() not in _NEVER_FEATURES]
 
 

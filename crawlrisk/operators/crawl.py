@@ -16,7 +16,7 @@ from crawlrisk.operators.certificates import attach_certificates, issuers_by_hos
 from crawlrisk.operators.joins import latest_per_key, lookup_join, narrow_to
 from crawlrisk.operators.pages import parse_pages
 from crawlrisk.operators.robots import USER_AGENT, robots_gate, with_origin
-from crawlrisk.session import materialize, spread
+from crawlrisk.session import spread
 
 MAX_REDIRECTS = 1
 # Whether a fetch gave a page that may be used.
@@ -42,8 +42,8 @@ class PageLimit:
     outcome the same on every machine and on every retry.
     """
 
-    max_characters: int = 100_000
-    max_tags: int = 2_000
+    max_characters: int
+    max_tags: int
 
     def exceeded_by(self, html: str) -> str:
         """SQL for whether a page is over the limit. Every '<' counts as a tag."""
@@ -148,8 +148,10 @@ def featurize_catalog(
 def featurize_selection(
     selection: DataFrame, crawl: Crawl, user_agent: str = USER_AGENT, limit: PageLimit | None = None
 ) -> DataFrame:
-    """Like `featurize_catalog` for a part of the catalog: only the latest pages of the selected URLs are parsed."""
-    selection = materialize(selection.select("row_id", "url", "label"))
+    """Like `featurize_catalog` for a part of the catalog: only the latest pages of the selected URLs are parsed.
+
+    The selection is read several times, so it should be stored or materialized.
+    """
     n_rows = selection.count()
     robots = narrow_to(crawl.robots, with_origin(selection), "origin", n_rows)
     checks = narrow_to(crawl.certificates, with_tls_host(selection), "host", n_rows)

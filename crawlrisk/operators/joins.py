@@ -15,11 +15,17 @@ from crawlrisk.session import broadcast_limit, estimated_bytes, materialize, sma
 
 # The most 8-byte key hashes that `narrow_to` will broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
+# With no more key data than this, even a task that got all of it would finish sooner than counting the keys.
+_MAX_UNSALTED_KEY_BYTES = 256 << 10
 # A key with no more rows than this is never worth splitting.
 _MIN_HOT_ROWS = 200
 # Hot keys are cut finer than one partition's fair share, since several of their slices may hash to one partition.
 _SLICES_PER_PARTITION = 16
 
+# One row per hot key, with the number of slices into which each side's rows are cut.
+_SALT_PLAN = "_hot string, _left_slices int, _right_slices int"
+_SALT_COLUMNS = ("_left_slices", "_right_slices", "_left_slices_salt", "_right_slices_salt")
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest in the `order` columns. Each task reduces its rows before the shuffle."""
@@ -31,13 +37,13 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, ids: Sequence[str], traffic: DataFrame | None = None
 ) -> DataFrame:
-    """Left-join a table that has at most one row per key. Null keys match nothing.
+    """Left-join a table that has at most one row per text key. Null keys match nothing.
 
     `ids` are columns that tell the rows of one key apart. Hot keys are counted in `traffic`, a table with about the
     same keys as `rows`; pass one if `rows` is costly to compute.
     """
     traffic = rows if traffic is None else traffic
-    if _is_small(traffic.select(key)) or _is_small(lookup):
+    if _is_small(traffic.select(key), _MAX_UNSALTED_KEY_BYTES) or _is_small(lookup):
         return rows.join(lookup, key, "left")
     slices = _hot_key_slices(traffic, key)
     lookup = lookup.withColumnRenamed(key, "_matched")
@@ -89,10 +95,6 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> D
     return table.join(F.broadcast(hashes), F.expr(f"{_hash_of([key])} = _hash"), "left_semi")
 
 
-_SALT_PLAN = "_hot string, _left_slices int, _right_slices int"
-_SALT_COLUMNS = ("_left_slices", "_right_slices", "_left_slices_salt", "_right_slices_salt")
-
-
 def _salted(rows: DataFrame, key: str, plan: DataFrame, split: str, copies: str, ids: Sequence[str]) -> DataFrame:
     """Put each row into one slice of its key, or copy it to all slices if the other side is the one being sliced."""
     salts = f"IF({copies} > 1, sequence(0, {copies} - 1), array(int(pmod({_hash_of(ids)}, coalesce({split}, 1)))))"
@@ -131,9 +133,9 @@ def _rows_per_slice(spark: SparkSession, n_rows: float) -> float:
     return max(n_rows / (partitions * _SLICES_PER_PARTITION), _MIN_HOT_ROWS)
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Whether the planner would broadcast the table, in which case skew cannot overload a task."""
-    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
+def _is_small(table: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Whether the table is within `max_bytes` and the planner would broadcast it, which makes skew harmless."""
+    return estimated_bytes(table) <= min(max_bytes, broadcast_limit(table.sparkSession))
 
 
 def _hash_of(columns: Sequence[str]) -> str:

@@ -1,4 +1,4 @@
-"""Features of a URL and its page. Everything here is a projection, so pages are parsed where they are read."""
+"""Features of a URL and its page. A page is always scanned in the task that reads it, and is then dropped."""
 
 from collections.abc import Collection
 
@@ -55,11 +55,18 @@ def url_features(rows: DataFrame) -> DataFrame:
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
-    """Replace `html` by one row per start tag that the features read, numbered from 1, with its six attributes."""
+    """Replace `html` by one row per start tag that the features read, numbered from 1, with its six attributes.
+
+    Equal input rows count once.
+    """
     sources = markup.start_tags("html", [*FEATURE_TAGS, "title"])
     kept = _all_but_html(pages)
+    # For a plain explode, Spark would add a filter on the array's size that scans each page a second time.
     return (
-        pages.selectExpr(*kept, f"posexplode({sources}) AS (_index, _source)")
+        pages.selectExpr(*kept, f"{sources} AS _sources")
+        .distinct()
+        .selectExpr(*kept, "posexplode_outer(_sources) AS (_index, _source)")
+        .where("_index IS NOT NULL")
         .selectExpr(*kept, "_index + 1 AS element_no", f"{markup.element('_source', FEATURE_ATTRIBUTES)} AS _element")
         .selectExpr(*kept, "element_no", "_element.*")
     )

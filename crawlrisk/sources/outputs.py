@@ -11,6 +11,7 @@ Nothing is ever deleted; `obsolete_folders` tells a retention job what it may re
 """
 
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -41,9 +42,9 @@ class Version:
     notes: Mapping[str, Any]
 
     @property
-    def name(self) -> str:
-        """The version's number, as its folder is called."""
-        return self.folder.rpartition("/")[2]
+    def number(self) -> int:
+        """The version's place among its output's versions, from 1."""
+        return int(self.folder.rpartition("/")[2])
 
     def path(self, name: str) -> str:
         """The location of something inside the version."""
@@ -64,33 +65,47 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
+        self._last_written: Version | None = None
 
     def current(self) -> Version | None:
         """The latest committed version, if there is one."""
-        for name in reversed(self._version_names()):
-            commit = f"{self.location}/{name}/{_COMMIT_FILE}"
+        if self._is_last_written_newest():
+            return self._last_written
+        for number in reversed(self._version_numbers()):
+            commit = f"{self._folder(number)}/{_COMMIT_FILE}"
             if storage.exists(self.spark, commit):
-                return Version(self.spark, f"{self.location}/{name}", json.loads(storage.read_text(self.spark, commit)))
+                return Version(self.spark, self._folder(number), json.loads(storage.read_text(self.spark, commit)))
         return None
 
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[Version]:
         """A fresh version to write into. It becomes the current one only if the block ends without an error."""
-        number = max(map(int, self._version_names()), default=0) + 1
-        version = Version(self.spark, f"{self.location}/{number:06d}", notes)
+        taken = [self._last_written.number] if self._is_last_written_newest() else self._version_numbers()
+        version = Version(self.spark, self._folder(max(taken, default=0) + 1), notes)
         yield version
         storage.write_text(self.spark, version.path(_COMMIT_FILE), json.dumps(notes))
+        self._last_written = version
 
     def obsolete_folders(self) -> list[str]:
         """The replaced and abandoned versions, which the current one does not need."""
         current = self.current()
         if current is None:
             return []
-        older = [name for name in self._version_names() if int(name) < int(current.name)]
-        return [f"{self.location}/{name}" for name in older if name not in current.notes.get("builds_on", [])]
+        needed = set(current.notes.get("builds_on", []))
+        return [self._folder(n) for n in self._version_numbers() if n < current.number and n not in needed]
 
-    def _version_names(self) -> list[str]:
-        return sorted(filter(str.isdecimal, storage.child_names(self.spark, self.location)), key=int)
+    def _folder(self, number: int) -> str:
+        return f"{self.location}/{number:06d}"
+
+    def _version_numbers(self) -> list[int]:
+        names = storage.child_names(self.spark, self.location)
+        return sorted(int(name) for name in names if re.fullmatch("[0-9]{6,}", name))
+
+    def _is_last_written_newest(self) -> bool:
+        """Spares a long-running stream from listing all of its versions for every batch."""
+        return self._last_written is not None and not storage.exists(
+            self.spark, self._folder(self._last_written.number + 1)
+        )
 
 
 class StoredTable(OutputFolder):
@@ -102,17 +117,17 @@ class StoredTable(OutputFolder):
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make these rows the whole table, and return it. They may be computed from the table itself."""
-        return self._write(rows, [], notes)
+        return self._rows_of(self._write(rows, [], notes))
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add rows without rewriting the stored ones, and return the whole table."""
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Add rows without reading or rewriting the stored ones."""
         current = self.current()
-        return self._write(rows, [*current.notes["builds_on"], current.name] if current else [], notes)
+        self._write(rows, [*current.notes["builds_on"], current.number] if current else [], notes)
 
-    def _write(self, rows: DataFrame, builds_on: list[str], notes: Mapping[str, Any]) -> DataFrame:
+    def _write(self, rows: DataFrame, builds_on: list[int], notes: Mapping[str, Any]) -> Version:
         with self.new_version(**notes, builds_on=builds_on, schema=rows.schema.jsonValue()) as version:
             rows.write.parquet(version.folder)
-        return self._rows_of(version)
+        return version
 
     def _required_version(self) -> Version:
         version = self.current()
@@ -121,7 +136,7 @@ class StoredTable(OutputFolder):
         return version
 
     def _rows_of(self, version: Version) -> DataFrame:
-        folders = [f"{self.location}/{name}" for name in (*version.notes["builds_on"], version.name)]
+        folders = map(self._folder, [*version.notes["builds_on"], version.number])
         return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*folders)
 
 
@@ -138,11 +153,11 @@ class UpsertTable(StoredTable):
         super().__init__(spark, location)
         self._keys, self._order, self._max_parts = keys, order, max_parts
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Upsert rows that hold each key at most once, and return the whole table."""
-        table = super().append(rows, **notes)
-        crowded = len(self._required_version().notes["builds_on"]) >= self._max_parts
-        return self.replace(table, **notes) if crowded else table
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Upsert rows that hold each key at most once."""
+        super().append(rows, **notes)
+        if len(self._required_version().notes["builds_on"]) >= self._max_parts:
+            self.replace(self.read(), **notes)
 
     def _rows_of(self, version: Version) -> DataFrame:
         rows = super()._rows_of(version)

@@ -11,6 +11,7 @@ from crawlrisk.functions import csv_text
 from crawlrisk.functions.sql import quoted
 from crawlrisk.operators.cleaning import blank_to_null, replace_columns
 from crawlrisk.operators.crawl import Crawl
+from crawlrisk.session import tune_for_wide_tables
 from crawlrisk.sources.outputs import StoredTable
 
 # Quotes are doubled and nothing else is an escape, not even the NUL that Spark otherwise reserves as one.
@@ -31,12 +32,16 @@ class Tables:
     """Where the input tables of `schemas.TABLES` are.
 
     Each is at `<folder>/<name>.parquet`, unless `locations` names another place that `open_table` can read.
+    Creating this object applies `tune_for_wide_tables` to the session.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        tune_for_wide_tables(self.spark)
+
     def location(self, name: str) -> str:
         """The file or folder that holds a table."""
         return self.locations.get(name, f"{self.folder.rstrip('/')}/{name}.parquet")
@@ -64,9 +69,12 @@ def conform(table: DataFrame, schema: schemas.Schema, description: str) -> DataF
 def open_table(spark: SparkSession, location: str) -> DataFrame:
     """Any table: one that a job stored, CSV if the location's name ends in 'csv', or else Parquet."""
     stored = StoredTable(spark, location)
-    if stored.current() is not None:
-        return stored.read()
-    return read_csv(spark, location) if location.rstrip("/").endswith("csv") else spark.read.parquet(location)
+    version = stored.current()
+    if version is None:
+        return read_csv(spark, location) if location.rstrip("/").endswith("csv") else spark.read.parquet(location)
+    if "schema" not in version.notes:
+        raise ValueError(f"{location} is not a single table; name one of those in {version.folder}")
+    return stored.read()
 
 
 def read_csv_raw(spark: SparkSession, location: str) -> DataFrame:

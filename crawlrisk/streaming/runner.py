@@ -93,7 +93,7 @@ def run_into(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).trigger(**trigger).foreachBatch(store)
-    with _state_on_disk(table.spark):
+    with _state_settings(table.spark):
         query = writer.start(checkpointLocation=f"{table.location}/_checkpoint")
     try:
         query.awaitTermination()
@@ -103,11 +103,13 @@ def run_into(
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    # Each state partition is a store of its own, and adaptive execution cannot merge surplus ones.
+    settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -67,9 +67,9 @@ def test_page_limits(spark):
 def test_resuming_twice_adds_nothing(spark, awkward_folder, tmp_path):
     tables = Tables(spark, awkward_folder)
     first = rows_of(feature_table.resume_feature_table(tables, str(tmp_path)))
-    committed = current(spark, tmp_path).name
+    committed = current(spark, tmp_path).number
     assert_same_rows(feature_table.resume_feature_table(tables, str(tmp_path)), first, ["source", "source_id"])
-    assert current(spark, tmp_path).name == committed
+    assert current(spark, tmp_path).number == committed
 
 
 def test_merging_the_same_deliveries_again_changes_no_value(spark, awkward_folder, tmp_path):
@@ -132,14 +132,14 @@ def test_a_stopped_study_redoes_only_its_unfinished_stages(spark, given_folder,
         patch.setattr(study, "fill_zero", lambda rows: rows.selectExpr("*", "int(raise_error('simulated crash')) AS x"))
         start()
     summary = start().read("summary").collect()
-    versions = [current(spark, tmp_path / stage).name for stage in ("features", "merged", "filled", "evaluation")]
-    assert versions == ["000001", "000001", "000002", "000001"]
+    versions = [current(spark, tmp_path / stage).number for stage in ("features", "merged", "filled", "evaluation")]
+    assert versions == [1, 1, 2, 1]
 
     filled = StoredTable(spark, f"{tmp_path}/filled").read()
     assert filled.select("record_id").distinct().count() == 600
     assert sum(row.n_rows for row in summary) == filled.count() > 600
     assert all(row.roc_auc > 0.85 for row in summary)
-    assert start().name == "000001"
+    assert start().number == 1
     with pytest.raises(ValueError, match="other parameters"):
         start(sample_size=500)
 

@@ -7,7 +7,6 @@ import numpy as np
 import pytest
 
 from crawlrisk import schemas
-from crawlrisk.operators.crawl import PageLimit
 from crawlrisk.queries import catalog, crawl, features, pages, profiles
 from tests import brute_force
 from tests.support import assert_same_rows, grouped, load, pick, rows_of
@@ -103,7 +102,7 @@ def test_build_feature_table(spark, folder):
 
 
 def test_isolate_slow_pages(spark, given_folder):
-    limit, latest = PageLimit(), brute_force.latest_usable(given_folder)
+    limit, latest = crawl.PAGE_LIMIT, brute_force.latest_usable(given_folder)
 
     def limited(row):
         page = latest[row["url"]]["html"] if row["status"] in ("ok", "parse_error") else ""
