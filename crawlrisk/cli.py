@@ -18,7 +18,7 @@ from crawlrisk.plans import dataset, deliveries, feature_table, scoring, study,
 from crawlrisk.queries.index import QUERIES
 from crawlrisk.session import build_session
 from crawlrisk.sources.files import list_files
-from crawlrisk.sources.outputs import StoredTable
+from crawlrisk.sources.outputs import OutputFolder, StoredTable
 from crawlrisk.sources.tables import Tables, conform, open_table
 from crawlrisk.streaming import jobs
 from crawlrisk.streaming.runner import Pace
@@ -100,7 +100,7 @@ def _score_pages(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Store a catalog, given as CSV or Parquet, with its declared types and a row_id on every row."""
+    """Store a CSV, Parquet or updated catalog with its declared types and a row_id on every row."""
     StoredTable(spark, options.output).replace(_open_as(spark, options.input, "url_catalog", "row_id"))
 
 
@@ -114,6 +114,7 @@ def _update_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
 def _export_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write any table as CSV files."""
     dataset.export_csv(open_table(spark, options.input), options.output)
+    print(f"CSV files: {OutputFolder(spark, options.output).current().folder}")
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -144,10 +145,8 @@ def _settings(options: argparse.Namespace) -> ModelSettings:
 
 
 def _open_as(spark: SparkSession, location: str, table: str, id_column: str) -> DataFrame:
-    """A table of a known layout from any format. CSV exchanged with other tools has no ids, so it is given some."""
-    rows = open_table(spark, location)
-    identified = rows if id_column in rows.columns else with_row_ids(rows, id_column)
-    return conform(identified, schemas.TABLES[table], location)
+    """A table of a known layout from any format. Rows without an id, as from CSV or a catalog update, get one."""
+    return conform(with_row_ids(open_table(spark, location), id_column), schemas.TABLES[table], location)
 
 
 def _parser() -> argparse.ArgumentParser:

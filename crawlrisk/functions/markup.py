@@ -66,14 +66,14 @@ def element(source: str, attributes: Collection[str]) -> str:
     An absent attribute is null and a valueless one empty; of repeated ones the last counts.
     """
     names = f"(?:{'|'.join(attributes)})"
-    mentions = all_matches(source, rf"(?i)\G(?:^<\w++)?+{_attributes_before(names)}({names}{_VALUE}|>)")
+    mentions = all_matches(source, rf"(?is)\G(?:^<\w++)?+{_attributes_before(names)}(?:({names}{_VALUE})|>.*)")
     value = let("raw", first_match("mention", rf"^[\w-]++{_VALUE}"), decode_character_references("raw"))
     pair = struct({"name": lower_ascii(first_match("mention", r"^([\w-]++)")), "value": value})
     fields = {
         name.replace("-", "_"): f"try_element_at(filter(pairs, pair -> pair.name = '{name}'), -1).value"
         for name in attributes
     }
-    pairs = f"transform(array_remove({mentions}, '>'), mention -> {pair})"
+    pairs = f"transform(array_remove({mentions}, ''), mention -> {pair})"
     return let("pairs", pairs, struct({"tag": lower_ascii(first_match(source, r"^<(\w++)")), **fields}))
 
 

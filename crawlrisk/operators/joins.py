@@ -72,7 +72,8 @@ def many_to_many_join(
     """
     condition = f"{quoted(key)} <=> _matched"
     partners = right.withColumnRenamed(key, "_matched")
-    slices = [] if _is_small(left) and _is_small(right) else _heavy_key_slices(left, right, key)
+    both_small = all(_is_small(side.select(key), _MAX_UNSALTED_KEY_BYTES) for side in (left, right))
+    slices = [] if both_small else _heavy_key_slices(left, right, key)
     if not slices:
         return left.join(partners, F.expr(condition), "left").drop("_matched")
     plan = small_table(left.sparkSession, slices, _SALT_PLAN)

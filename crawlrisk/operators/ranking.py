@@ -87,7 +87,18 @@ def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[str], na
 
 
 def with_row_ids(rows: DataFrame, name: str) -> DataFrame:
-    """Give a table that has no ids unique ones, which depend on the rows' content and not on their order."""
+    """Give a new id to every row that has none. The ids depend on the rows' content and not on their order."""
+    if name not in rows.columns:
+        return _with_new_ids(rows, name, after=0)
+    highest, n_missing = rows.selectExpr(f"max({name})", f"count_if({name} IS NULL)").collect()[0]
+    if not n_missing:
+        return rows
+    added = _with_new_ids(rows.where(f"{name} IS NULL").drop(name), name, after=highest or 0)
+    return rows.where(f"{name} IS NOT NULL").unionByName(added)
+
+
+def _with_new_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
     # Equal rows are interchangeable, so their ties may be broken arbitrarily.
     keyed = rows.selectExpr("*", "md5(to_json(struct(*))) AS _content", "monotonically_increasing_id() AS _copy")
-    return materialize(number_rows(materialize(keyed), [], ["_content", "_copy"], name).drop("_content", "_copy"))
+    ranked = number_rows(materialize(keyed), [], ["_content", "_copy"], name)
+    return materialize(ranked.withColumn(name, F.col(name) + after).drop("_content", "_copy"))

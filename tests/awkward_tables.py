@@ -34,7 +34,8 @@ MARKUP = _listed("""
     <form> | <form action=""> | <form action=#> | <form action="//b.test"> | <form action="https://b.test:1/p">
     <input type=password> | <input type="PASSWORD"> | <input data-type=password> | <IFRAME src=x></IFRAME>
     <embed> | <object\n> | <meta HTTP-EQUIV="Refresh"> | <meta http-equiv=" refresh"> | <meta name=KEYWORDS>
-    <script>unescape(u1234);w('<iframe>')</script> | <SCRIPT src=http://b.test/s>ev</SCRIPT\n> | <script>al(</script>
+    <script>unescape(u1234);w('<iframe src=x>')</script> | <SCRIPT src=http://b.test/s>ev</SCRIPT\n>
+    <script>al(</script>
     <script>x٣٤５;</scripts>alert(</script > | <script a='</script>'>prompt(document.cookie)</script>
     <script>setTimeout(setInterval(confirm(exec(window.location,retrieval(</script> | <script>"'>"'></script>
     <!-- <a href=x><script>eval(</script> --> | <!----> | <!-- -- ---> | <!DOCTYPE html> | <?x <a> ?> | </p>

@@ -87,3 +87,8 @@ def test_row_ids_depend_on_content_only(spark):
     first, second = (sorted(ranking.with_row_ids(rows.repartition(n), "id").collect()) for n in (1, 7))
     assert first == second
     assert sorted(row.id for row in first) == list(range(1, 501))
+
+
+def test_new_row_ids_follow_the_existing_ones(spark):
+    rows = spark.range(5).selectExpr("IF(id < 2, id * 10, NULL) AS row_id", "id AS value")
+    assert sorted(row.row_id for row in ranking.with_row_ids(rows, "row_id").collect()) == [0, 10, 11, 12, 13]
