@@ -42,7 +42,8 @@ def fields(record: str) -> str:
 def format_record(values: str) -> str:
     """One line of CSV, with its line end, that reads back as these non-empty values."""
     wrapped = """concat('"', replace(item, '"', '""'), '"')"""
-    written = f"""IF({matches("item", r'[,"\r\n]')}, {wrapped}, item)"""
+    needs_quotes = matches("item", r'[,"\r\n]')
+    written = f"IF({needs_quotes}, {wrapped}, item)"
     return f"concat(array_join(transform({values}, item -> {written}), ','), '\\n')"
 
 
@@ -55,7 +56,8 @@ def is_number(field: str, sql_type: str) -> str:
     """Whether a field is a plainly written `int`, `bigint` or `double`. Spark's casts accept much more."""
     if sql_type == "double":
         return matches(field, rf"^{_INTEGER}(?:\.[0-9]++)?+(?:[eE]{_INTEGER})?+\z")
-    return f"({matches(field, rf'^{_INTEGER}\z')} AND try_cast({field} AS {sql_type}) IS NOT NULL)"
+    is_digits = matches(field, rf"^{_INTEGER}\z")
+    return f"({is_digits} AND try_cast({field} AS {sql_type}) IS NOT NULL)"
 
 
 def block_outcomes(data: str) -> str:
@@ -65,11 +67,13 @@ def block_outcomes(data: str) -> str:
     (0 if there is none); and `next`, the index of the outcome that applies to the following block.
     """
     finished_fields = rf"^(?:{_FIELD},)*+"
+    in_quotes = matches("tail", rf'{finished_fields}"{_QUOTED_TEXT}\z')
     # After a closing quote the syntax acts as at a field's start: one more quote reopens the quoted text.
+    at_field_start = matches("tail", rf'{finished_fields}(?:"{_QUOTED_TEXT}")?+\z')
     ending = f"""CASE
         WHEN tail = '' THEN {BETWEEN_RECORDS}
-        WHEN {matches("tail", rf'{finished_fields}"{_QUOTED_TEXT}\z')} THEN {_IN_QUOTED_FIELD}
-        WHEN {matches("tail", rf'{finished_fields}(?:"{_QUOTED_TEXT}")?+\z')} THEN {_AT_FIELD_START}
+        WHEN {in_quotes} THEN {_IN_QUOTED_FIELD}
+        WHEN {at_field_start} THEN {_AT_FIELD_START}
         ELSE {_IN_PLAIN_FIELD} END"""
     outcome = struct(
         {

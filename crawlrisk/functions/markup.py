@@ -12,7 +12,9 @@ from crawlrisk.functions.text import decode_character_references, lower_ascii
 
 _NAME_END = r"(?=[\s/>])"
 _TAG_NAME = r"[a-z][^\s/>]*+"
+# A name, then perhaps '=' and a double-quoted, single-quoted or bare value. An unclosed quote takes the whole rest.
 _ATTRIBUTE = r"""[^\s/>][^\s/=>]*+(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
+# From after a tag's name to its closing '>'.
 _TAG_REST = rf"(?:[\s/]++|{_ATTRIBUTE})*+>"
 # What follows an attribute's name, with the value as the group: quoted, bare, or empty if there is none.
 _VALUE = r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|(?<=[=\s])[^\s>]*+|)["']?+"""
@@ -40,7 +42,14 @@ def _raw_text_element(tag: str) -> str:
 def _everything_before(tags: Iterable[str]) -> str:
     """Text and markup up to the next start tag that has one of these names."""
     other_element = rf"{_raw_text_element('script')}|{_raw_text_element('style')}|{_TAG_NAME}{_TAG_REST}"
-    after_bracket = rf"!--{_COMMENT_TEXT}|[/!?][^>]*+|(?![a-z])|(?!(?:{'|'.join(tags)}){_NAME_END})(?:{other_element})"
+    after_bracket = "|".join(
+        [
+            rf"!--{_COMMENT_TEXT}",
+            r"[/!?][^>]*+",  # an end tag, a doctype or a processing instruction
+            r"(?![a-z])",  # a '<' that is only text
+            rf"(?!(?:{'|'.join(tags)}){_NAME_END})(?:{other_element})",
+        ]
+    )
     # Java runs a greedy character class faster than a possessive one, and most of a page is this plain text.
     return rf"(?>[^<]*)(?:<(?:{after_bracket})[^<]*)*+"
 
@@ -57,6 +66,7 @@ def _marked(tags: Iterable[str]) -> str:
 def start_tags(html: str, tags: Collection[str]) -> str:
     """The source text of each start tag with one of these names, in page order. A script comes with its body."""
     wanted = rf"<(?:{_raw_text_element('script')}|{_TAG_NAME}{_TAG_REST})"
+    # Each match must begin where the one before ended, so none can begin inside a comment or a quoted value.
     return all_matches(html, rf"(?i)\G{_everything_before(tags)}({wanted})")
 
 

@@ -30,10 +30,9 @@ def lower_case(text: str) -> str:
     The first call of Spark's `lower` in a JVM spends seconds loading case tables, so it is left for the rare
     values that may hold a capital outside ASCII.
     """
-    return f"""CASE
-        WHEN {matches(text, r"^[\x00-@\[-\x7F\p{Ll}\p{Lo}]*+\z")} THEN {text}
-        WHEN {matches(text, r"^[\x00-\x7F\p{Ll}\p{Lo}]*+\z")} THEN {lower_ascii(text)}
-        ELSE lower({text}) END"""
+    no_capitals = matches(text, r"^[\x00-@\[-\x7F\p{Ll}\p{Lo}]*+\z")
+    ascii_capitals = matches(text, r"^[\x00-\x7F\p{Ll}\p{Lo}]*+\z")
+    return f"CASE WHEN {no_capitals} THEN {text} WHEN {ascii_capitals} THEN {lower_ascii(text)} ELSE lower({text}) END"
 
 
 def unify_line_ends(text: str) -> str:

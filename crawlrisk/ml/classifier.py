@@ -28,7 +28,7 @@ class Classifier:
     def score(self, rows: DataFrame, ids: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
         """The `ids` and `keep` columns with the members' probabilities, `score` and `prediction`."""
         schemas.require_columns(rows, self.preparation.coding.features, "the table to score")
-        return self.ensemble.score(self.preparation.assemble(rows, ids, keep))
+        return self.ensemble.score(self.preparation.apply(rows, ids, keep))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the classifier to a new folder."""

@@ -33,7 +33,7 @@ _MODEL_TYPES = {
 MEMBERS = tuple(_MODEL_TYPES)
 
 # A fit makes hundreds of passes, so tasks must be large enough to outweigh their scheduling and small enough to cache.
-_MIN_ROWS_PER_TASK = 4_000
+_MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 

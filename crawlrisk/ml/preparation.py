@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import quoted
 from crawlrisk.operators import cleaning, encoding, sampling, statistics
-from crawlrisk.session import run_concurrently, small_table
+from crawlrisk.session import is_small, materialize_as_table, run_concurrently, small_table
 from crawlrisk.sources import storage
 
 
@@ -55,16 +55,19 @@ class Preparation:
     coding: NumericCoding
     scaling: statistics.Scaling
 
-    def assemble(self, rows: DataFrame, ids: Sequence[str], keep: Sequence[str]) -> DataFrame:
-        """The `ids`, the `keep` columns and `features`: the raw values of the selected features, then the scaled ones.
+    def apply(self, rows: DataFrame, ids: Sequence[str], keep: Sequence[str]) -> DataFrame:
+        """From raw feature columns to the `ids`, the `keep` columns and `features`."""
+        return self.assemble_features(self.coding.apply(rows, ids), [*ids, *keep])
+
+    def assemble_features(self, matrix: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The `keep` columns of coded rows, and `features`: the raw values of the selected ones, then the scaled.
 
         The column's metadata holds the ordered names and the fitted statistics.
         """
         names = self.coding.features
         values = [*map(quoted, names), *(statistics.scaled(name, self.scaling) for name in names)]
         described = {"features": list(names), "statistics": json.dumps(self._statistics())}
-        vector = F.expr(f"array({', '.join(values)})").alias("features", metadata=described)
-        return self.coding.apply(rows, ids).select(*ids, *keep, vector)
+        return matrix.select(*keep, F.expr(f"array({', '.join(values)})").alias("features", metadata=described))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the preparation to a new folder."""
@@ -125,7 +128,9 @@ class TrainingTable:
     def matrix(self) -> DataFrame:
         """The ids, `split`, `label` and the features as doubles."""
         rows, coding = run_concurrently(self._table.sparkSession, [lambda: self.rows, lambda: self.coding])
-        return coding.apply(rows.selectExpr(*map(quoted, [*self.ids, "split", "label", *self.features])), self.ids)
+        matrix = coding.apply(rows.selectExpr(*map(quoted, [*self.ids, "split", "label", *self.features])), self.ids)
+        # Repeating a projection on each pass is cheaper than storing it, but repeating a shuffled join is not.
+        return matrix if all(map(is_small, coding.vocabularies.values())) else materialize_as_table(matrix)
 
     @cached_property
     def correlations(self) -> dict[tuple[str, str], float]:
@@ -147,14 +152,18 @@ class TrainingTable:
         kept = statistics.prune_correlated(among or self.features, self.correlations)
         return {name: self.f_scores[name] for name in kept}
 
+    def selected(self, among: Sequence[str] | None = None) -> list[str]:
+        """The features that reach the models, in table order."""
+        return statistics.select_k_best(self.candidate_scores(among))
+
     def preparation(self, among: Sequence[str] | None = None) -> Preparation:
-        """The preparation of the best features, or of the best among some of them."""
-        selected = statistics.select_k_best(self.candidate_scores(among))
+        """The fitted coding and scaling of the selected features."""
+        selected = self.selected(among)
         return Preparation(self.coding.only(selected), {name: self.scaling[name] for name in selected})
 
     def assembled(self, among: Sequence[str] | None = None) -> DataFrame:
         """Model input: the ids, `split`, `label` and the `features` array."""
-        return self.preparation(among).assemble(self.rows, self.ids, keep=["split", "label"])
+        return self.preparation(among).assemble_features(self.matrix, [*self.ids, "split", "label"])
 
     def feature_report(self) -> DataFrame:
         """What became of each feature column: 'suspect', 'correlated', 'weak' or 'selected'."""
@@ -165,7 +174,7 @@ class TrainingTable:
             **dict.fromkeys(columns, "suspect"),
             **dict.fromkeys(self.features, "correlated"),
             **dict.fromkeys(scores, "weak"),
-            **dict.fromkeys(statistics.select_k_best(scores), "selected"),
+            **dict.fromkeys(self.selected(), "selected"),
         }
         return small_table(
             self._table.sparkSession,

@@ -5,6 +5,7 @@ Here a vocabulary is a table, and encoding is a join.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from crawlrisk.functions.sql import quoted
 from crawlrisk.operators.cleaning import fill_unknown, replace_columns
 from crawlrisk.operators.joins import lookup_join
 from crawlrisk.operators.ranking import number_rows
-from crawlrisk.session import materialize, small_table
+from crawlrisk.session import materialize, materialize_as_table, run_concurrently, small_table
 
 # The code of a value that did not occur when the vocabulary was fitted.
 UNSEEN_CODE = -1
@@ -32,17 +33,15 @@ def fit_vocabularies(table: DataFrame, columns: Sequence[str]) -> dict[str, Data
     texts = fill_unknown(table, columns).selectExpr(
         f"posexplode(array({', '.join(map(quoted, columns))})) AS (column_no, value)"
     )
-    values = texts.distinct()
+    spark, values = table.sparkSession, texts.distinct()
     few = _collect_if_few(values)
     if few is not None:
         ordered = [sorted(value for column_no, value in few if column_no == index) for index in range(len(columns))]
-        tables = [small_table(table.sparkSession, enumerate(words), "code bigint, value string") for words in ordered]
+        tables = [small_table(spark, enumerate(words), "code bigint, value string") for words in ordered]
     else:
         ranked = materialize(number_rows(values, ["column_no"], ["value"], "rank"))
-        tables = [
-            ranked.where(F.col("column_no") == index).selectExpr("rank - 1 AS code", "value")
-            for index in range(len(columns))
-        ]
+        parts = [ranked.where(f"column_no = {n}").selectExpr("rank - 1 AS code", "value") for n in range(len(columns))]
+        tables = run_concurrently(spark, [partial(materialize_as_table, part) for part in parts])
     return dict(zip(columns, tables, strict=True))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import quoted
-from crawlrisk.session import broadcast_limit, estimated_bytes, materialize, small_table
+from crawlrisk.session import is_small, materialize, small_table
 
 # The most 8-byte key hashes that `narrow_to` will broadcast.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -39,11 +39,11 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join a table that has at most one row per text key. Null keys match nothing.
 
-    `ids` are columns that tell the rows of one key apart. Hot keys are counted in `traffic`, a table with about the
-    same keys as `rows`; pass one if `rows` is costly to compute.
+    A small lookup is left to the planner to broadcast. Otherwise each hot key's rows are sliced by their `ids`. Keys
+    are counted in `traffic`, a table with about the same keys as `rows`; pass one if `rows` is costly to compute.
     """
     traffic = rows if traffic is None else traffic
-    if _is_small(traffic.select(key), _MAX_UNSALTED_KEY_BYTES) or _is_small(lookup):
+    if is_small(traffic.select(key), _MAX_UNSALTED_KEY_BYTES) or is_small(lookup):
         return rows.join(lookup, key, "left")
     slices = _hot_key_slices(traffic, key)
     lookup = lookup.withColumnRenamed(key, "_matched")
@@ -72,7 +72,7 @@ def many_to_many_join(
     """
     condition = f"{quoted(key)} <=> _matched"
     partners = right.withColumnRenamed(key, "_matched")
-    both_small = all(_is_small(side.select(key), _MAX_UNSALTED_KEY_BYTES) for side in (left, right))
+    both_small = all(is_small(side.select(key), _MAX_UNSALTED_KEY_BYTES) for side in (left, right))
     slices = [] if both_small else _heavy_key_slices(left, right, key)
     if not slices:
         return left.join(partners, F.expr(condition), "left").drop("_matched")
@@ -115,16 +115,18 @@ def _hot_key_slices(traffic: DataFrame, key: str) -> dict[str, int]:
 
 
 def _heavy_key_slices(left: DataFrame, right: DataFrame, key: str) -> list[tuple[str | None, int, int]]:
-    """Like `_hot_key_slices`, but by joined rows, and with the number of slices for each side."""
+    """Like `_hot_key_slices`, but by the rows that a key brings into or out of a task, with slices per side."""
     sides = left.selectExpr(quoted(key), "1 AS is_left").union(right.selectExpr(quoted(key), "0"))
     counts = sides.groupBy(key).agg(F.expr("sum(is_left) AS n_left"), F.expr("sum(1 - is_left) AS n_right"))
-    joined = counts.withColumn("n_joined", F.expr("double(n_left) * greatest(n_right, 1)"))
-    heavy = materialize(joined.where(F.col("n_joined") > _MIN_HOT_ROWS))
-    n_joined = left.count() + (heavy.agg(F.sum("n_joined")).first()[0] or 0)
-    limit = _rows_per_slice(left.sparkSession, n_joined)
+    loads = counts.withColumn("load", F.expr("double(greatest(n_left, 1)) * greatest(n_right, 1)"))
+    heavy = materialize(loads.where(F.col("load") > _MIN_HOT_ROWS))
+    heavy_load = heavy.agg(F.sum("load")).collect()[0][0]
+    if heavy_load is None:
+        return []
+    limit = _rows_per_slice(left.sparkSession, sides.count() + heavy_load)
     slices = []
-    for value, n_left, n_right, size in heavy.where(F.col("n_joined") > limit).collect():
-        n = math.ceil(size / limit)
+    for value, n_left, n_right, load in heavy.where(F.col("load") > limit).collect():
+        n = math.ceil(load / limit)
         slices.append((value, n, 1) if n_left >= n_right else (value, 1, n))
     return slices
 
@@ -134,10 +136,5 @@ def _rows_per_slice(spark: SparkSession, n_rows: float) -> float:
     return max(n_rows / (partitions * _SLICES_PER_PARTITION), _MIN_HOT_ROWS)
 
 
-def _is_small(table: DataFrame, max_bytes: float = math.inf) -> bool:
-    """Whether the table is within `max_bytes` and the planner would broadcast it, which makes skew harmless."""
-    return estimated_bytes(table) <= min(max_bytes, broadcast_limit(table.sparkSession))
-
-
 def _hash_of(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, columns))})"

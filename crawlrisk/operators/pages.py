@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from crawlrisk import schemas
 from crawlrisk.functions import markup, urls
 from crawlrisk.functions.sql import aliased, literal, matches, quoted, struct
+from crawlrisk.functions.text import lower_case
 
 # The flags that are set when a page's inline scripts hold these exact characters.
 SCRIPT_MARKERS = {
@@ -198,7 +199,7 @@ def _count_external(netlocs: str) -> str:
 
 def _any_is(values: str, word: str) -> str:
     """Whether some value is this word, in any case."""
-    return f"exists({values}, given -> {matches('given', rf'(?iu)^{word}\z')})"
+    return f"exists({values}, given -> {lower_case('given')} = {literal(word)})"
 
 
 def _all_but_html(pages: DataFrame) -> list[str]:

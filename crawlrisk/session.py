@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULT_SETTINGS = {
@@ -74,14 +77,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder and return them as read from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize` but slower to start, for rows that are joined later: the planner knows a table's size."""
+    return write_parquet(rows, new_work_folder(rows.sparkSession, "table"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which it derives from file sizes without running a job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """`spark.sql.autoBroadcastJoinThreshold` in bytes; negative if broadcasting is off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Whether the rows are estimated to fit both `max_bytes` and `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= min(max_bytes, threshold)
 
 
 def spread(rows: DataFrame, n_bytes: int | None = None) -> DataFrame:
@@ -103,7 +118,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_concurrently[T](spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
+def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: int | None = None) -> list[T]:
     """Submit independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(at_once or max(len(jobs), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

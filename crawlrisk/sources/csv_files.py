@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crawlrisk.functions import csv_text
 from crawlrisk.session import materialize
-from crawlrisk.sources.files import FileSet, read_ranges
+from crawlrisk.sources.files import READ_COST, FileSet, read_ranges
 
 BLOCK_BYTES = 8 << 20
 
@@ -24,37 +24,37 @@ def read_pieces(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     extra columns are kept.
     """
     marked = files.listing.withColumn("_in_pieces", F.expr(f"n_bytes > {block_bytes} OR contains(path, '/')"))
-    bytes_by_kind = dict(marked.groupBy("_in_pieces").sum("n_bytes").collect())
+    cost_by_kind = dict(marked.groupBy("_in_pieces").agg(F.expr(READ_COST)).collect())
 
     small = marked.where("NOT _in_pieces").selectExpr("* EXCEPT (_in_pieces)", "0L AS start")
-    pieces = _read_text(small, files.folder, bytes_by_kind.get(False, 0)).selectExpr(
+    pieces = _read_text(small, files.folder, cost_by_kind.get(False, 0)).selectExpr(
         "*", "0L AS part_no", "0L AS records_before", f"{csv_text.first_record('text')} AS header"
     )
-    if True not in bytes_by_kind:
+    if True not in cost_by_kind:
         return pieces
     large = FileSet(files.folder, marked.where("_in_pieces").drop("_in_pieces"))
-    return pieces.unionByName(_read_large_files(large, block_bytes, bytes_by_kind[True]))
+    return pieces.unionByName(_read_large_files(large, block_bytes, cost_by_kind[True]))
 
 
-def _read_text(ranges: DataFrame, folder: str, total_bytes: int) -> DataFrame:
-    return read_ranges(ranges, folder, total_bytes).selectExpr("* EXCEPT (content, n_bytes)", "string(content) AS text")
+def _read_text(ranges: DataFrame, folder: str, cost: int) -> DataFrame:
+    return read_ranges(ranges, folder, cost).selectExpr("* EXCEPT (content, n_bytes)", "string(content) AS text")
 
 
-def _read_large_files(files: FileSet, block_bytes: int, total_bytes: int) -> DataFrame:
-    ranges = materialize(_record_ranges(files, block_bytes, total_bytes))
-    openings = _read_text(ranges.where("records_before = 0"), files.folder, total_bytes)
+def _read_large_files(files: FileSet, block_bytes: int, cost: int) -> DataFrame:
+    ranges = materialize(_record_ranges(files, block_bytes, cost))
+    openings = _read_text(ranges.where("records_before = 0"), files.folder, cost)
     headers = openings.groupBy("file_name").agg(F.expr(f"max({csv_text.first_record('text')}) AS header"))
     about_files = files.listing.drop("n_bytes").join(headers, "file_name")
-    return _read_text(ranges.join(about_files, ["file_name", "path"]), files.folder, total_bytes)
+    return _read_text(ranges.join(about_files, ["file_name", "path"]), files.folder, cost)
 
 
-def _record_ranges(files: FileSet, block_bytes: int, total_bytes: int) -> DataFrame:
+def _record_ranges(files: FileSet, block_bytes: int, cost: int) -> DataFrame:
     """Byte ranges of about one block each that begin and end between records."""
     starts = f"explode(sequence(0L, greatest(n_bytes - 1, 0), {block_bytes})) AS start"
     blocks = files.listing.selectExpr("file_name", "path", "n_bytes AS size", starts).selectExpr(
         "*", f"least({block_bytes}, size - start) AS n_bytes", "path AS stored_as", "start AS first_byte"
     )
-    summaries = read_ranges(blocks, files.folder, total_bytes).selectExpr(
+    summaries = read_ranges(blocks, files.folder, cost).selectExpr(
         "* EXCEPT (content)", f"{csv_text.block_outcomes('content')} AS outcomes"
     )
     between_records = csv_text.BETWEEN_RECORDS

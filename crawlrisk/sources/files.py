@@ -5,6 +5,7 @@ read a byte range, and lets other columns, such as a page's URL, travel with the
 """
 
 import math
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
@@ -21,6 +22,9 @@ from crawlrisk.functions.text import decode_utf8_dropping_invalid, unify_line_en
 from crawlrisk.session import materialize, small_table
 from crawlrisk.sources import storage
 
+# SQL for the work of reading a listing's files, in bytes. Opening a file counts as reading 16 KB more.
+READ_COST = "coalesce(sum(n_bytes + 16384), 0)"
+
 _PLAIN_FILE_NAME = r"^[^._/\x00][^/\x00]*+\z"
 _MAX_TASK_BYTES = 64 << 20
 _MIN_TASK_BYTES = 256 << 10
@@ -38,11 +42,16 @@ class FileSet:
     listing: DataFrame
 
 
-def list_files(spark: SparkSession, folder: str) -> FileSet:
-    """The files in a folder, other than hidden ones, each `received_at` the time it was last modified."""
-    filesystem, root = _filesystem(spark, folder)
+def list_files(spark: SparkSession, location: str) -> FileSet:
+    """One file, or those in a folder that are not hidden, each `received_at` the time it was last modified."""
+    filesystem, root = _filesystem(spark, location)
+    found = filesystem.get_file_info([root])
+    if found[0].is_file:
+        folder, root = posixpath.dirname(location) or ".", posixpath.dirname(root)
+    else:
+        folder, found = location, filesystem.get_file_info(fs.FileSelector(root, recursive=True))
     entries = []
-    for info in filesystem.get_file_info(fs.FileSelector(root, recursive=True)):
+    for info in found:
         path = info.path.removeprefix(f"{root}/")
         if info.is_file and not re.search(r"(^|/)[._]", path):
             entries.append((path.partition("/")[0], path, info.size, info.mtime))
@@ -82,8 +91,8 @@ def write_files(files: DataFrame, folder: str) -> FileSet:
     return FileSet(folder, materialize(placed.mapInArrow(write, placed.drop("content").schema)))
 
 
-def read_ranges(ranges: DataFrame, folder: str, total_bytes: int) -> DataFrame:
-    """Replace `path` and `start` by `content`, the `n_bytes` found there. `total_bytes` sets the number of tasks."""
+def read_ranges(ranges: DataFrame, folder: str, cost: int) -> DataFrame:
+    """Replace `path` and `start` by `content`, the `n_bytes` found there. `cost` is their `READ_COST`."""
     spark = ranges.sparkSession
     filesystem, root = _filesystem(spark, folder)
     batch_bytes = _BATCH_BYTES
@@ -100,16 +109,16 @@ def read_ranges(ranges: DataFrame, folder: str, total_bytes: int) -> DataFrame:
                     yield done.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / _MIN_TASK_BYTES))
-    n_tasks = max(math.ceil(total_bytes / _MAX_TASK_BYTES), busy_cores, 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cost / _MIN_TASK_BYTES))
+    n_tasks = max(math.ceil(cost / _MAX_TASK_BYTES), busy_cores, 1)
     schema = StructType([*ranges.drop("path", "start").schema, StructField("content", BinaryType())])
     return ranges.repartition(n_tasks, "path", "start").mapInArrow(read, schema)
 
 
 def read_html_files(files: FileSet) -> DataFrame:
     """The listing with each file's `html`: UTF-8 text without invalid bytes and with LF for every line end."""
-    total_bytes = files.listing.selectExpr("coalesce(sum(n_bytes), 0)").collect()[0][0]
-    contents = read_ranges(files.listing.withColumn("start", F.lit(0)), files.folder, total_bytes)
+    cost = files.listing.selectExpr(READ_COST).collect()[0][0]
+    contents = read_ranges(files.listing.withColumn("start", F.lit(0)), files.folder, cost)
     html = unify_line_ends(decode_utf8_dropping_invalid("content"))
     return contents.selectExpr("* EXCEPT (content)", f"{html} AS html")
 

@@ -22,17 +22,12 @@ from pyspark.sql.types import StructType
 
 from crawlrisk.functions.sql import quoted
 from crawlrisk.operators.joins import latest_per_key
+from crawlrisk.session import write_parquet
 from crawlrisk.sources import storage
 
 _COMMIT_FILE = "_COMMIT.json"
 
 
-def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows to a new folder and return them as read from there."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 @dataclass(frozen=True)
 class Version:
     """One version of an output: a folder, which may hold several named tables, and what its writer noted."""

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from crawlrisk import schemas
 from crawlrisk.functions import csv_text
-from crawlrisk.functions.sql import quoted
+from crawlrisk.functions.sql import aliased, quoted
 from crawlrisk.operators.cleaning import blank_to_null, replace_columns
 from crawlrisk.operators.crawl import Crawl
-from crawlrisk.session import tune_for_wide_tables
+from crawlrisk.operators.records import raw_records
+from crawlrisk.session import materialize, tune_for_wide_tables
+from crawlrisk.sources.csv_files import read_pieces
+from crawlrisk.sources.files import list_files
 from crawlrisk.sources.outputs import StoredTable
 
 # Quotes are doubled and nothing else is an escape, not even the NUL that Spark otherwise reserves as one.
@@ -78,12 +81,17 @@ def open_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_csv_raw(spark: SparkSession, location: str) -> DataFrame:
-    """CSV files that share one header, with every column as text."""
-    return spark.read.csv(location, multiLine=True, enforceSchema=False, **_CSV_DIALECT)
+    """A CSV file, or a folder of them with one header, with every column as text. Large files are read in parallel."""
+    lines = materialize(raw_records(read_pieces(list_files(spark, location))).select("record_no", "fields"))
+    headers = lines.where("record_no = 1").select("fields").distinct().take(2)
+    if len(headers) != 1:
+        raise ValueError(f"the CSV files at {location} must share one header")
+    columns = {name.removeprefix("\ufeff"): f"get(fields, {index})" for index, name in enumerate(headers[0].fields)}
+    return lines.where("record_no > 1").selectExpr(*aliased(columns))
 
 
 def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """CSV files that share one header. Tokens such as 'NA' are null, and a column of numbers gets a numeric type.
+    """`read_csv_raw` with types: tokens such as 'NA' are null, and a column of numbers gets a numeric type.
 
     Spark's own inference knows one null token only, and would take a number column with an 'NA' for text.
     """

@@ -22,7 +22,9 @@ HOSTS = ["a.test"] * 12 + _listed("""
     A.Test | www.a.test | a.test:8443 | u:p@a.test | bank.test@a.test | https-pay.test | cart.com.test
     192.0.2.1 | 0x7f.1 | 017.0.0.1 | 256.1.1.1 | [::1] | [bad | bad] | bücher.test |  | b.test
 """)
-PATHS = _listed(" | / | /a/b | /a+b | /A | /caf%C3%A9/x | /café | /% | /%FF%zz | ?q=²٣ | #f//g | /x//y | /*/b | /%2Fa")
+PATHS = _listed("""
+     | / | /a/b | /a+b | /A | /caf%C3%A9/x | /café | /% | /%FF%zz | ?q=²٣ | #f//g | /x//y | /*/b | /%2Fa
+""")
 MARKUP = _listed("""
     <a href='/x'> | <A HREF=http://a.test/> | <a href> | <a> | <a href = ' https://a.test'> | <a/href=//a.test>
     <a title="a > b" href="//b.test"> | <a data-href='http://[x'> | <a href="/1" href="http://a.test"> | <abbr>

@@ -53,12 +53,13 @@ def test_a_rerun_replaces_the_sampled_feature_table(spark, awkward_folder, tmp_p
     columns = ("url", "label", *schemas.FEATURES)
     headers, lines = csv_rows(version.path("features_csv"))
     assert headers == {columns}
-    assert sorted(lines) == sorted(["" if row[name] is None else str(row[name]) for name in columns] for row in expected)
+    written = [["" if row[name] is None else str(row[name]) for name in columns] for row in expected]
+    assert sorted(lines) == sorted(written)
 
 
 def test_page_limits(spark):
     pages = ["<a>" * 3, "<a>" * 4, "é" * 20, "x" * 21, None]
-    table = small_table(spark, [(n, "http://a.test", page) for n, page in enumerate(pages)], "n int, url string, html string")
+    table = small_table(spark, enumerate(pages), "n int, html string").selectExpr("*", "'http://a.test' AS url")
     outcomes = crawl.page_outcomes(table, crawl.PageLimit(max_characters=20, max_tags=3)).sort("n").collect()
     assert [row.page_status for row in outcomes] == ["ok", "too_large", "ok", "too_large", "fetch_failed"]
     assert [row.page is None for row in outcomes] == [False, True, False, True, True]
@@ -75,7 +76,8 @@ def test_resuming_twice_adds_nothing(spark, awkward_folder, tmp_path):
 def test_merging_the_same_deliveries_again_changes_no_value(spark, awkward_folder, tmp_path):
     tables = Tables(spark, awkward_folder)
     files = write_files(tables.read("catalog_files"), f"{tmp_path}/in")
-    first, second = (deliveries.merge_deliveries(files, tables.read("url_catalog"), f"{tmp_path}/out") for _ in range(2))
+    catalog = tables.read("url_catalog")
+    first, second = (deliveries.merge_deliveries(files, catalog, f"{tmp_path}/out") for _ in range(2))
     assert_same_rows(second.drop("outcome"), rows_of(first.drop("outcome")), ["row_id", "url"])
     assert second.where("outcome = 'inserted'").isEmpty()
 
@@ -108,8 +110,8 @@ def test_merge_then_train_writes_reports_that_agree_with_the_scores(spark, given
 
 
 def test_training_accepts_any_csv_with_url_and_label(spark, tmp_path):
+    rows = [("a.test", n % 10 if n % 9 else "NA", "xy"[n % 3 == 0], n % 2, int(n % 10 > 4)) for n in range(200)]
     with (tmp_path / "table.csv").open("w", newline="") as file:
-        rows = [("http://a.test", "NA" if n % 9 == 0 else n % 10, "xy"[n % 3 == 0], n % 2, int(n % 10 > 4)) for n in range(200)]
         csv.writer(file).writerows([("URL", "size (kB)", "a.b", "IsHTTPS", "label"), *rows])
     run(f"train --input {tmp_path}/table.csv --output {tmp_path}/out {QUICK_OPTIONS}")
     version = current(spark, tmp_path / "out")

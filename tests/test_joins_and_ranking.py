@@ -55,6 +55,13 @@ def test_empty_slices_add_no_unmatched_rows(spark, as_on_a_cluster):
     assert joined.selectExpr("count(right_id)", "count_if(right_id IS NULL)").collect()[0] == (20 * 21, 40)
 
 
+def test_a_hot_key_without_partners_is_sliced_too(spark, as_on_a_cluster):
+    left, right = skewed(spark, 300, "left_id", hot="'other'"), skewed(spark, 30_000, "right_id")
+    joined = joins.many_to_many_join(left, right, "key", ["left_id"], ["right_id"])
+    assert "_right_slices_salt" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.count() == left.join(right, "key", "left").count()
+
+
 def test_anti_join(spark, as_on_a_cluster):
     rows, other = skewed(spark, 30_000, "id"), skewed(spark, 900, "id", hot="NULL")
     assert_equal_and_balanced(joins.anti_join(rows, other, "key", ["id"]), rows.join(other, "key", "left_anti"))

@@ -32,7 +32,7 @@ def large(spark, given_folder, without_broadcasts, monkeypatch):
     "build",
     [
         lambda tables: crawl.extract_features(tables.read("page_snapshots"), tables.read("cert_snapshots")),
-        lambda tables: crawl.featurize_catalog(tables.read("url_catalog"), tables.crawl(), limit=crawl.PageLimit()),
+        lambda tables: crawl.featurize_catalog(tables.read("url_catalog"), tables.crawl(), limit=crawl.PageLimit(9, 9)),
         lambda tables: crawl.featurize_catalog(tables.read("url_catalog"), tables.crawl()).where("status = 'ok'"),
     ],
 )

@@ -44,8 +44,8 @@ def test_codes_follow_code_points_and_unseen_values_are_no_error(spark):
 def test_merge_multiplies_rows_and_keeps_the_feature_tables_label(spark):
     features = small_table(spark, [(1, "a", 0), (2, "b", 0)], "record_id int, url string, label int")
     listed = small_table(spark, [(7, "a", 1, 1), (8, "a", 0, 1)], "row_id int, url string, bank int, label int")
-    merged = catalog.enrich_with_catalog(features, listed, ["bank", "label"])
-    assert merged.sort("record_id", "row_id").collect() == [(1, 7, "a", 0, 1), (1, 8, "a", 0, 0), (2, None, "b", 0, None)]
+    merged = catalog.enrich_with_catalog(features, listed, ["bank", "label"]).sort("record_id", "row_id")
+    assert merged.collect() == [(1, 7, "a", 0, 1), (1, 8, "a", 0, 0), (2, None, "b", 0, None)]
     with pytest.raises(ValueError, match="the catalog lacks required columns: pay"):
         catalog.enrich_with_catalog(features, listed, ["bank", "pay"])
 
@@ -136,10 +136,12 @@ def test_approx_roc_auc(spark, folder):
 
 
 def test_approx_roc_auc_on_crowded_and_coarse_scores(spark):
-    rows = spark.range(200_000, numPartitions=8).selectExpr("int(id % 5 = 0) AS label", "(rand(1) + label / 3) / 1.4 AS u")
+    ids = spark.range(200_000, numPartitions=8)
+    rows = ids.selectExpr("int(id % 5 = 0) AS label", "(rand(1) + label / 3) / 1.4 AS u")
     shapes = "'even', u, 'coarse', round(u, 1), 'near 0', pow(u, 60), 'near 1', 1 - 1e-12 * (1 - u), 'flat', 0.5D"
     scored = rows.selectExpr("label", f"stack(5, {shapes}) AS (shape, score)")
-    assert_areas_close(metrics.approx_roc_auc(scored, ["shape"]).collect(), metrics.roc_auc(scored, ["shape"]).collect())
+    estimated, exact = metrics.approx_roc_auc(scored, ["shape"]), metrics.roc_auc(scored, ["shape"])
+    assert_areas_close(estimated.collect(), exact.collect())
 
 
 def test_approx_vocabulary_sizes(spark, folder):
@@ -155,8 +157,8 @@ def test_approx_feature_quantiles(spark, folder):
     estimates = rows_of(profile_queries.approx_feature_quantiles(spark, folder))
     assert len(estimates) == (len(schemas.FEATURES) - 1) * 2 * 5
     for row in estimates:
-        in_class = [record[row["feature"]] for record in load(folder, "scraped_features") if record["label"] == row["label"]]
-        values = sorted(value for value in in_class if value is not None)
+        in_class = [record for record in load(folder, "scraped_features") if record["label"] == row["label"]]
+        values = sorted(record[row["feature"]] for record in in_class if record[row["feature"]] is not None)
         assert row["n_values"] == len(values)
         assert row["estimate"] in values
         assert bisect_left(values, row["estimate"]) / len(values) <= row["percent"] / 100 + 0.005
