@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlrisk.functions.sql import literal, literals, quoted
+from crawlrisk.functions.sql import let, literal, literals, quoted
 from crawlrisk.operators.ranking import RANGE, numbered, over, with_digest_ranges
 
 SEED = 42
@@ -180,5 +180,5 @@ def _with_runs(
     ends = [(label, run, end) for label, runs in lengths.items() for run, end in enumerate(accumulate(runs))]
     bounds = ranks.keys_at((label, end) for label, _, end in ends)
     cases = " ".join(f"WHEN label = {label} AND _key <= '{bounds[label, end]}' THEN {run}" for label, run, end in ends)
-    name = f"get(array({literals(names)}), {f'CASE {cases} END' if cases else 'NULL'})"
-    return rows.withColumn("_key", F.expr(ranks.key)).withColumn(column, F.expr(name)).drop("_key")
+    run = let("_key", ranks.key, f"CASE {cases} END") if cases else "NULL"
+    return rows.withColumn(column, F.expr(f"get(array({literals(names)}), {run})"))
