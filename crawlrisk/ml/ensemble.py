@@ -35,6 +35,7 @@ MEMBERS = tuple(_MODEL_TYPES)
 # A fit makes hundreds of passes, so tasks must be large enough to outweigh their scheduling and small enough to cache.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_FITS_PER_CORE = 4
 
 
 class MissingClassError(ValueError):
@@ -114,6 +115,16 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
+def concurrent_fits(spark: SparkSession, n_rows: int) -> int:
+    """How many fits of this size keep the cluster busy. One fit is a chain of short jobs with gaps between them."""
+    return max(_FITS_PER_CORE * spark.sparkContext.defaultParallelism // _tasks_per_fit(spark, n_rows), 1)
+
+
+def _tasks_per_fit(spark: SparkSession, n_rows: int) -> int:
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+    return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), worthwhile, 1)
+
+
 def _estimators(settings: ModelSettings, n_rows: int) -> dict:
     """The forest and the logistic model balance the classes; the boosted trees do not."""
     return {
@@ -145,7 +156,6 @@ def _estimators(settings: ModelSettings, n_rows: int) -> dict:
 
 def _training_set(rows: DataFrame, ids: Sequence[str], sizes: sampling.ClassSizes) -> DataFrame:
     """Weighted vectors in a layout that depends on the ids alone, so that seeded bagging is repeatable."""
-    n_rows, cores = sum(sizes.values()), rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)))
+    n_tasks = _tasks_per_fit(rows.sparkSession, sum(sizes.values()))
     laid_out = rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids).select("label", "features")
     return materialize(with_vector(sampling.balanced_weights(laid_out, sizes)))

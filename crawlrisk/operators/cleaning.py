@@ -3,6 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from crawlrisk.functions.sql import literal, quoted
@@ -101,7 +102,9 @@ def column_means(table: DataFrame, columns: Sequence[str]) -> dict[str, float |
     # One aggregate per column would generate more code than the JVM compiles, so the values are stacked instead.
     doubles = ", ".join(f"double({quoted(name)})" for name in columns)
     values = table.selectExpr(f"posexplode(array({doubles})) AS (column_no, value)").where(_is_finite("value"))
-    means = dict(values.groupBy("column_no").avg("value").collect())
+    # Rounding must not move the mean of a constant column, or filling its gaps would make it vary.
+    mean = F.expr("least(greatest(avg(value), min(value)), max(value))")
+    means = dict(values.groupBy("column_no").agg(mean).collect())
     return {name: means.get(index) for index, name in enumerate(columns)}
 
 

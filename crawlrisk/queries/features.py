@@ -38,14 +38,14 @@ def feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The absolute correlation of each pair of features; null if either is constant."""
-    table = _labelled_catalog(spark, folder)
+    table = _labelled_catalog(spark, folder, split=False)
     rows = [(*pair, table.correlations.get(pair)) for pair in combinations(table.features, 2)]
     return small_table(spark, rows, "feature_a string, feature_b string, abs_corr double")
 
 
 def prune_correlated(spark: SparkSession, folder: str) -> DataFrame:
     """Which features are dropped because an earlier one carries nearly the same information."""
-    table = _labelled_catalog(spark, folder)
+    table = _labelled_catalog(spark, folder, split=False)
     strongest = statistics.strongest_earlier_correlation(table.features, table.correlations)
     kept = statistics.prune_correlated(table.features, table.correlations)
     rows = [(name, place, strongest[name], name not in kept) for place, name in enumerate(table.features, 1)]
@@ -97,5 +97,5 @@ def rank_page_features(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _labelled_catalog(spark: SparkSession, folder: str) -> TrainingTable:
-    return training_table(Tables(spark, folder).read("url_catalog"))
+def _labelled_catalog(spark: SparkSession, folder: str, split: bool = True) -> TrainingTable:
+    return TrainingTable(Tables(spark, folder).read("url_catalog"), ["row_id"], split=split)

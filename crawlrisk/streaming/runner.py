@@ -14,7 +14,8 @@ from crawlrisk.sources import storage
 from crawlrisk.sources.outputs import StoredTable
 from crawlrisk.sources.tables import Tables
 
-_BATCH_BYTES_PER_CORE = 256 << 20
+# Every batch reads the static tables once, so a backlog is worked off in few, large batches.
+_BATCH_BYTES_PER_CORE = 1 << 30
 # No fetch is too late, so state is never evicted and must be able to outgrow the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -29,7 +30,7 @@ class Pace:
     """How a stream runs.
 
     With an `interval` such as '1 minute' it keeps looking for new files; without, it works off those that are there
-    and stops. A batch takes at least one file and otherwise at most `max_batch_bytes`, by default 256 MB per core.
+    and stops. A batch takes at least one file and otherwise at most `max_batch_bytes`, by default 1 GB per core.
     """
 
     interval: str | None = None

@@ -28,6 +28,11 @@ def test_means_are_not_rounded_and_ignore_what_is_not_finite(spark):
     assert filled.collect() == [(1.0, 3.0, None), (2.0, 3.0, None), (1.5, 3.0, None)]
 
 
+def test_a_constant_column_stays_constant_when_filled(spark):
+    table = spark.range(1000).selectExpr("IF(id = 0, NULL, 0.1D) AS x")
+    assert cleaning.impute_mean(table, cleaning.column_means(table, ["x"])).distinct().collect() == [(0.1,)]
+
+
 def test_suspects_are_dropped_in_any_case_and_may_be_absent(spark):
     table = small_table(spark, [], "URL string, NoOfJS int, Bank int, flag boolean, TLD string, label int")
     features = cleaning.feature_columns(cleaning.drop_suspect_features(table))
