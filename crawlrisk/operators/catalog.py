@@ -36,8 +36,7 @@ def enrich_with_catalog(
     schemas.require_columns(features, ["record_id", "url"], "the feature table")
     extra = resolve_duplicate_label(features, select_catalog_columns(catalog, columns))
     names = dict.fromkeys(["record_id", "row_id", *features.columns, *extra.columns])
-    # Flags and counts compress so well that the catalog's file size is no guide to whether it can be broadcast.
-    partners = narrow_to(extra, features, "url", features.count()).hint("merge")
+    partners = narrow_to(extra, features, "url", features.count())
     return many_to_many_join(features, partners, "url", ["record_id"], ["row_id"]).selectExpr(*map(quoted, names))
 
 

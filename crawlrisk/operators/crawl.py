@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from crawlrisk import schemas
 from crawlrisk.functions.sql import quoted
 from crawlrisk.operators.certificates import attach_certificates, issuers_by_host, with_tls_host
-from crawlrisk.operators.joins import latest_per_key, lookup_join, narrow_to
+from crawlrisk.operators.joins import latest_per_key, lookup_join, narrow_to, shuffled_lookup_join
 from crawlrisk.operators.pages import parse_pages
 from crawlrisk.operators.robots import USER_AGENT, robots_gate, with_origin
 from crawlrisk.session import spread
@@ -64,8 +64,7 @@ def latest_per_url(fetches: DataFrame) -> DataFrame:
 def attach_pages(rows: DataFrame, fetches: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Add the `fetch_id`, `fetched_at` and `html` of each URL's latest usable page, or nulls if it has none."""
     # File sizes say little about how large pages are once decompressed, so they are never broadcast.
-    pages = latest_per_url(usable_fetches(fetches)).hint("merge")
-    return lookup_join(rows, pages, "url", ids).selectExpr(*map(quoted, rows.columns), "fetch_id", "fetched_at", "html")
+    return shuffled_lookup_join(rows, latest_per_url(usable_fetches(fetches)), "url", ids, traffic=rows)
 
 
 def with_features(

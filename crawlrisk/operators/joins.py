@@ -25,6 +25,7 @@ _SLICES_PER_PARTITION = 16
 # One row per hot key, with the number of slices into which each side's rows are cut.
 _SALT_PLAN = "_hot string, _left_slices int, _right_slices int"
 _SALT_COLUMNS = ("_left_slices", "_right_slices", "_left_slices_salt", "_right_slices_salt")
+_SAME_SLICE = "_left_slices_salt = _right_slices_salt"
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -39,13 +40,22 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join a table that has at most one row per text key. Null keys match nothing.
 
-    A small lookup is left to the planner to broadcast. Otherwise each hot key's rows are sliced by their `ids`. Keys
-    are counted in `traffic`, a table with about the same keys as `rows`; pass one if `rows` is costly to compute.
+    A small lookup is left to the planner to broadcast; otherwise this is `shuffled_lookup_join`.
     """
     traffic = rows if traffic is None else traffic
-    if is_small(traffic.select(key), _MAX_UNSALTED_KEY_BYTES) or is_small(lookup):
+    if _has_few_keys(traffic, key) or is_small(lookup):
         return rows.join(lookup, key, "left")
-    slices = _hot_key_slices(traffic, key)
+    return shuffled_lookup_join(rows, lookup, key, ids, traffic)
+
+
+def shuffled_lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, ids: Sequence[str], traffic: DataFrame
+) -> DataFrame:
+    """A `lookup_join` that never broadcasts the lookup, and slices each hot key's rows by their `ids`.
+
+    Keys are counted in `traffic`: the rows themselves or, if those are costly to compute, a table with similar keys.
+    """
+    slices = {} if _has_few_keys(traffic, key) else _hot_key_slices(traffic, key)
     lookup = lookup.withColumnRenamed(key, "_matched")
     # Rows without a key are scattered under made-up ones, which the second condition keeps from matching.
     condition = f"coalesce({quoted(key)}, string({_hash_of(ids)})) = _matched AND {quoted(key)} IS NOT NULL"
@@ -53,8 +63,8 @@ def lookup_join(
         plan = small_table(rows.sparkSession, [(hot, n, 1) for hot, n in slices.items()], _SALT_PLAN)
         rows = _salted(rows, key, plan, split="_left_slices", copies="_right_slices", ids=ids)
         lookup = _salted(lookup, "_matched", plan, split="_right_slices", copies="_left_slices", ids=["_matched"])
-        condition += " AND _left_slices_salt = _right_slices_salt"
-    return rows.join(lookup, F.expr(condition), "left").drop("_matched", *_SALT_COLUMNS)
+        condition += f" AND {_SAME_SLICE}"
+    return rows.join(lookup.hint("merge"), F.expr(condition), "left").drop("_matched", *_SALT_COLUMNS)
 
 
 def anti_join(rows: DataFrame, other: DataFrame, key: str, ids: Sequence[str]) -> DataFrame:
@@ -69,17 +79,17 @@ def many_to_many_join(
     """A left join on a text key that may repeat on both sides. Null keys match each other.
 
     For a key that gives many output rows, the side with more of its rows is sliced and the other side copied.
+    Neither side is broadcast, since a wide table of flags is many times larger in memory than on disk.
     """
     condition = f"{quoted(key)} <=> _matched"
     partners = right.withColumnRenamed(key, "_matched")
-    both_small = all(is_small(side.select(key), _MAX_UNSALTED_KEY_BYTES) for side in (left, right))
-    slices = [] if both_small else _heavy_key_slices(left, right, key)
+    slices = [] if _has_few_keys(left, key) and _has_few_keys(right, key) else _heavy_key_slices(left, right, key)
     if not slices:
-        return left.join(partners, F.expr(condition), "left").drop("_matched")
+        return left.join(partners.hint("merge"), F.expr(condition), "left").drop("_matched")
     plan = small_table(left.sparkSession, slices, _SALT_PLAN)
     left = _salted(left, key, plan, split="_left_slices", copies="_right_slices", ids=left_ids)
     partners = _salted(partners, "_matched", plan, split="_right_slices", copies="_left_slices", ids=right_ids)
-    joined = left.join(partners, F.expr(f"{condition} AND _left_slices_salt = _right_slices_salt"), "left")
+    joined = left.join(partners.hint("merge"), F.expr(f"{condition} AND {_SAME_SLICE}"), "left")
     # A copy of a left row may meet an empty slice although its key has partners in other slices.
     return joined.where("_right_slices = 1 OR _right_slices_salt IS NOT NULL").drop("_matched", *_SALT_COLUMNS)
 
@@ -131,6 +141,10 @@ def _heavy_key_slices(left: DataFrame, right: DataFrame, key: str) -> list[tuple
     return slices
 
 
+def _has_few_keys(rows: DataFrame, key: str) -> bool:
+    return is_small(rows.select(key), _MAX_UNSALTED_KEY_BYTES)
+
+
 def _rows_per_slice(spark: SparkSession, n_rows: float) -> float:
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(n_rows / (partitions * _SLICES_PER_PARTITION), _MIN_HOT_ROWS)
