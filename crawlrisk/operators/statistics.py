@@ -20,6 +20,8 @@ MAX_CORRELATION = 0.8
 N_SELECTED = 20
 # Scores that agree in this many digits are tied; what differs beyond them is the order of additions.
 _SCORE_DIGITS = 11
+# Up to this power of two, in either direction, values can be squared and summed safely.
+_MAX_SAFE_EXPONENT = 400
 
 # The mean and deviation of each feature; None for both if there were no rows to measure.
 Scaling = Mapping[str, tuple[float, float] | None]
@@ -27,9 +29,13 @@ Scaling = Mapping[str, tuple[float, float] | None]
 
 @dataclass(frozen=True)
 class Moments:
-    """A summary of some rows, with one array entry per feature. `squares` sums squared distances from the mean."""
+    """A summary of some rows, with one array entry per feature. `squares` sums squared distances from the mean.
+
+    Values are measured in `unit`, which is 1 unless a feature's squares would leave the range of doubles.
+    """
 
     n_rows: int
+    unit: np.ndarray
     mean: np.ndarray
     squares: np.ndarray
     lowest: np.ndarray
@@ -48,19 +54,23 @@ class Moments:
         squares = sum(part.squares + part.n_rows * (part.mean - mean) ** 2 for part in parts)
         lowest = np.min([part.lowest for part in parts], axis=0)
         highest = np.max([part.highest for part in parts], axis=0)
-        return Moments(n_rows, np.where(lowest == highest, lowest, mean), squares, lowest, highest)
+        unit = next(iter(parts)).unit
+        return Moments(n_rows, unit, np.where(lowest == highest, lowest, mean), squares, lowest, highest)
 
 
 def moments_by(matrix: DataFrame, features: Sequence[str], groups: Sequence[str]) -> dict[tuple, Moments]:
-    """The moments for each combination of a few group values, such as split and label, in one pass."""
-    measures = ("mean", "variance", "min", "max")
-    summary = Summarizer.metrics("count", *measures).summary(_vector(features)).alias("_summary")
-    arrays = [vector_to_array(F.col(f"_summary.{measure}")) for measure in measures]
-    summaries = matrix.groupBy(*groups).agg(summary).select(F.struct(*groups), "_summary.count", *arrays)
-    return {
-        tuple(group): Moments(n, np.array(mean), np.array(variance) * (n - 1), np.array(lowest), np.array(highest))
-        for group, n, mean, variance, lowest, highest in sorted(summaries.collect())
-    }
+    """The moments for each combination of a few group values, such as split and label.
+
+    This takes one pass, and a second only if some feature turns out to need another unit.
+    """
+    moments = _measure(matrix, features, groups, np.ones(len(features)))
+    extremes = [np.abs(bound) for part in moments.values() for bound in (part.lowest, part.highest)]
+    exponents = np.frexp(np.max([np.zeros(len(features)), *extremes], axis=0))[1] - 1
+    unit = np.ldexp(1.0, np.where(np.abs(exponents) > _MAX_SAFE_EXPONENT, exponents, 0))
+    if (unit == 1).all():
+        return moments
+    rescaled = {name: f"{quoted(name)} / {literal(size)}" for name, size in zip(features, unit.tolist(), strict=True)}
+    return _measure(replace_columns(matrix, rescaled), features, groups, unit)
 
 
 def fit_scaling(features: Sequence[str], parts: Collection[Moments]) -> Scaling:
@@ -68,9 +78,9 @@ def fit_scaling(features: Sequence[str], parts: Collection[Moments]) -> Scaling:
     if not parts:
         return dict.fromkeys(features)
     moments = Moments.pooled(parts)
-    deviation = np.sqrt(moments.squares / moments.n_rows)
+    mean, deviation = moments.mean * moments.unit, np.sqrt(moments.squares / moments.n_rows) * moments.unit
     deviation[moments.constant | (deviation == 0)] = 1.0
-    return dict(zip(features, zip(moments.mean.tolist(), deviation.tolist(), strict=True), strict=True))
+    return dict(zip(features, zip(mean.tolist(), deviation.tolist(), strict=True), strict=True))
 
 
 def scaled(feature: str, scaling: Scaling) -> str:
@@ -152,5 +162,17 @@ def prune_correlated(
     return [name for name in features if strongest[name] is None or strongest[name] <= limit]
 
 
+def _measure(matrix: DataFrame, features: Sequence[str], groups: Sequence[str], unit: np.ndarray) -> dict:
+    measures = ("mean", "variance", "min", "max")
+    summary = Summarizer.metrics("count", *measures).summary(_vector(features)).alias("_summary")
+    arrays = F.array(*(vector_to_array(F.col(f"_summary.{measure}")) for measure in measures))
+    summaries = matrix.groupBy(*groups).agg(summary).select(F.struct(*groups), "_summary.count", arrays)
+    moments = {}
+    for group, n_rows, values in sorted(summaries.collect()):
+        mean, variance, lowest, highest = np.array(values)
+        moments[tuple(group)] = Moments(n_rows, unit, mean, variance * (n_rows - 1), lowest, highest)
+    return moments
+
+
 def _vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({', '.join(f'double({quoted(name)})' for name in features)})"))

@@ -71,6 +71,15 @@ def test_query_equals_its_sql_when_nothing_is_broadcast(spark, given_folder, wit
     assert_same_rows(query(spark, given_folder), run_sql(given_folder, statement), key)
 
 
+@each([case for case in OTHERS if case[0] in (metrics.roc_auc, metrics.roc_curve, sampling.shuffle_rows)])
+def test_ranks_are_recomputed_alike_after_shuffle_output_is_lost(spark, given_folder, query, statement, key):
+    result = query(spark, given_folder)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result, run_sql(given_folder, statement), key)
+
+
 def test_sample_of_a_catalog_that_is_larger_than_the_sample(spark, data_root):
     folder = str(data_root / "sf0.1")
     expected = run_sql(folder, sampling_sql.STRATIFIED_SAMPLE)

@@ -88,6 +88,16 @@ def test_correlation_ignores_shift_and_scale(spark):
     assert [found["a", other] for other in ("b", "tiny", "far")] == pytest.approx([expected] * 3, rel=1e-6)
 
 
+def test_statistics_survive_values_too_large_or_small_to_square(spark):
+    table = spark.range(1, 5).selectExpr("int(id > 2) AS label", "id * 1e300 AS huge", "id * -1e-300 AS tiny")
+    features = ["huge", "tiny"]
+    classes = statistics.moments_by(table, features, ["label"]).values()
+    assert statistics.anova_f(features, classes) == pytest.approx({"huge": 8, "tiny": 8})
+    assert statistics.correlation_matrix(table, features, classes) == pytest.approx({("huge", "tiny"): 1})
+    first = statistics.standardize(table, statistics.fit_scaling(features, classes)).collect()[0]
+    assert first == pytest.approx((0, -3 / math.sqrt(5), 3 / math.sqrt(5)))
+
+
 def test_scaling_uses_the_population_deviation_of_the_fitted_rows(spark):
     table = small_table(spark, [(0, 1.0, 7.0), (0, 3.0, 7.0), (1, 5.0, 9.0)], "part int, x double, flat double")
     moments = statistics.moments_by(table, ["x", "flat"], ["part"])
