@@ -54,7 +54,7 @@ def list_files(spark: SparkSession, location: str) -> FileSet:
     for info in found:
         path = info.path.removeprefix(f"{root}/")
         if info.is_file and not re.search(r"(^|/)[._]", path):
-            entries.append((path.partition("/")[0], path, info.size, info.mtime))
+            entries.append((re.sub(r"/part-[0-9]{8}$", "", path), path, info.size, info.mtime))
     schema = "file_name string, path string, n_bytes bigint, received_at timestamp"
     return FileSet(folder, small_table(spark, entries, schema))
 

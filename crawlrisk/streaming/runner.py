@@ -48,11 +48,12 @@ def arriving_fetches(tables: Tables, pace: Pace, to_parse: bool = True) -> DataF
         folder, _, name = location.rpartition("/")
         location = f"{folder or '.'}/{{{name}}}"
     schema = schemas.ddl(schemas.TABLES["page_snapshots"])
+    arrived_bytes = estimated_bytes(spark.read.schema(schema).parquet(location))
+    if arrived_bytes:
+        schemas.require_columns(spark.read.parquet(location), schemas.TABLES["page_snapshots"], "page_snapshots")
     limit = pace.max_batch_bytes or spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
     fetches = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(location)
-    if not to_parse:
-        return fetches
-    return spread(fetches, min(limit, estimated_bytes(spark.read.schema(schema).parquet(location))))
+    return spread(fetches, min(limit, arrived_bytes)) if to_parse else fetches
 
 
 def once_per_fetch(fetches: DataFrame) -> DataFrame:
