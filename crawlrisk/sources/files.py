@@ -44,7 +44,7 @@ class FileSet:
 
 def list_files(spark: SparkSession, location: str) -> FileSet:
     """One file, or those in a folder that are not hidden, each `received_at` the time it was last modified."""
-    filesystem, root = _filesystem(spark, location)
+    filesystem, root = storage.arrow_filesystem(spark, location)
     found = filesystem.get_file_info([root])
     if found[0].is_file:
         folder, root = posixpath.dirname(location) or ".", posixpath.dirname(root)
@@ -65,7 +65,7 @@ def write_files(files: DataFrame, folder: str) -> FileSet:
     Rows with a `part_no` above 0 become the parts of one file. A name that is hidden or unsafe as a path is
     replaced on disk by its digest.
     """
-    filesystem, root = _filesystem(files.sparkSession, folder)
+    filesystem, root = storage.arrow_filesystem(files.sparkSession, folder)
     filesystem.create_dir(root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +94,7 @@ def write_files(files: DataFrame, folder: str) -> FileSet:
 def read_ranges(ranges: DataFrame, folder: str, cost: int) -> DataFrame:
     """Replace `path` and `start` by `content`, the `n_bytes` found there. `cost` is their `READ_COST`."""
     spark = ranges.sparkSession
-    filesystem, root = _filesystem(spark, folder)
+    filesystem, root = storage.arrow_filesystem(spark, folder)
     batch_bytes = _BATCH_BYTES
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +121,3 @@ def read_html_files(files: FileSet) -> DataFrame:
     contents = read_ranges(files.listing.withColumn("start", F.lit(0)), files.folder, cost)
     html = unify_line_ends(decode_utf8_dropping_invalid("content"))
     return contents.selectExpr("* EXCEPT (content)", f"{html} AS html")
-
-
-def _filesystem(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """An Arrow file system, which can be sent to tasks, and the folder's path in it."""
-    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", storage.qualified(spark, folder)))

@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark itself can reach."""
 
+import re
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -9,6 +12,11 @@ def qualified(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_filesystem(spark: SparkSession, location: str) -> tuple[fs.FileSystem, str]:
+    """An Arrow file system, which can be sent to tasks, and the location's path in it."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", qualified(spark, location)))
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at the location."""
     filesystem, path = _resolve(spark, location)
