@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crawlrisk.functions.sql import aliased, quoted
+from crawlrisk.functions.sql import aliased, quoted, struct
 from crawlrisk.llm.frames import checkpoint, free_name
 from crawlrisk.operators.ranking import running_sums, with_ranges
 from crawlrisk.session import write_parquet
@@ -98,7 +98,9 @@ def with_hilbert_index(rows: DataFrame, cells: Sequence[str], bits: int) -> Data
     """Replace integer coordinates below `2 ** bits` by their `curve_index`, with Skilling's transform (2004)."""
     others = [quoted(name) for name in rows.drop(*cells, "curve_index").columns]
     axes = [free_name(rows, f"axis_{number}") for number in range(len(cells))]
-    rows = rows.selectExpr(*others, *(f"bigint({quoted(cell)}) AS {axis}" for cell, axis in zip(cells, axes)))
+    # The generator hides constant cells from the optimizer, which would inline each step below into the next.
+    point = struct({axis: f"bigint({quoted(cell)})" for axis, cell in zip(axes, cells, strict=True)})
+    rows = rows.selectExpr(*others, f"inline(array({point}))")
 
     # From coarse to fine, undo the reflection or the exchange of axes by which the curve enters each sub-cube.
     first = axes[0]
