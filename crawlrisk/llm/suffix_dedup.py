@@ -11,11 +11,11 @@ them. So shards are made by content:
    occurrences of one string, and their copies add up to its count in the corpus.
 
 Boilerplate may give one anchor more distinct segments than a shard holds. Those go through the same three steps with
-a longer anchor, which tells their contexts apart. In the limit the anchor is the whole string, so this always ends.
+a much longer anchor, which tells most contexts apart, and what is crowded even then is anchored by whole strings.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -69,24 +69,27 @@ def repeated_byte_spans(docs: DataFrame, length: int = 400, shard_bytes: int = S
     if length < 1:
         raise ValueError("a repeated string needs at least one byte")
     pieces = docs.where("doc_id IS NOT NULL").selectExpr("binary(text) AS data", "doc_id AS piece", "1L AS copies")
-    return _repeated_spans(pieces, length, math.ceil(length / 4), shard_bytes).withColumnRenamed("piece", "doc_id")
+    # Each longer anchor cuts a segment into about the square root of `length` shorter ones.
+    anchor_lengths = sorted({math.ceil(length / 4), length - math.isqrt(length - 1), length})
+    return _repeated_spans(pieces, length, anchor_lengths, shard_bytes).withColumnRenamed("piece", "doc_id")
 
 
-def _repeated_spans(pieces: DataFrame, length: int, anchor_length: int, shard_bytes: int) -> DataFrame:
+def _repeated_spans(pieces: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
     """`piece` and `spans`, for pieces of `data` that each stand for a number of `copies`."""
+    anchor_length, *longer_anchors = anchor_lengths
     segments = _shared_segments(pieces, length, anchor_length)
     example = F.min(F.struct("piece", "start", "n_bytes")).alias("example")
     distinct = checkpoint(segments.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), example))
     loads = checkpoint(distinct.groupBy("anchor").agg(F.sum("example.n_bytes").alias("load")))
-    is_crowded = (F.col("load") > shard_bytes) & F.lit(anchor_length < length)
+    is_crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer_anchors))
     n_bytes, n_crowded = loads.agg(F.sum(F.when(~is_crowded, F.col("load"))), F.count_if(is_crowded)).first()
     n_shards = math.ceil((n_bytes or 1) / shard_bytes)
 
     contents = _with_data(distinct, pieces)
     if n_crowded:
-        contents, crowded = checkpoint(contents), as_lookup(loads.where(is_crowded))
+        contents, crowded = checkpoint(contents), as_lookup(loads.where(is_crowded), 16 * n_crowded)
         crowds = contents.join(crowded, "anchor", "semi").selectExpr("data", "digest AS piece", "copies")
-        refined = _repeated_spans(checkpoint(crowds), length, length - (length - anchor_length) // 4, shard_bytes)
+        refined = _repeated_spans(crowds, length, longer_anchors, shard_bytes)
         found = _search_shards(contents.join(crowded, "anchor", "anti"), length, n_shards)
         found = found.union(refined.selectExpr("piece", "inline(spans)"))
     else:
