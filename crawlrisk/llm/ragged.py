@@ -82,9 +82,16 @@ class Ragged:
         return keys[firsts] >> 32, np.diff(firsts, append=len(keys))
 
     def without(self, starts: np.ndarray, stops: np.ndarray) -> "Ragged":
-        """The same rows without the values in some ranges of positions."""
-        gone = joined_ranges(starts, stops - starts)
-        return Ragged(np.delete(self.values, gone), self.offsets - np.searchsorted(gone, self.offsets))
+        """The same rows without some ranges of positions, which ascend and each lie within a row."""
+        stretches = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(self.values))
+        stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+        n_gone = np.append(0, np.cumsum(stops - starts))
+        return Ragged(self.values[stays], self.offsets - n_gone[np.searchsorted(stops, self.offsets, side="right")])
+
+    def slices(self, starts: np.ndarray, stops: np.ndarray) -> list[memoryview]:
+        """Views of some ranges of positions."""
+        values = self.values.data
+        return [values[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True)]
 
     def to_binary(self) -> pa.Array:
         buffers = [None, pa.py_buffer(self._narrow_offsets().to_numpy()), pa.py_buffer(self.values)]

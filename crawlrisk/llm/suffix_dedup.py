@@ -134,8 +134,6 @@ def _segments(block: pa.RecordBatch, length: int, rolling: RollingHash) -> pa.Re
     within = stops <= texts.offsets[rows + 1]
     starts, stops, rows = starts[within], stops[within], rows[within]
 
-    data = texts.values.data
-    digests = [xxhash.xxh3_128_digest(data[start:stop]) for start, stop in zip(starts.tolist(), stops.tolist())]
     columns = {
         "piece": block["piece"].take(rows),
         "copies": block["copies"].take(rows),
@@ -143,7 +141,7 @@ def _segments(block: pa.RecordBatch, length: int, rolling: RollingHash) -> pa.Re
         "n_bytes": (stops - starts).astype(np.int32),
         "anchor": anchors[within],
         "recurs": recurs[within],
-        "digest": pa.array(digests, pa.binary()),
+        "digest": pa.array(map(xxhash.xxh3_128_digest, texts.slices(starts, stops)), pa.binary()),
     }
     return pa.record_batch(columns)
 
@@ -173,10 +171,11 @@ def _with_data(distinct: DataFrame, pieces: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
-            texts, wanted = Ragged.from_arrow(block["data"]), pa.RecordBatch.from_struct_array(block["wanted"].flatten())
+            texts = Ragged.from_arrow(block["data"])
+            wanted = pa.RecordBatch.from_struct_array(block["wanted"].flatten())
             starts = np.repeat(texts.offsets[:-1], arrow_lengths(block["wanted"])) + wanted["start"].to_numpy()
-            data = Ragged.from_ranges(texts.values, starts, wanted["n_bytes"].to_numpy())
-            yield wanted.select(["anchor", "digest", "copies"]).append_column("data", data.to_binary())
+            data = pa.array(texts.slices(starts, starts + wanted["n_bytes"].to_numpy()), pa.binary())
+            yield wanted.select(["anchor", "digest", "copies"]).append_column("data", data)
 
     segment = F.struct("anchor", "digest", "copies", "example.start", "example.n_bytes")
     wanted = distinct.groupBy(F.col("example.piece").alias("piece")).agg(F.collect_list(segment).alias("wanted"))
