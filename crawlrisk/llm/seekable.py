@@ -18,7 +18,7 @@ _HAS_CHECKSUMS = 0x80
 
 
 class SeekableWriter:
-    """Writes frames to a stream, and the seek table when it is closed."""
+    """Writes frames to a stream, and at last their seek table."""
 
     def __init__(self, stream: pa.NativeFile, level: int):
         self._stream = stream
@@ -34,10 +34,10 @@ class SeekableWriter:
         self._entries.append(struct.pack("<II", len(frame), len(content)))
         return len(self._entries) - 1
 
-    def close(self) -> None:
+    def finish(self) -> None:
+        """Append the seek table."""
         table = b"".join(self._entries) + struct.pack(_FOOTER, len(self._entries), 0, _SEEKABLE_MAGIC)
         self._stream.write(struct.pack("<II", _SKIPPABLE_MAGIC, len(table)) + table)
-        self._stream.close()
 
 
 class SeekableReader:

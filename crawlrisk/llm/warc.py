@@ -65,13 +65,14 @@ def write_archive(
         frames = _framed((page for block in in_blocks(batches) for page in block.to_pylist()), date, settings)
         for first_frame in frames:
             bundle = f"{uuid.uuid4().hex}.warc.zst"
-            writer = SeekableWriter(filesystem.open_output_stream(f"{root}/{bundle}", compression=None), settings.level)
-            for content, entries in itertools.chain([first_frame], frames):
-                place = {"bundle": bundle, "frame": writer.write_frame(content)}
-                yield pa.RecordBatch.from_pylist([entry | place for entry in entries], index_schema)
-                if writer.n_bytes >= settings.bundle_bytes:
-                    break
-            writer.close()
+            with filesystem.open_output_stream(f"{root}/{bundle}", compression=None) as stream:
+                writer = SeekableWriter(stream, settings.level)
+                for content, entries in itertools.chain([first_frame], frames):
+                    place = {"bundle": bundle, "frame": writer.write_frame(content)}
+                    yield pa.RecordBatch.from_pylist([entry | place for entry in entries], index_schema)
+                    if writer.n_bytes >= settings.bundle_bytes:
+                        break
+                writer.finish()
 
     payloads = pages.selectExpr("binary(coalesce(html, '')) AS payload", "bigint(page_id) AS page_id", "url")
     marked = _with_originals(payloads.withColumn("digest", F.unhex(F.sha1("payload"))), min_revisit_bytes)
@@ -125,7 +126,8 @@ def _framed(pages: Iterable[dict], date: str, settings: BundleSettings) -> Itera
     content, entries = bytearray(), []
     for page in pages:
         record_id, record = format_record(page, date)
-        entries.append({"record_id": record_id, "page_id": page["page_id"], "offset": len(content), "length": len(record)})
+        place = {"offset": len(content), "length": len(record)}
+        entries.append({"record_id": record_id, "page_id": page["page_id"], **place})
         content += record
         if len(content) >= settings.frame_bytes:
             yield content, entries
