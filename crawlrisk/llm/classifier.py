@@ -94,7 +94,7 @@ class QualityModel:
 
 
 def document_statistics(text: Column) -> Column:
-    """The `STATISTICS` of a whole text, mostly shares of its bytes, words or lines. All are 0 for null or empty text."""
+    """The `STATISTICS` of a whole text, mostly shares of its bytes, words or lines. All are 0 for an empty one."""
     return map_texts(_statistics, "array<double>", text)
 
 

@@ -6,7 +6,7 @@ a fingerprint is the anchor that is within the covering radius in every block.
 
 If two fingerprints differ in `t` bits of a block, the home of one is within radius plus `t` of the other there. So a
 fingerprint meets all its neighbours at their homes if it goes to every anchor within the covering radius plus the
-threshold, where the threshold is shared among the blocks in all possible ways. For 2 bits that is 119 anchors on average.
+threshold, with the threshold shared among the blocks in all possible ways. For 2 bits that is about 119 anchors.
 """
 
 import itertools
@@ -42,7 +42,7 @@ class AnchorCode:
         rows = np.arange(len(fingerprints))
         anchors, unspent = np.zeros_like(rows), np.full_like(rows, threshold)
         for lowest_bit, width in _BLOCKS:
-            words = fingerprints >> lowest_bit & (1 << width) - 1
+            words = (fingerprints >> lowest_bit) & ((1 << width) - 1)
             syndromes, extended = _syndromes(words), []
             for excess in range(threshold + 1):
                 able = np.flatnonzero(unspent >= excess)
@@ -50,7 +50,8 @@ class AnchorCode:
                 able = np.repeat(able, patterns.lengths)
                 # A codeword is known by the bits above its check bits.
                 codewords = (words[rows[able]] ^ patterns.values) >> _CHECK_BITS
-                extended.append((rows[able], anchors[able] << _LENGTH - _CHECK_BITS | codewords, unspent[able] - excess))
+                longer = anchors[able] << (_LENGTH - _CHECK_BITS) | codewords
+                extended.append((rows[able], longer, unspent[able] - excess))
             rows, anchors, unspent = map(np.concatenate, zip(*extended, strict=True))
         return rows, anchors
 
@@ -65,7 +66,7 @@ def bit_patterns(n_bits: int, weights: range | list[int]) -> np.ndarray:
 def _syndromes(words: np.ndarray) -> np.ndarray:
     """The remainders of division by the generator polynomial, which are 0 for codewords."""
     for bit in range(_LENGTH - 1, _CHECK_BITS - 1, -1):
-        words = words ^ (words >> bit & 1) * (_GENERATOR << bit - _CHECK_BITS)
+        words = words ^ (words >> bit & 1) * (_GENERATOR << (bit - _CHECK_BITS))
     return words
 
 

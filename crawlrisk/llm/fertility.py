@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlrisk.functions.sql import quoted
+from crawlrisk.functions.sql import literal, quoted, struct
 from crawlrisk.llm.blocks import as_struct, batch_udf, in_blocks
 from crawlrisk.llm.frames import as_lookup, checkpoint, with_fields
 from crawlrisk.llm.ragged import Ragged
@@ -99,6 +99,18 @@ class Band:
     relative: bool = True
     quartile_steps: float = 6.0
 
+    def limits(self, lower_quartile: str, median: str, upper_quartile: str) -> str:
+        """SQL for the `low` and the `high` limit in a group with these quartiles. An open side is null."""
+
+        def reach(least: float | None, quartile: str) -> str:
+            if least is None:
+                return "NULL"
+            unit = median if self.relative else 1
+            return f"greatest({least} * {unit}, {self.quartile_steps} * abs({quartile} - {median}))"
+
+        below, above = reach(self.below, lower_quartile), reach(self.above, upper_quartile)
+        return struct({"low": f"{median} - {below}", "high": f"{median} + {above}"})
+
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -163,15 +175,15 @@ def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
         "base_failed",
         F.expr(f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"),
     )
-    readings = ", ".join(f"named_struct('vocabulary', i, 'measure', '{name}', 'value', f.{name})" for name in rules.bands)
-    rows = rows.withColumn("readings", F.expr(f"sort_array(flatten(transform(fertility, (f, i) -> array({readings}))))"))
+    readings = ", ".join(struct({"vocabulary": "i", "measure": literal(m), "value": f"f.{m}"}) for m in rules.bands)
+    rows = rows.selectExpr("*", f"sort_array(flatten(transform(fertility, (f, i) -> array({readings})))) AS readings")
     bands = checkpoint(_fit_bands(rows.where("NOT base_failed"), rules))
     n_bytes = bands.selectExpr("sum(octet_length(name) + 64 * size(bands))").first()[0] or 0
     for kind in ("lang", "script"):
         own = bands.where(F.col("kind") == kind).selectExpr(f"name AS {kind}", f"bands AS {kind}_bands")
         rows = rows.join(as_lookup(own, n_bytes), kind, "left")
-    breached = """zip_with(readings, coalesce(lang_bands, script_bands, array()),
-        (reading, band) -> IF(reading.value < band.low OR reading.value > band.high, reading.measure, NULL))"""
+    breached = """zip_with(readings, coalesce(lang_bands.limits, script_bands.limits, array()),
+        (reading, limits) -> IF(reading.value < limits.low OR reading.value > limits.high, reading.measure, NULL))"""
     verdicts = rows.selectExpr("row", "base_failed", f"array_distinct(array_compact({breached})) AS out_of_band")
     return verdicts.withColumn("kept", F.expr("NOT base_failed AND size(out_of_band) = 0"))
 
@@ -179,23 +191,14 @@ def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
 def _fit_bands(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language and script that is common enough: `kind`, `name` and `bands` in the order of the readings."""
     groups = "inline(array(('lang' AS kind, lang AS name), ('script' AS kind, script AS name)))"
-    distinct = rows.select("lang", "script", "readings").distinct()
-    values = distinct.selectExpr(groups, "readings").where("name IS NOT NULL").selectExpr("kind", "name", "inline(readings)")
+    members = rows.select("lang", "script", "readings").distinct().selectExpr(groups, "readings")
+    values = members.where("name IS NOT NULL").selectExpr("kind", "name", "inline(readings)")
     # Rounding keeps the histograms behind these exact quartiles small.
     quartiles = values.groupBy("kind", "name", "vocabulary", "measure").agg(
         F.expr("percentile(rint(value * 1000) / 1000, array(0.25, 0.5, 0.75)) AS q"), F.count("*").alias("n")
     )
-
-    def reach(side: str, to_quartile: str) -> str:
-        cases = (
-            f"WHEN '{name}' THEN greatest({least} * {'q[1]' if band.relative else 1}, {band.quartile_steps} * {to_quartile})"
-            for name, band in rules.bands.items()
-            if (least := getattr(band, side)) is not None
-        )
-        return f"CASE measure WHEN '' THEN double(NULL) {' '.join(cases)} END"
-
-    low, high = f"q[1] - {reach('below', '(q[1] - q[0])')}", f"q[1] + {reach('above', '(q[2] - q[1])')}"
-    band = f"struct(vocabulary, measure, {low} AS low, {high} AS high)"
+    cases = (f"WHEN {literal(name)} THEN {band.limits('q[0]', 'q[1]', 'q[2]')}" for name, band in rules.bands.items())
+    band = f"struct(vocabulary, measure, CASE measure {' '.join(cases)} END AS limits)"
     common = quartiles.where(F.col("n") >= rules.min_group_size)
     return common.groupBy("kind", "name").agg(F.expr(f"sort_array(collect_list({band})) AS bands"))
 
@@ -223,7 +226,8 @@ def _measure_block(block: pa.RecordBatch, vocabularies: Sequence[Vocabulary]) ->
             _fertility(codes.expand(word_tokens), word_chars, vocabulary.is_fallback)
             for word_tokens, vocabulary in zip(tokens, vocabularies, strict=True)
         ]
-        by_text = pa.concat_arrays(entries).take(np.arange(len(entries) * len(texts)).reshape(len(entries), -1).T.ravel())
+        by_vocabulary = pa.concat_arrays(entries)
+        by_text = by_vocabulary.take(np.arange(len(by_vocabulary)).reshape(len(entries), -1).T.ravel())
         yield as_struct(
             {
                 "n_words": codes.lengths,

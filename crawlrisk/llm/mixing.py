@@ -107,7 +107,8 @@ def _with_thresholds(sizes: DataFrame, budgets: DataFrame, n_bytes: int) -> Data
     settled = [budgets.where("needed = 0").selectExpr(*budget, "0L AS threshold")]
     boundaries = budgets.where("needed > 0").selectExpr(*budget, "needed", "0L AS bucket")
     for shift in range(_HASH_BITS, 0, -_BUCKET_BITS):
-        inside = _with_source(sizes, as_lookup(boundaries, n_bytes), "inner").where(f"shiftright(hash, {shift}) = bucket")
+        searched = _with_source(sizes, as_lookup(boundaries, n_bytes), "inner")
+        inside = searched.where(f"shiftright(hash, {shift}) = bucket")
         finer = inside.withColumn("bucket", F.shiftright("hash", shift - _BUCKET_BITS))
         histogram = finer.groupBy(*budget, "needed", "bucket").agg(
             F.sum("size").alias("size"), F.min("hash").alias("lowest"), F.max("hash").alias("highest")
@@ -127,4 +128,5 @@ def _document_hash(seed: int) -> Column:
 
 
 def _with_source(rows: DataFrame, per_source: DataFrame, how: str) -> DataFrame:
-    return rows.join(per_source.withColumnRenamed("source", "matched"), F.expr("source <=> matched"), how).drop("matched")
+    matched = per_source.withColumnRenamed("source", "matched")
+    return rows.join(matched, F.expr("source <=> matched"), how).drop("matched")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from crawlrisk.llm.blocks import as_struct, in_blocks
 from crawlrisk.llm.frames import checkpoint
 from crawlrisk.llm.kmeans_tree import KMeansTree
-from crawlrisk.llm.ragged import Ragged, joined_ranges, run_starts
+from crawlrisk.llm.ragged import Ragged, run_starts
 from crawlrisk.session import small_table, spread
 
 # The queries that are scored against a tile's rows in one matrix.
@@ -251,6 +251,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.ndarra
     if (components.lengths == n_dimensions).all():
         return components.values.reshape(-1, n_dimensions).astype(np.float64)
     lengths = np.minimum(components.lengths, n_dimensions)
+    kept = Ragged.from_ranges(components.values, components.offsets[:-1], lengths)
     matrix = np.zeros((len(components), n_dimensions))
-    matrix[np.arange(n_dimensions) < lengths[:, None]] = components.values[joined_ranges(components.offsets[:-1], lengths)]
+    matrix[np.arange(n_dimensions) < lengths[:, None]] = kept.values
     return matrix

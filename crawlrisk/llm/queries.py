@@ -113,7 +113,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     archive = new_work_folder(spark, "archive")
     warc.write_archive(read_table(spark, folder, "pages"), archive, min_revisit_bytes=0)
     records = warc.read_archive(spark, archive)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,5 +123,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     measured = checkpoint(read_table(spark, folder, "documents").select("doc_id", statistics))
     labels = read_table(spark, folder, "labels").where(~held_out).selectExpr("doc_id", "quality AS label")
     model = classifier.fit_quality_model(measured.join(as_lookup(labels), "doc_id"))
-    scored = measured.select("doc_id", held_out.alias("held_out"), model.probability(F.col("statistics")).alias("score"))
+    score = model.probability(F.col("statistics"))
+    scored = measured.select("doc_id", held_out.alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))

@@ -80,8 +80,11 @@ def write_shards(
     sharded.write.partitionBy("shard").parquet(f"{folder}/data")
 
     written = rows.sparkSession.read.schema(sharded.schema).parquet(f"{folder}/data")
-    least, greatest = (F.struct(*(end(quoted(name)).alias(name) for name in order.dimensions)) for end in (F.min, F.max))
-    bounds = written.groupBy("shard").agg(F.count("*").alias("n_rows"), least.alias("least"), greatest.alias("greatest"))
+    bounds = written.groupBy("shard").agg(
+        F.count("*").alias("n_rows"),
+        F.expr(struct({name: f"min({quoted(name)})" for name in order.dimensions})).alias("least"),
+        F.expr(struct({name: f"max({quoted(name)})" for name in order.dimensions})).alias("greatest"),
+    )
     return write_parquet(bounds, f"{folder}/manifest")
 
 
@@ -137,9 +140,9 @@ def _cell_tops(keyed: DataFrame, order: HilbertOrder) -> list[list]:
     dimension = " + ".join(f"{number} * (1 - grouping({value}))" for number, value in enumerate(values))
     counts = per_dimension.agg(F.expr(f"{dimension} AS dimension"), F.count("*").alias("n"))
     ranked = running_sums(checkpoint(with_ranges(counts, ["dimension"], values)), ["dimension"], values, {"upto": "n"})
-    cells = ranked.selectExpr(
-        "dimension", *values, f"upto * {n_cells} DIV upto_total AS stop", f"(upto - n) * {n_cells} DIV upto_total AS start"
-    )
+    # A value is the top of the cells that end among its rows.
+    ends = {"start": f"(upto - n) * {n_cells} DIV upto_total", "stop": f"upto * {n_cells} DIV upto_total"}
+    cells = ranked.selectExpr("dimension", *values, *aliased(ends))
     tops = [[] for _ in values]
     for cell in sorted(cells.where("start < stop").collect(), key=lambda cell: cell.start):
         tops[cell.dimension] += [cell[values[cell.dimension]]] * (cell.stop - cell.start)
@@ -165,7 +168,8 @@ def _count_below(rows: DataFrame, value: str, ascending: Column, length: int, na
     rows = rows.withColumn(name, F.lit(0))
     for power in reversed(range(length.bit_length())):
         further = F.col(name) + (1 << power)
-        rows = rows.withColumn(name, F.when(F.get(ascending, further - 1) < F.col(value), further).otherwise(F.col(name)))
+        is_below = F.get(ascending, further - 1) < F.col(value)
+        rows = rows.withColumn(name, F.when(is_below, further).otherwise(F.col(name)))
     return rows
 
 

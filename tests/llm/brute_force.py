@@ -85,7 +85,8 @@ def components(nodes, links):
 
 def simhash_components(docs):
     prints = {doc["doc_id"]: simhash(doc["text"]) for doc in docs}
-    return prints, components(prints, [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 2])
+    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= 2]
+    return prints, components(prints, links)
 
 
 def mix_targets(source_sizes):

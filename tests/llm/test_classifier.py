@@ -62,8 +62,8 @@ def test_the_kernel_learns_a_ring_as_a_ridge_fit_on_one_machine_would(spark):
 
 @pytest.mark.parametrize(("label", "expected"), [(None, 0.5), (0, 0.0), (1, 1.0)])
 def test_without_two_classes_the_score_is_constant(spark, label, expected):
-    texts = frame(spark, [(None,), ("",), ("some words",)], "text string")
-    examples = texts.select(classifier.document_statistics(F.col("text")).alias("statistics"), F.lit(label).alias("label"))
+    texts = frame(spark, [(text, label) for text in (None, "", "some words")], "text string, label int")
+    examples = texts.withColumn("statistics", classifier.document_statistics(F.col("text")))
     model = classifier.fit_quality_model(examples)
     assert [score for (score,) in examples.select(model.probability(F.col("statistics"))).collect()] == [expected] * 3
 

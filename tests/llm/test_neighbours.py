@@ -12,7 +12,8 @@ VECTORS = "vec_id bigint, embedding array<float>"
 
 
 def ranked_scores(vectors, query_id):
-    scores = {other: np.cumsum(vector * vectors[query_id])[-1] for other, vector in vectors.items() if other != query_id}
+    scores = {other: np.cumsum(vector * vectors[query_id])[-1] for other, vector in vectors.items()}
+    del scores[query_id]
     return dict(sorted(scores.items(), key=lambda item: (-item[1], item[0])))
 
 

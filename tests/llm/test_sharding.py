@@ -17,7 +17,7 @@ from tests.support import grouped, load, rows_of
 def test_the_curve_visits_every_cell_once_by_steps_to_neighbours(spark, n_axes, bits):
     axes = list("wxyz"[:n_axes])
     cells = frame(spark, itertools.product(range(1 << bits), repeat=n_axes), ", ".join(f"{axis} int" for axis in axes))
-    path = sorted(with_hilbert_index(cells.withColumn("cell", F.array(*axes)), axes, bits).collect(), key=lambda row: row[1])
+    path = with_hilbert_index(cells.withColumn("cell", F.array(*axes)), axes, bits).sort("curve_index").collect()
     assert [row.curve_index for row in path] == list(range(1 << bits * n_axes))
     for here, there in itertools.pairwise(path):
         assert sum(abs(a - b) for a, b in zip(here.cell, there.cell, strict=True)) == 1
@@ -41,7 +41,8 @@ def test_shards_are_runs_of_the_curve_with_nearly_equal_bytes(spark, corpus_fold
 
 
 def test_equal_weights_give_counts_one_apart_despite_a_crowded_cell_and_repeated_rows(spark):
-    rows = [(n, "hot", 1.0, "x") for n in range(70)] + [(7, "b", float("nan"), "x")] * 20 + [(None, None, None, "x")] * 11
+    rows = [(n, "hot", 1.0, "x") for n in range(70)]
+    rows += [(7, "b", float("nan"), "x")] * 20 + [(None, None, None, "x")] * 11
     table = frame(spark, rows, "doc_id bigint, `a.b` string, weight double, row string")
     assigned = rows_of(assign_shards(table, HilbertOrder(["a.b", "weight"], bits=3), 7, F.lit(None)))
     assert sorted(Counter(row["shard"] for row in assigned).values()) == [14] * 4 + [15] * 3

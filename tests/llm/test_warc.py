@@ -42,7 +42,7 @@ def test_query_matches_brute_force(spark, corpus_folder):
             }
         )
         firsts.setdefault(payload, page["page_id"])
-    assert_same_rows(queries.warc_round_trip(spark, corpus_folder).drop("record_id"), expected, ["page_id"])
+    assert_same_rows(queries.warc_round_trip(spark, corpus_folder), expected, ["page_id"])
 
 
 def test_pages_are_restored_and_bundles_of_lost_attempts_are_ignored(spark, archive):
@@ -68,14 +68,16 @@ def test_a_plain_decoder_reads_a_bundle_and_the_index_points_into_its_frames(spa
 def test_single_records_are_fetched_by_either_id(spark, archive):
     (revisit,) = warc.fetch_records(str(archive), frame(spark, [(6,), (999,)], "page_id bigint")).collect()
     assert (revisit.record_type, revisit.refers_to, revisit.payload) == ("revisit", 0, None)
-    (response,) = warc.fetch_records(str(archive), frame(spark, [(revisit.refers_to_record,)], "record_id string")).collect()
+    wanted = frame(spark, [(revisit.refers_to_record,)], "record_id string")
+    (response,) = warc.fetch_records(str(archive), wanted).collect()
     assert (response.page_id, response.url, response.payload.decode()) == PAGES[0]
 
 
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
-    pages = frame(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], "page_id int, url string, html string")
-    warc.write_archive(pages, str(tmp_path), min_revisit_bytes=3)
-    assert dict(warc.read_archive(spark, str(tmp_path)).select("page_id", "refers_to").collect()) == {1: None, 2: None, 3: None, 4: 3}
+    rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
+    warc.write_archive(frame(spark, rows, "page_id int, url string, html string"), str(tmp_path), min_revisit_bytes=3)
+    records = warc.read_archive(spark, str(tmp_path))
+    assert dict(records.select("page_id", "refers_to").collect()) == {1: None, 2: None, 3: None, 4: 3}
 
 
 def test_damage_is_noticed(spark, archive):
