@@ -30,6 +30,11 @@ def first_record(text: str) -> str:
     return first_match(text, _RECORD, 0)
 
 
+def after_first_record(text: str) -> str:
+    """The text without its first record."""
+    return first_match(text, rf"(?s){_RECORD}(.*+)")
+
+
 def fields(record: str) -> str:
     """The unquoted values of one of `records`."""
     parts = rf'(?s)^"({_QUOTED_TEXT})"?+(.*+)'
@@ -55,7 +60,7 @@ def null_if_missing(field: str) -> str:
 def is_number(field: str, sql_type: str) -> str:
     """Whether a field is a plainly written `int`, `bigint` or `double`. Spark's casts accept much more."""
     if sql_type == "double":
-        return matches(field, rf"^{_INTEGER}(?:\.[0-9]++)?+(?:[eE]{_INTEGER})?+\z")
+        return matches(field, rf"^[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE]{_INTEGER})?+\z")
     is_digits = matches(field, rf"^{_INTEGER}\z")
     return f"({is_digits} AND try_cast({field} AS {sql_type}) IS NOT NULL)"
 

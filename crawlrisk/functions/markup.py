@@ -126,7 +126,7 @@ def title_text(html: str) -> str:
     """The decoded text of the page's first title; empty unless its content is a single piece.
 
     Each run of text, element and comment is a piece. A lone element stands for its own content, so
-    '<b>A</b>' gives 'A' while 'A<b>B</b>' gives nothing.
+    '<b>A</b>' gives 'A' while 'A<b>B</b>' gives nothing. A lone comment gives its text, undecoded.
     """
     content = first_match(
         html, rf"(?i)^{_everything_before(['title'])}<title{_TAG_REST}({_text_until_end_tag('title')})"
@@ -134,14 +134,18 @@ def title_text(html: str) -> str:
     end_tags = r"(?:</[^>]*+>)*+"
     wrappers = rf"(?:<(?!(?:{_VOID_ELEMENTS}|script|style){_NAME_END}){_TAG_NAME}{_TAG_REST}(?<!/>))*+"
     cut_off_tag = rf"<(?!!--|[/!?][^>]*+>|{_TAG_NAME}{_TAG_REST}).*+"
-    pieces = [
+
+    def if_alone(piece: str) -> str:
+        return first_match("inside", rf"(?is)^{end_tags}{wrappers}{piece}{end_tags}\z")
+
+    texts = [
         rf"((?:[^<]++|<(?![a-z/!?])|{cut_off_tag})*+)",
-        rf"<!--({_COMMENT_TEXT})(?:-->)?+",
         *(rf"<{tag}{_NAME_END}{_TAG_REST}({_text_until_end_tag(tag)})(?=<)" for tag in ("script", "style")),
     ]
-    lone_piece = ", ".join(first_match("inside", rf"(?is)^{end_tags}{wrappers}{one}{end_tags}\z") for one in pieces)
-    text = let("inside", content, f"IF(contains(inside, '<'), concat({lone_piece}), inside)")
-    return let("raw", text, decode_character_references("raw"))
+    text = f"IF(contains(inside, '<'), concat({', '.join(map(if_alone, texts))}), inside)"
+    comment = if_alone(rf"<!--({_COMMENT_TEXT})(?:-->)?+")
+    either = f"concat({let('raw', text, decode_character_references('raw'))}, {comment})"
+    return let("inside", content, either)
 
 
 def count_emails(text: str) -> str:

@@ -3,6 +3,7 @@
 import html
 import html.entities
 import sys
+import zlib
 from functools import cache
 
 from crawlrisk.functions.sql import all_matches, first_match, let, literal, matches, replace_matches
@@ -15,8 +16,8 @@ _UTF8_SEQUENCE = (
     r"|(?:\xF0[\x90-\xBF]|[\xF1-\xF3][\x80-\xBF]|\xF4[\x80-\x8F])[\x80-\xBF]{2}"
 )
 _CHARACTER_REFERENCE = r"&(?:#[0-9]++|#[xX][0-9a-fA-F]++|[A-Za-z][A-Za-z0-9]*+);"
-# The table of names is searched in order, so those that pages use most go first.
-_COMMON_NAMES = ("amp;", "nbsp;", "quot;", "lt;", "gt;")
+# A table of references is cut into buckets of about this many, and only one bucket is searched.
+_REFERENCES_PER_BUCKET = 16
 
 
 def lower_ascii(text: str) -> str:
@@ -47,6 +48,11 @@ def decode_utf8_dropping_invalid(data: str) -> str:
     return f"IF(is_valid_utf8({as_text}), {as_text}, CAST(encode({valid_bytes}, 'ISO-8859-1') AS STRING))"
 
 
+def decode_page(data: str) -> str:
+    """The bytes of a saved page as text, without invalid bytes and with LF for every line end."""
+    return unify_line_ends(decode_utf8_dropping_invalid(data))
+
+
 def percent_decode(text: str) -> str:
     """Decode percent escapes once, as UTF-8. '+' and broken escapes stay; invalid bytes become U+FFFD."""
     protected = replace_matches("replace(escaped, '+', '%2B')", r"%(?![0-9A-Fa-f]{2})", "%25")
@@ -81,8 +87,7 @@ def _character(code: str) -> str:
 
 @cache
 def _named_characters() -> dict[str, str]:
-    names = [*_COMMON_NAMES, *html.entities.html5]
-    return {f"&{name}": html.entities.html5[name] for name in names if name.endswith(";")}
+    return {f"&{name}": text for name, text in html.entities.html5.items() if name.endswith(";")}
 
 
 @cache
@@ -94,10 +99,13 @@ def _remapped_characters() -> dict[str, str]:
 
 
 def _look_up(characters: dict[str, str], key: str, otherwise: str) -> str:
-    """Find a key in a table laid out as one text, 'unknown &gt;> &lt;< &amp;&', which is searched from its end.
+    """Find a key in the bucket that its checksum names, a text such as 'unknown &gt;> &amp;&'.
 
-    Every task has to deserialize and compare its plan's literals, and one text is far cheaper than a large map.
+    Every task has to deserialize and compare its plan's literals, and a few texts are far cheaper than a large map.
     """
-    table = " ".join(["unknown", *(name + text for name, text in reversed(characters.items()))])
-    entry = f"substring_index(substring_index({literal(table)}, {key}, -1), ' ', 1)"
+    buckets = ["unknown"] * (len(characters) // _REFERENCES_PER_BUCKET + 1)
+    for name, text in characters.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)] += f" {name}{text}"
+    bucket = f"split({literal('  '.join(buckets))}, '  ')[crc32({key}) % {len(buckets)}]"
+    entry = f"substring_index(substring_index({bucket}, {key}, -1), ' ', 1)"
     return let("entry", entry, f"IF(entry = 'unknown', {otherwise}, entry)")

@@ -35,11 +35,13 @@ SUSPECT_FEATURES = (
     "noofexternalref",
 )
 ID_COLUMNS = ("record_id", "row_id")
-_NEVER_FEATURES = (*ID_COLUMNS, "url", "label", "status", "split")
+# Tells apart the rows of a training table whose other ids are missing or repeated.
+EXAMPLE_ID = "example_id"
+_NEVER_FEATURES = (*ID_COLUMNS, EXAMPLE_ID, "url", "label", "status", "outcome", "file_name", "split")
 
 
 def feature_columns(table: DataFrame) -> list[str]:
-    """Every column but the ids, `url`, `label`, the crawl `status` and `split`, in table order."""
+    """Every column but the ids, `url`, `label` and what jobs note about a row, such as its `status`, in table order."""
     return [name for name in table.columns if name.lower() not in _NEVER_FEATURES]
 
 
@@ -102,8 +104,11 @@ def column_means(table: DataFrame, columns: Sequence[str]) -> dict[str, float |
     # One aggregate per column would generate more code than the JVM compiles, so the values are stacked instead.
     doubles = ", ".join(f"double({quoted(name)})" for name in columns)
     values = table.selectExpr(f"posexplode(array({doubles})) AS (column_no, value)").where(_is_finite("value"))
+    # If the sum overflows, that of the values scaled by a power of two does not.
+    scale = literal(2.0**64)
+    average = f"IF({_is_finite('avg(value)')}, avg(value), avg(value / {scale}) * {scale})"
     # Rounding must not move the mean of a constant column, or filling its gaps would make it vary.
-    mean = F.expr("least(greatest(avg(value), min(value)), max(value))")
+    mean = F.expr(f"least(greatest({average}, min(value)), max(value))")
     means = dict(values.groupBy("column_no").agg(mean).collect())
     return {name: means.get(index) for index, name in enumerate(columns)}
 

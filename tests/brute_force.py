@@ -172,7 +172,10 @@ def title_length(page):
         pieces.pop(0)
     while pieces and pieces[0][0] == "start" and not (pieces[0][1]["tag"] in VOID_TAGS or pieces[0][1]["closed"]):
         pieces.pop(0)
-    return len(decode(pieces[0][1])) if len(pieces) == 1 and pieces[0][0] in ("text", "comment") else 0
+    if len(pieces) != 1 or pieces[0][0] not in ("text", "comment"):
+        return 0
+    kind, value = pieces[0]
+    return len(decode(value) if kind == "text" else value)
 
 
 def targets(page):
@@ -326,7 +329,7 @@ def csv_records(text):
 
 def parse_number(field, kind):
     """The field's value, or a ValueError if it is not a plainly written number of that type."""
-    if kind == "double" and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", field):
+    if kind == "double" and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", field):
         return float(field)
     bound = 2**31 if kind == "int" else 2**63
     if kind != "double" and re.fullmatch("[+-]?[0-9]+", field) and -bound <= int(field) < bound:

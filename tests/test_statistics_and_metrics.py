@@ -178,3 +178,8 @@ def test_approx_feature_quantiles(spark, folder):
         assert row["estimate"] in values
         assert bisect_left(values, row["estimate"]) / len(values) <= row["percent"] / 100 + 0.005
         assert bisect_right(values, row["estimate"]) / len(values) >= row["percent"] / 100 - 0.005
+
+
+def test_a_mean_is_right_even_if_the_sum_overflows(spark):
+    rows = small_table(spark, [(1.7e308, 5e-324), (1.7e308, 1.5e-323), (0.0, None), (0.0, None)], "x double, y double")
+    assert cleaning.column_means(rows, ["x", "y"]) == {"x": 8.5e307, "y": 1e-323}
