@@ -141,25 +141,26 @@ def featurize_catalog(
 ) -> DataFrame:
     """Each catalog row's `row_id`, `url`, `label`, `status` and 42 features, for a catalog that covers the crawl."""
     targets = crawl_targets(catalog, crawl.robots, crawl.certificates, user_agent)
-    return _feature_rows(targets, latest_page_outcomes(crawl.fetches, limit), traffic=catalog)
+    return feature_rows(targets, latest_page_outcomes(crawl.fetches, limit), traffic=catalog)
 
 
 def featurize_selection(
     selection: DataFrame, crawl: Crawl, user_agent: str = USER_AGENT, limit: PageLimit | None = None
 ) -> DataFrame:
-    """Like `featurize_catalog` for a part of the catalog: only the latest pages of the selected URLs are parsed.
+    """Like `featurize_catalog` for a part of the catalog: the scan drops other URLs before parsing.
 
     The selection is read several times, so it should be stored or materialized.
     """
     n_rows = selection.count()
     robots = narrow_to(crawl.robots, with_origin(selection), "origin", n_rows)
     checks = narrow_to(crawl.certificates, with_tls_host(selection), "host", n_rows)
-    fetches = narrow_to(usable_fetches(crawl.fetches), selection, "url", n_rows)
-    pages = latest_per_url(fetches).hint("merge").join(selection.select("url").distinct(), "url").select("url", "html")
+    fetches = narrow_to(crawl.fetches, selection, "url", n_rows)
     targets = crawl_targets(selection, robots, checks, user_agent)
-    return _feature_rows(targets, page_outcomes(pages, limit), traffic=selection)
+    return feature_rows(targets, latest_page_outcomes(fetches, limit), traffic=selection)
 
 
-def _feature_rows(targets: DataFrame, outcomes: DataFrame, traffic: DataFrame) -> DataFrame:
+def feature_rows(targets: DataFrame, outcomes: DataFrame, traffic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The feature table for `crawl_targets`, from at most one of `page_outcomes` per URL and its `keep` columns."""
     rows = isolate_failures(lookup_join(targets, outcomes, "url", ["row_id"], traffic))
-    return expand_features(rows.select("row_id", "url", "label", "status", "page", *schemas.CERTIFICATE_FEATURES))
+    columns = ["row_id", "url", "label", *keep, "status", "page", *schemas.CERTIFICATE_FEATURES]
+    return expand_features(rows.select(*columns))

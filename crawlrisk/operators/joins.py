@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from crawlrisk.functions.sql import quoted
 from crawlrisk.session import is_small, materialize, small_table
 
-# The most 8-byte key hashes that `narrow_to` will broadcast.
+# The most 8-byte words that `narrow_to` will broadcast: key hashes, or else the words of a Bloom filter.
 MAX_BROADCAST_KEYS = 2_000_000
+# With more keys than this in each word, the filter would let most rows through.
+_MAX_KEYS_PER_WORD = 32
 # With no more key data than this, even a task that got all of it would finish sooner than counting the keys.
 _MAX_UNSALTED_KEY_BYTES = 256 << 10
 # A key with no more rows than this is never worth splitting.
@@ -97,13 +99,20 @@ def many_to_many_join(
 def narrow_to(table: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
     """Cheaply drop rows that a later join with the `n_wanted` rows of `wanted` could not match.
 
-    This only saves work: a hash collision may let another key through, and if there are too many wanted rows to
-    broadcast their hashes the table is returned whole.
+    This only saves work, and never shuffles the table. A hash collision may let another key through. With too many
+    wanted rows to broadcast their hashes a Bloom filter of the same size stands in, and beyond its capacity the
+    table is returned whole.
     """
-    if n_wanted > MAX_BROADCAST_KEYS:
+    hashed = _hash_of([key])
+    if n_wanted <= MAX_BROADCAST_KEYS:
+        hashes = wanted.selectExpr(f"{hashed} AS _hash").distinct()
+        return table.join(F.broadcast(hashes), F.expr(f"{hashed} = _hash"), "left_semi")
+    if n_wanted > MAX_BROADCAST_KEYS * _MAX_KEYS_PER_WORD:
         return table
-    hashes = wanted.selectExpr(f"{_hash_of([key])} AS _hash").distinct()
-    return table.join(F.broadcast(hashes), F.expr(f"{_hash_of([key])} = _hash"), "left_semi")
+    word = f"pmod({hashed}, {MAX_BROADCAST_KEYS})"
+    bits = f"(shiftleft(1L, int(shiftright({hashed}, 58) & 63)) | shiftleft(1L, int(shiftright({hashed}, 52) & 63)))"
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return table.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
 
 
 def _salted(rows: DataFrame, key: str, plan: DataFrame, split: str, copies: str, ids: Sequence[str]) -> DataFrame:

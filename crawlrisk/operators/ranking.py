@@ -5,6 +5,7 @@ is cut into consecutive ranges of its sort order. Windows run within a range, an
 range carries the totals from one range into the next.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,10 +16,9 @@ from crawlrisk.session import materialize
 
 # The column that says which range a row is in. It never falls along a group's sort order.
 RANGE = "_range"
-# Leading hexadecimal digits of a digest that make up its range: 4096 ranges of nearly equal size.
-_DIGEST_PREFIX = 3
 # Ranges are hashed to tasks, which is even only if each task gets many of them.
 _ROWS_PER_RANGE = 1 << 14
+_RANGES_PER_PARTITION = 16
 
 
 def with_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,9 +30,13 @@ def with_ranges(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) ->
     return ordered.withColumn(RANGE, F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_RANGE}"))
 
 
-def with_digest_ranges(rows: DataFrame, digest: str) -> DataFrame:
-    """Add `RANGE` for the order of a hexadecimal digest. Digests are uniform, so this needs no pass over the data."""
-    return rows.withColumn(RANGE, F.substring(digest, 1, _DIGEST_PREFIX))
+def with_digest_ranges(rows: DataFrame, digest: str, n_ranges: int | None = None) -> DataFrame:
+    """Add `RANGE` for the order of a hexadecimal digest. Digests are uniform, so this needs no pass over the data.
+
+    There are at least `n_ranges`, and by default enough to load all shuffle partitions evenly.
+    """
+    n_ranges = n_ranges or _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(RANGE, F.substring(digest, 1, math.ceil(math.log2(n_ranges) / 4)))
 
 
 def over(groups: Sequence[str], order: Sequence[str] = (), running: bool = False) -> str:

@@ -24,6 +24,8 @@ SEED = 42
 SAMPLE_SIZE = 10_000
 N_FOLDS = 5
 SPLITS = ("train", "validation", "holdout")
+# The digest ranges whose sizes `KeyRanks` collects for each group.
+_COUNTED_RANGES = 4096
 
 ClassSizes = Mapping[int, int]
 
@@ -57,7 +59,8 @@ class KeyRanks:
 
     def __init__(self, rows: DataFrame, group: str, key: str) -> None:
         self.key = key
-        self._keys = with_digest_ranges(rows.selectExpr(f"int({group}) AS _group", f"{key} AS _key"), "_key")
+        keys = rows.selectExpr(f"int({group}) AS _group", f"{key} AS _key")
+        self._keys = with_digest_ranges(keys, "_key", _COUNTED_RANGES)
         counts: dict[int, dict[str, int]] = defaultdict(dict)
         histogram = self._keys.groupBy("_group", RANGE).count().toArrow()
         for value, prefix, count in sorted(zip(*histogram.to_pydict().values(), strict=True)):

@@ -67,10 +67,24 @@ def test_anti_join(spark, as_on_a_cluster):
     assert_equal_and_balanced(joins.anti_join(rows, other, "key", ["id"]), rows.join(other, "key", "left_anti"))
 
 
-def test_narrow_to_broadcasts_only_a_bounded_number_of_keys(spark):
+def test_narrow_to_broadcasts_only_a_bounded_number_of_keys(spark, monkeypatch):
     table, wanted = skewed(spark, 300, "id"), spark.range(1, 3).selectExpr("string(id) AS key")
     assert sorted(row.id for row in joins.narrow_to(table, wanted, "key", 2).collect()) == [1, 2]
-    assert joins.narrow_to(table, wanted, "key", joins.MAX_BROADCAST_KEYS + 1) is table
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 20)
+    table = spark.range(5000).selectExpr("id", "string(id) AS key")
+    filtered = {row.id for row in joins.narrow_to(table, table.where("id < 100"), "key", 100).collect()}
+    assert filtered >= set(range(100)) and len(filtered) < 500
+    assert joins.narrow_to(table, table, "key", 5000) is table
+
+
+def test_digest_ranges_grow_with_the_partitions(spark, as_on_a_cluster):
+    digests = spark.range(50_000).selectExpr("md5(string(id)) AS digest")
+    few = ranking.with_digest_ranges(digests, "digest")
+    spark.conf.set("spark.sql.shuffle.partitions", 2000)
+    many = ranking.with_digest_ranges(digests, "digest")
+    n_few, n_many = (len(set(rows.toArrow()[ranking.RANGE].to_pylist())) for rows in (few, many))
+    assert n_few >= 16 * N_PARTITIONS and n_many >= 16 * 2000
 
 
 def test_number_rows(spark, as_on_a_cluster):

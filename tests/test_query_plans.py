@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from crawlrisk.operators import crawl, sampling
+from crawlrisk.operators import crawl, joins, sampling
 from crawlrisk.queries import features, metrics, pages
 from crawlrisk.sources.tables import Tables
+from tests import brute_force
+from tests.support import assert_same_rows
 
 # A part of the pattern that scans a whole page for the tags that the features read.
 PAGE_SCAN = "a|embed|form|iframe"
@@ -34,6 +36,7 @@ def large(spark, given_folder, without_broadcasts, monkeypatch):
         lambda tables: crawl.extract_features(tables.read("page_snapshots"), tables.read("cert_snapshots")),
         lambda tables: crawl.featurize_catalog(tables.read("url_catalog"), tables.crawl(), limit=crawl.PageLimit(9, 9)),
         lambda tables: crawl.featurize_catalog(tables.read("url_catalog"), tables.crawl()).where("status = 'ok'"),
+        lambda tables: crawl.featurize_selection(tables.read("url_catalog").where("label = 1"), tables.crawl()),
     ],
 )
 def test_pages_are_parsed_once_in_the_jvm_and_never_shuffled(large, build):
@@ -44,6 +47,15 @@ def test_pages_are_parsed_once_in_the_jvm_and_never_shuffled(large, build):
     assert not re.search(r"max_by\([^\n]*html#|EvalPython|MapInArrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("max_broadcast_keys", [0, 200])
+def test_a_selection_too_large_to_broadcast_shuffles_no_page_either(large, monkeypatch, max_broadcast_keys):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_broadcast_keys)
+    rows = crawl.featurize_selection(large.read("url_catalog").where("label = 1"), large.crawl())
+    assert "html" not in shuffled_columns(plan_of(rows))
+    assert not re.search(r"max_by\([^\n]*html#", plan_of(rows))
+    assert_same_rows(rows, [row for row in brute_force.feature_table(large.folder) if row["label"] == 1], ["row_id"])
+
+
 def test_url_features_read_only_the_url(spark, given_folder):
     assert "ReadSchema: struct<url:string>" in plan_of(pages.url_features(spark, given_folder))
 
