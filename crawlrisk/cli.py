@@ -5,21 +5,20 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from crawlrisk import schemas
 from crawlrisk.ml.ensemble import ModelSettings
 from crawlrisk.operators.catalog import enrich_with_catalog
 from crawlrisk.operators.crawl import PageLimit
-from crawlrisk.operators.ranking import with_row_ids
 from crawlrisk.operators.robots import USER_AGENT
 from crawlrisk.operators.sampling import SAMPLE_SIZE, SEED
-from crawlrisk.plans import dataset, deliveries, feature_table, scoring, study, training
+from crawlrisk.plans import csv_stages, dataset, deliveries, feature_table, scoring, study, training
 from crawlrisk.queries.index import QUERIES
 from crawlrisk.session import build_session
+from crawlrisk.sources.csv_files import read_pieces
 from crawlrisk.sources.files import list_files
 from crawlrisk.sources.outputs import OutputFolder, StoredTable
-from crawlrisk.sources.tables import Tables, conform, open_table
+from crawlrisk.sources.tables import Tables, open_as, open_table
 from crawlrisk.streaming import jobs
 from crawlrisk.streaming.runner import Pace
 
@@ -55,10 +54,17 @@ def _features_resume(spark: SparkSession, options: argparse.Namespace) -> None:
     rows.groupBy("source").count().show()
 
 
+def _features_folder(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Featurize every catalog row from a folder of saved pages and a table of their file names and URLs."""
+    tables, file_list = _tables(spark, options), open_table(spark, options.file_list, feature_table.FILE_LIST)
+    rows = feature_table.featurize_page_folder(tables, options.input, file_list, options.output, options.agent)
+    rows.groupBy("status").count().show()
+
+
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stages two and three: merge a feature table with the catalog and fill the gaps with zeros."""
-    features = _open_as(spark, options.features, "scraped_features", "record_id")
-    catalog = _open_as(spark, options.catalog, "url_catalog", "row_id")
+    features = open_as(spark, options.features, "scraped_features")
+    catalog = open_as(spark, options.catalog, "url_catalog")
     if options.keep_gaps:
         StoredTable(spark, options.output).replace(enrich_with_catalog(features, catalog))
     else:
@@ -67,7 +73,8 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Stage three on files: rewrite a folder of CSV files with 0 in every empty field."""
-    print(f"Filled files: {dataset.fill_empty_fields(list_files(spark, options.input), options.output).folder}")
+    csv_stages.fill(spark, options.input, options.output)
+    print(f"Filled files: {OutputFolder(spark, options.output).current().folder}")
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -89,7 +96,7 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _fit_pages(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit and save a classifier that needs only the 42 page features."""
-    features = _open_as(spark, options.input, "scraped_features", "record_id")
+    features = open_as(spark, options.input, "scraped_features")
     scoring.train_page_classifier(features, options.output, _settings(options))
 
 
@@ -101,13 +108,13 @@ def _score_pages(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _import_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store a CSV, Parquet or updated catalog with its declared types and a row_id on every row."""
-    StoredTable(spark, options.output).replace(_open_as(spark, options.input, "url_catalog", "row_id"))
+    StoredTable(spark, options.output).replace(open_as(spark, options.input, "url_catalog"))
 
 
 def _update_catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge a folder of delivered CSV files into a stored copy of the catalog. Newer files win."""
-    catalog = _open_as(spark, options.catalog, "url_catalog", "row_id")
-    merged = deliveries.merge_deliveries(list_files(spark, options.input), catalog, options.output)
+    catalog = open_as(spark, options.catalog, "url_catalog")
+    merged = deliveries.merge_deliveries(read_pieces(list_files(spark, options.input)), catalog, options.output)
     merged.groupBy("outcome").count().show()
 
 
@@ -144,11 +151,6 @@ def _settings(options: argparse.Namespace) -> ModelSettings:
     return ModelSettings(**{setting.name: getattr(options, setting.name) for setting in fields(ModelSettings)})
 
 
-def _open_as(spark: SparkSession, location: str, table: str, id_column: str) -> DataFrame:
-    """A table of a known layout from any format. Rows without an id, as from CSV or a catalog update, get one."""
-    return conform(with_row_ids(open_table(spark, location), id_column), schemas.TABLES[table], location)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crawlrisk", description=__doc__)
     parser.add_argument("--master", help="Spark master URL, unless spark-submit supplies one")
@@ -183,6 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         "--page-limit", type=int, nargs=2, metavar=("CHARACTERS", "TAGS"), help="leave larger pages without features"
     )
     command("features-resume", _features_resume, tables, output, agent)
+    file_list = shared("--file-list", required=True, help="table with the file_name and url of each saved page")
+    command("features-folder", _features_folder, tables, source, file_list, output, agent)
     merge = command("merge", _merge, shared("--features", required=True), catalog, output)
     merge.add_argument("--keep-gaps", action="store_true", help="stop after the merge")
     command("fill", _fill, source, output)

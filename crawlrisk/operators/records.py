@@ -89,7 +89,8 @@ def infer_column_types(pieces: DataFrame) -> DataFrame:
 
 
 def fill_empty_fields(pieces: DataFrame) -> DataFrame:
-    """Rewrite each piece as the `content` of a CSV file in which every empty field is 0. Nothing is shuffled."""
+    """Rewrite each piece as the `content` of a CSV file that has the header, and 0 in every empty field."""
     filled = f"transform({csv_text.fields('record')}, given -> IF(given = '', '0', given))"
-    lines = f"transform({csv_text.records('text')}, record -> {csv_text.format_record(filled)})"
+    with_header = "IF(records_before > 0, concat(header, '\\n', text), text)"
+    lines = f"transform({csv_text.records(with_header)}, record -> {csv_text.format_record(filled)})"
     return pieces.selectExpr("file_name", "part_no", f"array_join({lines}, '') AS content")

@@ -19,13 +19,14 @@ def prepare_dataset(features: DataFrame, catalog: DataFrame, output: str) -> Dat
 def fill_empty_fields(files: FileSet, output: str, block_bytes: int = BLOCK_BYTES) -> FileSet:
     """Stage three for CSV of any layout: write each file again under its name, with 0 in every empty field.
 
-    A file larger than a block becomes a folder of ordered parts, which this job reads as one file again.
+    Whatever its size, a file becomes a folder of ordered parts, one per block, that each begin with the header. Any
+    CSV reader can read the parts, and this library reads their folder as one file again.
     """
-    with OutputFolder(files.listing.sparkSession, output).new_version() as version:
+    with OutputFolder(files.listing.sparkSession, output).new_version(format="csv") as version:
         return write_files(records.fill_empty_fields(read_pieces(files, block_bytes)), version.folder)
 
 
 def export_csv(table: DataFrame, output: str) -> DataFrame:
     """Write a table as CSV files and return the rows as read back from them."""
-    with OutputFolder(table.sparkSession, output).new_version() as version:
+    with OutputFolder(table.sparkSession, output).new_version(format="csv") as version:
         return write_csv(table, version.folder)

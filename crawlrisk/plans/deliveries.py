@@ -9,19 +9,17 @@ from crawlrisk import schemas
 from crawlrisk.operators.catalog import upsert_catalog
 from crawlrisk.operators.records import typed_records
 from crawlrisk.session import materialize, run_concurrently
-from crawlrisk.sources.csv_files import read_pieces
-from crawlrisk.sources.files import FileSet
 from crawlrisk.sources.outputs import OutputFolder, StoredTable
 
 
-def load_deliveries(files: FileSet, output: str, require_url: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Parse delivered files once, and write and return two tables: `records` and `quarantine`.
+def load_deliveries(pieces: DataFrame, output: str, require_url: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse the pieces of delivered files once, and write and return two tables: `records` and `quarantine`.
 
     The first has the good records with their types. The second has the `problem` and original `fields` of the
     others; with `require_url`, a record without a URL has the problem 'no_url'.
     """
-    spark = files.listing.sparkSession
-    parsed = typed_records(read_pieces(files), schemas.CATALOG_RECORD)
+    spark = pieces.sparkSession
+    parsed = typed_records(pieces, schemas.CATALOG_RECORD)
     if require_url:
         parsed = parsed.withColumn("problem", F.expr("coalesce(problem, IF(url IS NULL, 'no_url', NULL))"))
     judged = materialize(parsed.withColumn("fields", F.expr("IF(problem IS NULL, NULL, fields)")))
@@ -34,10 +32,10 @@ def load_deliveries(files: FileSet, output: str, require_url: bool = False) -> t
     return records, quarantine
 
 
-def merge_deliveries(files: FileSet, catalog: DataFrame, output: str) -> DataFrame:
+def merge_deliveries(pieces: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
     """Upsert delivered records by URL into the catalog stored under `output`, and return the new catalog.
 
-    The stored catalog starts as a copy of `catalog`. The listing must say when each file was `received_at`.
+    The stored catalog starts as a copy of `catalog`. The pieces must say when their file was `received_at`.
     Readers see the catalog before the merge or after it, never a mix.
     """
     stored = StoredTable(catalog.sparkSession, f"{output}/catalog")
@@ -45,7 +43,7 @@ def merge_deliveries(files: FileSet, catalog: DataFrame, output: str) -> DataFra
         catalog.sparkSession,
         [
             lambda: stored.read() if stored.current() else stored.replace(catalog.selectExpr("*", "'kept' AS outcome")),
-            lambda: load_deliveries(files, f"{output}/deliveries", require_url=True),
+            lambda: load_deliveries(pieces, f"{output}/deliveries", require_url=True),
         ],
     )
     return stored.replace(upsert_catalog(before, records))

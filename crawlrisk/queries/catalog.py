@@ -7,7 +7,7 @@ from crawlrisk.operators import records
 from crawlrisk.operators.catalog import enrich_with_catalog
 from crawlrisk.plans import dataset, deliveries
 from crawlrisk.session import new_work_folder, spread
-from crawlrisk.sources.csv_files import read_pieces
+from crawlrisk.sources.csv_files import read_pieces, whole_pieces
 from crawlrisk.sources.files import FileSet, write_files
 from crawlrisk.sources.tables import Tables
 
@@ -19,14 +19,15 @@ def read_csv_raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered records with their declared types, and the problem of each record that was set aside."""
-    good, bad = deliveries.load_deliveries(_unpacked_deliveries(spark, folder), new_work_folder(spark, "records"))
+    pieces = read_pieces(_unpacked_deliveries(spark, folder))
+    good, bad = deliveries.load_deliveries(pieces, new_work_folder(spark, "records"))
     together = good.unionByName(bad, allowMissingColumns=True)
     return together.selectExpr("file_name", "record_no", "problem", *schemas.CATALOG_RECORD)
 
 
 def infer_csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of each column in each delivered file, which shows where a number column turns to text."""
-    return records.infer_column_types(read_pieces(_unpacked_deliveries(spark, folder)))
+    return records.infer_column_types(_delivered_texts(spark, folder))
 
 
 def fill_empty_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +39,7 @@ def fill_empty_fields(spark: SparkSession, folder: str) -> DataFrame:
 def merge_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
     """The catalog after the delivered corrections and new URLs are merged into it."""
     catalog = Tables(spark, folder).read("url_catalog")
-    return deliveries.merge_deliveries(_unpacked_deliveries(spark, folder), catalog, new_work_folder(spark, "catalog"))
+    return deliveries.merge_deliveries(_delivered_texts(spark, folder), catalog, new_work_folder(spark, "catalog"))
 
 
 def export_catalog_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,5 +60,9 @@ def prepare_dataset(spark: SparkSession, folder: str) -> DataFrame:
     return dataset.prepare_dataset(tables.read("scraped_features"), tables.read("url_catalog"), output)
 
 
+def _delivered_texts(spark: SparkSession, folder: str) -> DataFrame:
+    return whole_pieces(spread(Tables(spark, folder).read("catalog_files")).withColumnRenamed("content", "text"))
+
+
 def _unpacked_deliveries(spark: SparkSession, folder: str) -> FileSet:
     return write_files(spread(Tables(spark, folder).read("catalog_files")), new_work_folder(spark, "deliveries"))

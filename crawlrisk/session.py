@@ -25,11 +25,11 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Boosting sends thousands of tiny broadcasts, and each allocates at least one block.
     "spark.broadcast.blockSize": "512k",
+    # The JVM never compiles a longer method. Fused code over wide feature tables gets there, and then runs several
+    # times slower than the unfused operators that Spark falls back to at this limit.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-# The JVM never compiles a method longer than this. Fused code over wide feature tables gets there, and then runs
-# several times slower than the unfused operators that Spark falls back to at this limit.
-_LONGEST_COMPILED_METHOD = 8000
 # Spark does not split a file scan into pieces below this size.
 _SMALLEST_SCAN_BYTES = 4 << 20
 # Below this much compressed input, a task of its own costs more than it saves.
@@ -39,15 +39,7 @@ _SMALLEST_TASK_BYTES = 64 << 10
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with defaults that suit these jobs. Any other session works too."""
     builder = SparkSession.builder.appName("crawlrisk").config(map={**_DEFAULT_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    tune_for_wide_tables(spark)
-    return spark
-
-
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Keep generated code small enough for the JVM to compile, unless the session has chosen a limit itself."""
-    if spark.conf.get("spark.sql.codegen.hugeMethodLimit", None) is None:
-        spark.conf.set("spark.sql.codegen.hugeMethodLimit", _LONGEST_COMPILED_METHOD)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

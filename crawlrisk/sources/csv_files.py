@@ -20,22 +20,26 @@ BLOCK_BYTES = 8 << 20
 def read_pieces(files: FileSet, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per piece: its `text`, the number of `records_before` it, and the source of its file's `header`.
 
-    `part_no` is 0 for a file that is a single piece and otherwise counts from 1. The listing's `file_name` and
-    extra columns are kept.
+    `part_no` counts a file's pieces from 1. The listing's `file_name` and extra columns are kept. A file that is
+    stored in parts has its header once, however many parts repeat it.
     """
-    marked = files.listing.withColumn("_in_pieces", F.expr(f"n_bytes > {block_bytes} OR contains(path, '/')"))
+    in_pieces = f"n_bytes > {block_bytes} OR count(*) OVER (PARTITION BY file_name) > 1"
+    marked = files.listing.withColumn("_in_pieces", F.expr(in_pieces))
     cost_by_kind = dict(marked.groupBy("_in_pieces").agg(F.expr(READ_COST)).collect())
 
     small = marked.where("NOT _in_pieces").selectExpr("* EXCEPT (_in_pieces)", "0L AS start")
-    pieces = _read_text(small, files.folder, cost_by_kind.get(False, 0)).selectExpr(
-        "*", "0L AS part_no", "0L AS records_before", f"{csv_text.first_record('text')} AS header"
-    )
+    pieces = whole_pieces(_read_text(small, files.folder, cost_by_kind.get(False, 0)))
     if True not in cost_by_kind:
         return pieces
     large = FileSet(files.folder, marked.where("_in_pieces").drop("_in_pieces"))
     return pieces.unionByName(_read_large_files(large, block_bytes, cost_by_kind[True]))
 
 
+def whole_pieces(files: DataFrame) -> DataFrame:
+    """Rows that each hold the whole `text` of a file, as pieces."""
+    return files.selectExpr("*", "1L AS part_no", "0L AS records_before", f"{csv_text.first_record('text')} AS header")
+
+
 def _read_text(ranges: DataFrame, folder: str, cost: int) -> DataFrame:
     return read_ranges(ranges, folder, cost).selectExpr("* EXCEPT (content, n_bytes)", "string(content) AS text")
 
@@ -45,7 +49,9 @@ def _read_large_files(files: FileSet, block_bytes: int, cost: int) -> DataFrame:
     openings = _read_text(ranges.where("records_before = 0"), files.folder, cost)
     headers = openings.groupBy("file_name").agg(F.expr(f"max({csv_text.first_record('text')}) AS header"))
     about_files = files.listing.drop("n_bytes").join(headers, "file_name")
-    return _read_text(ranges.join(about_files, ["file_name", "path"]), files.folder, cost)
+    pieces = _read_text(ranges.join(about_files, ["file_name", "path"]), files.folder, cost)
+    own_text = F.expr(f"IF(repeats_header, {csv_text.after_first_record('text')}, text)")
+    return pieces.withColumn("text", own_text).drop("repeats_header")
 
 
 def _record_ranges(files: FileSet, block_bytes: int, cost: int) -> DataFrame:
@@ -60,19 +66,24 @@ def _record_ranges(files: FileSet, block_bytes: int, cost: int) -> DataFrame:
     between_records = csv_text.BETWEEN_RECORDS
 
     def chain(file: pd.DataFrame) -> pd.DataFrame:
-        ranges, n_before, state, start = [], 0, between_records, 0
-        for block in file.sort_values(["stored_as", "first_byte"]).itertuples():
-            outcome = block.outcomes[state]
-            state, n_records, end = outcome["next"], outcome["n_records"], block.first_byte + outcome["n_bytes"]
-            is_last = block.first_byte + block.n_bytes == block.size
-            if is_last:
-                state, n_records, end = between_records, n_records + (state != between_records), block.size
-            if is_last or outcome["n_bytes"]:
-                ranges.append((block.file_name, len(ranges) + 1, block.stored_as, start, end - start, n_before))
-                n_before, start = n_before + n_records, 0 if is_last else end
+        ranges, n_before = [], 0
+        for path, part in file.sort_values("first_byte").groupby("stored_as"):
+            state, start, header_is_ahead = between_records, 0, n_before > 0
+            for block in part.itertuples():
+                outcome = block.outcomes[state]
+                state, n_records, end = outcome["next"], outcome["n_records"], block.first_byte + outcome["n_bytes"]
+                is_last = block.first_byte + block.n_bytes == block.size
+                if is_last:
+                    n_records, end = n_records + (state != between_records), block.size
+                if is_last or outcome["n_bytes"]:
+                    repeats_header = header_is_ahead and n_records > 0
+                    piece = (block.file_name, len(ranges) + 1, path, start, end - start)
+                    ranges.append((*piece, n_before, repeats_header))
+                    n_before, start = n_before + n_records - repeats_header, end
+                    header_is_ahead = header_is_ahead and not repeats_header
         return pd.DataFrame(ranges)
 
     # A group holds one small row per block: about 130,000 for a terabyte.
-    return summaries.groupBy("file_name").applyInPandas(
-        chain, "file_name string, part_no bigint, path string, start bigint, n_bytes bigint, records_before bigint"
-    )
+    place = "file_name string, part_no bigint, path string, start bigint, n_bytes bigint"
+    schema = f"{place}, records_before bigint, repeats_header boolean"
+    return summaries.groupBy("file_name").applyInPandas(chain, schema)

@@ -1,4 +1,4 @@
-"""Folders of raw files, such as saved pages and delivered CSV, read and written by the executors.
+"""Folders of raw files, such as saved pages and delivered CSV, listed, read and written by the executors.
 
 Reading goes by a listing that is itself a table. Unlike Spark's `binaryFile` source this keeps empty files, can
 read a byte range, and lets other columns, such as a page's URL, travel with the file without a join.
@@ -8,8 +8,9 @@ import math
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,15 +18,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from crawlrisk.functions.sql import matches
-from crawlrisk.functions.text import decode_utf8_dropping_invalid, unify_line_ends
+from crawlrisk.functions.sql import literal, matches, replace_matches
+from crawlrisk.functions.text import decode_page
 from crawlrisk.session import materialize, small_table
 from crawlrisk.sources import storage
+from crawlrisk.sources.outputs import version_at
 
 # SQL for the work of reading a listing's files, in bytes. Opening a file counts as reading 16 KB more.
 READ_COST = "coalesce(sum(n_bytes + 16384), 0)"
 
-_PLAIN_FILE_NAME = r"^[^._/\x00][^/\x00]*+\z"
+# Names that are not data: hidden files, and the markers and work folders of Spark and of this library.
+_NOT_DATA = r"\.[^/]*|_SUCCESS|_temporary|_spark_metadata|_checkpoint|_COMMIT\.json[^/]*"
+# A relative path that stays inside its folder and that a listing would find.
+_SAFE_PATH = rf"^(?:(?!(?:{_NOT_DATA})(?:/|\z))[^/\x00]{{1,255}}+(?:/(?!\z)|\z))++\z"
+_PART = r"(?:^|/)part-[0-9]{8}\.csv\z"
+_LISTED = "path string, is_folder boolean, n_bytes bigint, modified_ns bigint"
+
+_TYPICAL_PAGE_BYTES = 32 << 10
 _MAX_TASK_BYTES = 64 << 20
 _MIN_TASK_BYTES = 256 << 10
 _BATCH_BYTES = 8 << 20
@@ -35,7 +44,8 @@ _BATCH_BYTES = 8 << 20
 class FileSet:
     """Files in a folder. `listing` has their `file_name`, `path` within the folder and `n_bytes`, and may have more.
 
-    A large file may be stored as a subfolder of parts, which share its `file_name` and follow in order of `path`.
+    A CSV file may be stored as a subfolder of parts, which share its `file_name`, follow in order of `path` and each
+    begin with its header.
     """
 
     folder: str
@@ -43,27 +53,35 @@ class FileSet:
 
 
 def list_files(spark: SparkSession, location: str) -> FileSet:
-    """One file, or those in a folder that are not hidden, each `received_at` the time it was last modified."""
-    filesystem, root = storage.arrow_filesystem(spark, location)
-    found = filesystem.get_file_info([root])
-    if found[0].is_file:
-        folder, root = posixpath.dirname(location) or ".", posixpath.dirname(root)
+    """One file, the files under a folder, or a job's current output; each `received_at` its time of modification.
+
+    Hidden files and job markers are left out. The executors list the subfolders, one level at a time.
+    """
+    version = version_at(spark, location)
+    folder = version.folder if version else location.rstrip("/")
+    filesystem, root = storage.arrow_filesystem(spark, folder)
+    own_name = posixpath.basename(root)
+    if (info := filesystem.get_file_info(root)).is_file:
+        folder = posixpath.dirname(folder) or "."
+        entries = small_table(spark, [(own_name, False, info.size, info.mtime_ns)], _LISTED)
+    elif info.type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"there is nothing at {location}")
     else:
-        folder, found = location, filesystem.get_file_info(fs.FileSelector(root, recursive=True))
-    entries = []
-    for info in found:
-        path = info.path.removeprefix(f"{root}/")
-        if info.is_file and not re.search(r"(^|/)[._]", path):
-            entries.append((re.sub(r"/part-[0-9]{8}$", "", path), path, info.size, info.mtime))
-    schema = "file_name string, path string, n_bytes bigint, received_at timestamp"
-    return FileSet(folder, small_table(spark, entries, schema))
+        entries = _list_tree(spark, filesystem, root)
+    listing = entries.where("NOT is_folder").selectExpr(
+        f"coalesce(nullif({replace_matches('path', _PART, '')}, ''), {literal(own_name)}) AS file_name",
+        "path",
+        "n_bytes",
+        "timestamp_micros(modified_ns DIV 1000) AS received_at",
+    )
+    return FileSet(folder, listing)
 
 
 def write_files(files: DataFrame, folder: str) -> FileSet:
     """Write each row's `content` to a new folder under its `file_name`. Other columns pass into the listing.
 
-    Rows with a `part_no` above 0 become the parts of one file. A name that is hidden or unsafe as a path is
-    replaced on disk by its digest.
+    If the rows have a `part_no`, each name becomes a folder of CSV parts. A name may have subfolders; one that is
+    hidden or would leave the folder is replaced on disk by its digest.
     """
     filesystem, root = storage.arrow_filesystem(files.sparkSession, folder)
     filesystem.create_dir(root)
@@ -76,15 +94,14 @@ def write_files(files: DataFrame, folder: str) -> FileSet:
                 with filesystem.open_output_stream(pending, compression=None) as file:
                     file.write(content.as_buffer())
                 if "/" in path:
-                    filesystem.create_dir(f"{root}/{path.partition('/')[0]}")
+                    filesystem.create_dir(f"{root}/{posixpath.dirname(path)}")
                 filesystem.move(pending, f"{root}/{path}")
             yield batch.drop_columns(["content"])
 
-    is_safe = f"{matches('file_name', _PLAIN_FILE_NAME)} AND octet_length(file_name) <= 200"
-    part = "IF(part_no > 0, format_string('/part-%08d', part_no), '')" if "part_no" in files.columns else "''"
+    part = "format_string('/part-%08d.csv', part_no)" if "part_no" in files.columns else "''"
     placed = files.selectExpr(
         "* EXCEPT (content)",
-        f"concat(IF({is_safe}, file_name, sha2(file_name, 256)), {part}) AS path",
+        f"concat({_path_of('file_name')}, {part}) AS path",
         "bigint(octet_length(content)) AS n_bytes",
         "binary(content) AS content",
     ).drop("part_no")
@@ -93,31 +110,87 @@ def write_files(files: DataFrame, folder: str) -> FileSet:
 
 def read_ranges(ranges: DataFrame, folder: str, cost: int) -> DataFrame:
     """Replace `path` and `start` by `content`, the `n_bytes` found there. `cost` is their `READ_COST`."""
-    spark = ranges.sparkSession
-    filesystem, root = storage.arrow_filesystem(spark, folder)
+    filesystem, root = storage.arrow_filesystem(ranges.sparkSession, folder)
+
+    def read(path: str, start: int, n_bytes: int) -> bytes:
+        with filesystem.open_input_file(f"{root}/{path}") as file:
+            return file.read_at(n_bytes, start)
+
+    return _with_content(ranges, ["path", "start", "n_bytes"], read, cost).drop("path", "start")
+
+
+def read_html_files(files: FileSet) -> DataFrame:
+    """The listing with each file's `html`: UTF-8 text without invalid bytes and with LF for every line end."""
+    cost = files.listing.selectExpr(READ_COST).collect()[0][0]
+    return with_html(read_ranges(files.listing.withColumn("start", F.lit(0)), files.folder, cost))
+
+
+def read_named_pages(names: DataFrame, folder: str) -> DataFrame:
+    """Add the `html` of each `file_name` in a folder, which is never listed. It is null if the file cannot be read."""
+    filesystem, root = storage.arrow_filesystem(names.sparkSession, folder)
+    if filesystem.get_file_info(root).type != fs.FileType.Directory:
+        raise FileNotFoundError(f"there is no folder at {folder}")
+
+    def read(path: str) -> bytes | None:
+        try:
+            with filesystem.open_input_file(f"{root}/{path}") as file:
+                return file.read()
+        except OSError:
+            return None
+
+    placed = names.withColumn("_path", F.expr(_path_of("file_name")))
+    return with_html(_with_content(placed, ["_path"], read, names.count() * _TYPICAL_PAGE_BYTES).drop("_path"))
+
+
+def with_html(files: DataFrame) -> DataFrame:
+    """Replace the binary `content` of saved pages by their `html`."""
+    return files.selectExpr("* EXCEPT (content)", f"{decode_page('content')} AS html")
+
+
+def _path_of(file_name: str) -> str:
+    # File systems limit a name's bytes, so the pattern sees one character for each.
+    is_safe = matches(f"decode(binary({file_name}), 'ISO-8859-1')", _SAFE_PATH)
+    return f"IF({is_safe}, {file_name}, sha2({file_name}, 256))"
+
+
+def _with_content(rows: DataFrame, arguments: list[str], read: Callable[..., bytes | None], cost: int) -> DataFrame:
+    """Add the `content` that `read` returns for each row's `arguments`, in as many tasks as `cost` bytes need."""
     batch_bytes = _BATCH_BYTES
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contents, held = [], 0
-            for end, wanted in enumerate(batch.select(["path", "start", "n_bytes"]).to_pylist(), 1):
-                with filesystem.open_input_file(f"{root}/{wanted['path']}") as file:
-                    contents.append(file.read_at(wanted["n_bytes"], wanted["start"]))
-                held += wanted["n_bytes"]
+            for end, wanted in enumerate(batch.select(arguments).to_pylist(), 1):
+                contents.append(read(*wanted.values()))
+                held += len(contents[-1] or b"")
                 if held >= batch_bytes or end == batch.num_rows:
-                    done = batch.slice(end - len(contents), len(contents)).drop_columns(["path", "start"])
+                    done = batch.slice(end - len(contents), len(contents))
                     yield done.append_column("content", pa.array(contents, pa.binary()))
                     contents, held = [], 0
 
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(cost / _MIN_TASK_BYTES))
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(cost / _MIN_TASK_BYTES))
     n_tasks = max(math.ceil(cost / _MAX_TASK_BYTES), busy_cores, 1)
-    schema = StructType([*ranges.drop("path", "start").schema, StructField("content", BinaryType())])
-    return ranges.repartition(n_tasks, "path", "start").mapInArrow(read, schema)
-
-
-def read_html_files(files: FileSet) -> DataFrame:
-    """The listing with each file's `html`: UTF-8 text without invalid bytes and with LF for every line end."""
-    cost = files.listing.selectExpr(READ_COST).collect()[0][0]
-    contents = read_ranges(files.listing.withColumn("start", F.lit(0)), files.folder, cost)
-    html = unify_line_ends(decode_utf8_dropping_invalid("content"))
-    return contents.selectExpr("* EXCEPT (content)", f"{html} AS html")
+    schema = StructType([*rows.schema, StructField("content", BinaryType())])
+    return rows.repartition(n_tasks, *arguments).mapInArrow(read_all, schema)
+
+
+def _list_tree(spark: SparkSession, filesystem: fs.FileSystem, root: str) -> DataFrame:
+    not_data = re.compile(_NOT_DATA)
+    schema = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "n_bytes": pa.int64(), "modified_ns": pa.int64()})
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folder for batch in batches for folder in batch["path"].to_pylist()):
+            entries = [
+                (posixpath.join(folder, info.base_name), info.type == fs.FileType.Directory, info.size, info.mtime_ns)
+                for info in filesystem.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/")))
+                if not not_data.fullmatch(info.base_name)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(schema)))
+
+    levels, folders, n_folders = [], small_table(spark, [("",)], "path string"), 1
+    while n_folders:
+        n_tasks = min(n_folders, spark.sparkContext.defaultParallelism)
+        levels.append(materialize(folders.repartition(n_tasks).mapInArrow(list_folders, _LISTED)))
+        folders = levels[-1].where("is_folder")
+        n_folders = folders.count()
+    return reduce(DataFrame.union, levels)

@@ -18,14 +18,17 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crawlrisk.functions.sql import quoted
 from crawlrisk.operators.joins import latest_per_key
-from crawlrisk.session import write_parquet
+from crawlrisk.session import is_small, write_parquet
 from crawlrisk.sources import storage
 
 _COMMIT_FILE = "_COMMIT.json"
+# The most folders that make up a stored table.
+MAX_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -66,11 +69,8 @@ class OutputFolder:
         """The latest committed version, if there is one."""
         if self._is_last_written_newest():
             return self._last_written
-        for number in reversed(self._version_numbers()):
-            commit = f"{self._folder(number)}/{_COMMIT_FILE}"
-            if storage.exists(self.spark, commit):
-                return Version(self.spark, self._folder(number), json.loads(storage.read_text(self.spark, commit)))
-        return None
+        versions = (_committed(self.spark, self._folder(number)) for number in reversed(self._version_numbers()))
+        return next(filter(None, versions), None)
 
     @contextmanager
     def new_version(self, **notes: Any) -> Iterator[Version]:
@@ -86,7 +86,7 @@ class OutputFolder:
         current = self.current()
         if current is None:
             return []
-        needed = set(current.notes.get("builds_on", []))
+        needed = {number for number, _ in current.notes.get("parts", [])}
         return [self._folder(n) for n in self._version_numbers() if n < current.number and n not in needed]
 
     def _folder(self, number: int) -> str:
@@ -103,59 +103,76 @@ class OutputFolder:
         )
 
 
+def version_at(spark: SparkSession, location: str) -> Version | None:
+    """The version that a location stands for: a job's output means its current one, a version's folder that one."""
+    if storage.is_file(spark, location):
+        return None
+    return _committed(spark, location.rstrip("/")) or OutputFolder(spark, location).current()
+
+
 class StoredTable(OutputFolder):
-    """A Parquet table that is replaced or appended to atomically."""
+    """A Parquet table that is replaced or appended to atomically.
+
+    With `keys`, appending is an upsert: a key's current row is its greatest in the `order` columns. The commit
+    records both, so a reader needs only the location.
+
+    Each append adds a folder. Beyond `MAX_PARTS`, the newest folders are merged, and an older one joins in only once
+    the newer ones together are as large. So a small change never rewrites a large table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, keys: Sequence[str] = (), order: Sequence[str] = ()) -> None:
+        super().__init__(spark, location)
+        self._upsert_rule = {"keys": list(keys), "order": list(order)}
 
     def read(self) -> DataFrame:
         """The rows of the current version. Later writes do not disturb the result."""
-        return self._rows_of(self._required_version())
+        version = self.current()
+        if version is None:
+            raise FileNotFoundError(f"no table has been committed at {self.location}")
+        return table_rows(version)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make these rows the whole table, and return it. They may be computed from the table itself."""
-        return self._rows_of(self._write(rows, [], notes))
+        return table_rows(self._write(rows, [], notes | self._upsert_rule))
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Add rows without reading or rewriting the stored ones."""
-        current = self.current()
-        self._write(rows, [*current.notes["builds_on"], current.number] if current else [], notes)
-
-    def _write(self, rows: DataFrame, builds_on: list[int], notes: Mapping[str, Any]) -> Version:
-        with self.new_version(**notes, builds_on=builds_on, schema=rows.schema.jsonValue()) as version:
+        """Add rows, which must hold each key at most once if the table has keys."""
+        before = current.notes if (current := self.current()) else {"parts": [], **self._upsert_rule}
+        notes |= {name: before[name] for name in self._upsert_rule}
+        version = self._write(rows, before["parts"], notes)
+        if len(parts := version.notes["parts"]) > MAX_PARTS:
+            sizes, first = [n_bytes for _, n_bytes in parts], len(parts) - 2
+            while first and sizes[first - 1] <= sum(sizes[first:]):
+                first -= 1
+            self._write(table_rows(version, first), parts[:first], notes)
+
+    def _write(self, rows: DataFrame, earlier_parts: list[list[int]], notes: Mapping[str, Any]) -> Version:
+        with self.new_version(**notes, parts=list(earlier_parts), schema=rows.schema.jsonValue()) as version:
             rows.write.parquet(version.folder)
+            version.notes["parts"].append([version.number, storage.total_bytes(self.spark, version.folder)])
         return version
 
-    def _required_version(self) -> Version:
-        version = self.current()
-        if version is None:
-            raise FileNotFoundError(f"no table has been committed at {self.location}")
-        return version
-
-    def _rows_of(self, version: Version) -> DataFrame:
-        folders = map(self._folder, [*version.notes["builds_on"], version.number])
-        return self.spark.read.schema(StructType.fromJson(version.notes["schema"])).parquet(*folders)
-
 
-class UpsertTable(StoredTable):
-    """A stored table with one current row per key: the greatest in the `order` columns.
+def table_rows(version: Version, first_part: int = 0) -> DataFrame:
+    """The current rows of one version of a `StoredTable`, or of its parts from `first_part` on."""
+    location, keys, order = version.folder.rpartition("/")[0], version.notes["keys"], version.notes["order"]
+    oldest, *newer = (f"{location}/{number:06d}" for number, _ in version.notes["parts"][first_part:])
+    reader = version.spark.read.schema(StructType.fromJson(version.notes["schema"]))
+    if not (keys and newer):
+        return reader.parquet(oldest, *newer)
 
-    An upsert writes only the changed rows, and reading picks each key's current one. After `max_parts` upserts
-    the table is rewritten without its outdated rows.
-    """
+    base, changes = reader.parquet(oldest), reader.parquet(*newer)
+    columns, key = list(map(quoted, base.columns)), F.struct(*keys)
+    changed = changes.select(key.alias("_changed"))
+    if not is_small(changed):
+        return latest_per_key(base.union(changes), keys, order).selectExpr(*columns)
+    # The planner broadcasts these few keys, and the rows that they leave alone are not shuffled.
+    touched, untouched = (base.join(changed, key == F.col("_changed"), how) for how in ("semi", "anti"))
+    return untouched.union(latest_per_key(touched.union(changes), keys, order).selectExpr(*columns))
 
-    def __init__(
-        self, spark: SparkSession, location: str, keys: Sequence[str], order: Sequence[str], max_parts: int = 32
-    ) -> None:
-        super().__init__(spark, location)
-        self._keys, self._order, self._max_parts = keys, order, max_parts
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Upsert rows that hold each key at most once."""
-        super().append(rows, **notes)
-        if len(self._required_version().notes["builds_on"]) >= self._max_parts:
-            self.replace(self.read(), **notes)
-
-    def _rows_of(self, version: Version) -> DataFrame:
-        rows = super()._rows_of(version)
-        if not version.notes["builds_on"]:
-            return rows
-        return latest_per_key(rows, self._keys, self._order).selectExpr(*map(quoted, rows.columns))
+def _committed(spark: SparkSession, folder: str) -> Version | None:
+    commit = f"{folder}/{_COMMIT_FILE}"
+    if not storage.exists(spark, commit):
+        return None
+    return Version(spark, folder, json.loads(storage.read_text(spark, commit)))

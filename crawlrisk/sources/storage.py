@@ -35,6 +35,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(path)] if filesystem.exists(path) else []
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, location)

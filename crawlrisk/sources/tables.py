@@ -1,21 +1,23 @@
 """The input tables, and whole tables as CSV."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrisk import schemas
 from crawlrisk.functions import csv_text
-from crawlrisk.functions.sql import aliased, quoted
+from crawlrisk.functions.sql import aliased, matches, quoted
 from crawlrisk.operators.cleaning import blank_to_null, replace_columns
 from crawlrisk.operators.crawl import Crawl
+from crawlrisk.operators.ranking import with_row_ids
 from crawlrisk.operators.records import raw_records
-from crawlrisk.session import materialize, tune_for_wide_tables
+from crawlrisk.session import materialize, materialize_as_table
 from crawlrisk.sources.csv_files import read_pieces
 from crawlrisk.sources.files import list_files
-from crawlrisk.sources.outputs import StoredTable
+from crawlrisk.sources.outputs import table_rows, version_at
 
 # Quotes are doubled and nothing else is an escape, not even the NUL that Spark otherwise reserves as one.
 # White space is part of a value.
@@ -28,6 +30,8 @@ _CSV_DIALECT = {
 }
 # A CSV file with quoted line breaks is read by a single task, so no file may grow too large.
 _MAX_RECORDS_PER_CSV_FILE = 1_000_000
+# How CSV writers spell an infinite number.
+_INFINITY = r"(?i)^[+-]?+inf(?:inity)?+\z"
 
 
 @dataclass(frozen=True)
@@ -35,26 +39,22 @@ class Tables:
     """Where the input tables of `schemas.TABLES` are.
 
     Each is at `<folder>/<name>.parquet`, unless `locations` names another place that `open_table` can read.
-    Creating this object applies `tune_for_wide_tables` to the session.
     """
 
     spark: SparkSession
     folder: str
     locations: Mapping[str, str] = field(default_factory=dict)
 
-    def __post_init__(self) -> None:
-        tune_for_wide_tables(self.spark)
-
     def location(self, name: str) -> str:
         """The file or folder that holds a table."""
         return self.locations.get(name, f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
         """A table with exactly its declared columns and types."""
-        location = self.location(name)
-        # Giving the reader the declared schema would silently turn a missing column into nulls.
-        rows = open_table(self.spark, location) if name in self.locations else self.spark.read.parquet(location)
-        return conform(rows, schemas.TABLES[name], name)
+        location, schema = self.location(name), schemas.TABLES[name]
+        # Giving the Parquet reader the declared schema would silently turn a missing column into nulls.
+        rows = open_table(self.spark, location, schema) if name in self.locations else self.spark.read.parquet(location)
+        return conform(rows, schema, name)
 
     def crawl(self) -> Crawl:
         """The three snapshot tables."""
@@ -69,40 +69,78 @@ def conform(table: DataFrame, schema: schemas.Schema, description: str) -> DataF
     return table.selectExpr(*(f"CAST({quoted(name)} AS {kind}) AS {quoted(name)}" for name, kind in schema.items()))
 
 
-def open_table(spark: SparkSession, location: str) -> DataFrame:
-    """Any table: one that a job stored, CSV if the location's name ends in 'csv', or else Parquet."""
-    stored = StoredTable(spark, location)
-    version = stored.current()
+def open_table(spark: SparkSession, location: str, declared: schemas.Schema | None = None) -> DataFrame:
+    """Any table: the output of a job or one version of it, CSV if the location's name ends in 'csv', or else Parquet.
+
+    `declared` names columns whose types CSV need not infer.
+    """
+    version = version_at(spark, location)
     if version is None:
-        return read_csv(spark, location) if location.rstrip("/").endswith("csv") else spark.read.parquet(location)
-    if "schema" not in version.notes:
-        raise ValueError(f"{location} is not a single table; name one of those in {version.folder}")
-    return stored.read()
+        is_csv = location.rstrip("/").endswith("csv")
+        return read_csv(spark, location, declared) if is_csv else spark.read.parquet(location)
+    if version.notes.get("format") == "csv":
+        return read_csv(spark, version.folder, declared)
+    if "main_table" in version.notes:
+        return version.read(version.notes["main_table"])
+    if "schema" in version.notes:
+        return table_rows(version)
+    raise ValueError(f"{location} is not a single table; name one of those in {version.folder}")
+
+
+def open_as(spark: SparkSession, location: str, table: str) -> DataFrame:
+    """A table with the layout of one of `schemas.TABLES`, from any format. Rows that lack its id get one."""
+    schema = schemas.TABLES[table]
+    return conform(with_row_ids(open_table(spark, location, schema), next(iter(schema))), schema, location)
 
 
 def read_csv_raw(spark: SparkSession, location: str) -> DataFrame:
-    """A CSV file, or a folder of them with one header, with every column as text. Large files are read in parallel."""
-    lines = materialize(raw_records(read_pieces(list_files(spark, location))).select("record_no", "fields"))
+    """A CSV file, or a folder of them with one header, with every column as text. Large files are read in parallel.
+
+    Nothing is lost: a repeated name gets a suffix, as in `x`, `x.1`, and a record longer than the header is an error.
+    """
+    records = raw_records(read_pieces(list_files(spark, location)))
+    lines = materialize(records.select("file_name", "record_no", "fields"))
     headers = lines.where("record_no = 1").select("fields").distinct().take(2)
     if len(headers) != 1:
         raise ValueError(f"the CSV files at {location} must share one header")
-    columns = {name.removeprefix("\ufeff"): f"get(fields, {index})" for index, name in enumerate(headers[0].fields)}
+    names = _distinct_names(headers[0].fields)
+    if long := lines.where(F.size("fields") > len(names)).select("file_name", "record_no").first():
+        raise ValueError(f"record {long.record_no} of {long.file_name} at {location} has more fields than the header")
+    columns = {name: f"get(fields, {index})" for index, name in enumerate(names)}
     return lines.where("record_no > 1").selectExpr(*aliased(columns))
 
 
-def read_csv(spark: SparkSession, location: str) -> DataFrame:
-    """`read_csv_raw` with types: tokens such as 'NA' are null, and a column of numbers gets a numeric type.
+def read_csv(spark: SparkSession, location: str, declared: schemas.Schema | None = None) -> DataFrame:
+    """`read_csv_raw` with types: tokens such as 'NA' are null, and a column of plain numbers gets a numeric type.
 
-    Spark's own inference knows one null token only, and would take a number column with an 'NA' for text.
+    Spark's own inference knows one null token only, and takes texts such as '1d' for numbers.
     """
     raw = read_csv_raw(spark, location)
     values = replace_columns(raw, {name: csv_text.null_if_missing(quoted(name)) for name in raw.columns})
-    cells = values.selectExpr("posexplode(array(*)) AS (column_no, value)").where("value IS NOT NULL")
-    generality = """CASE WHEN try_cast(value AS bigint) IS NOT NULL THEN 0
-        WHEN try_cast(value AS double) IS NOT NULL THEN 1 ELSE 2 END"""
+    kinds = {name: (declared or {}).get(name.lower()) for name in raw.columns}
+    kinds |= _inferred_types(values, [name for name, kind in kinds.items() if kind is None])
+    return materialize_as_table(conform(values, kinds, location))
+
+
+def _distinct_names(header: Sequence[str]) -> list[str]:
+    """Column names that differ even without regard to case, which is how Spark compares them."""
+    given = [name.removeprefix("\ufeff") or "unnamed" for name in header]
+    reserved, names = {name.lower() for name in given}, {}
+    for name in given:
+        if name.lower() in names:
+            name = next(f"{name}.{n}" for n in count(1) if f"{name}.{n}".lower() not in reserved | names.keys())
+        names[name.lower()] = name
+    return list(names.values())
+
+
+def _inferred_types(values: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    if not names:
+        return {}
+    cells = values.selectExpr(f"posexplode(array({', '.join(map(quoted, names))})) AS (column_no, value)")
+    generality = f"""CASE WHEN value IS NULL OR {csv_text.is_number("value", "bigint")} THEN 0
+        WHEN {csv_text.is_number("value", "double")} OR {matches("value", _INFINITY)} THEN 1 ELSE 2 END"""
     needed = dict(cells.groupBy("column_no").agg(F.expr(f"max({generality})")).collect())
-    kinds = {name: ("bigint", "double", "string")[needed.get(index, 0)] for index, name in enumerate(raw.columns)}
-    return conform(values, kinds, location)
+    return {name: ("bigint", "double", "string")[needed.get(index, 0)] for index, name in enumerate(names)}
 
 
 def write_csv(table: DataFrame, folder: str) -> DataFrame:

@@ -10,11 +10,12 @@ from crawlrisk.operators import crawl
 from crawlrisk.plans import deliveries, feature_table, study, training
 from crawlrisk.queries.features_sql import MERGED_FEATURE_OUTCOMES
 from crawlrisk.session import small_table
+from crawlrisk.sources.csv_files import read_pieces
 from crawlrisk.sources.files import write_files
 from crawlrisk.sources.outputs import OutputFolder, StoredTable
-from crawlrisk.sources.tables import Tables
+from crawlrisk.sources.tables import Tables, open_table
 from tests import brute_force
-from tests.support import QUICK, assert_same_rows, grouped, rows_of, run_sql
+from tests.support import QUICK, assert_same_rows, grouped, rows_of, run_sql, write_table
 
 QUICK_OPTIONS = "--forest-trees 5 --forest-depth 4 --boosted-trees 2 --boosted-depth 2 --logistic-iterations 5"
 
@@ -75,7 +76,7 @@ def test_resuming_twice_adds_nothing(spark, awkward_folder, tmp_path):
 
 def test_merging_the_same_deliveries_again_changes_no_value(spark, awkward_folder, tmp_path):
     tables = Tables(spark, awkward_folder)
-    files = write_files(tables.read("catalog_files"), f"{tmp_path}/in")
+    files = read_pieces(write_files(tables.read("catalog_files"), f"{tmp_path}/in"))
     catalog = tables.read("url_catalog")
     first, second = (deliveries.merge_deliveries(files, catalog, f"{tmp_path}/out") for _ in range(2))
     assert_same_rows(second.drop("outcome"), rows_of(first.drop("outcome")), ["row_id", "url"])
@@ -109,6 +110,18 @@ def test_merge_then_train_writes_reports_that_agree_with_the_scores(spark, given
     assert trapezoids == pytest.approx(report["holdout", "0"].roc_auc)
 
 
+def test_each_command_takes_the_output_location_of_the_one_before(spark, data_root, tmp_path):
+    tables = data_root / "sf0.001"
+    inputs = f"--features {tables}/scraped_features.parquet --catalog {tables}/url_catalog.parquet"
+    run(f"merge {inputs} --output {tmp_path}/merged --keep-gaps")
+    run(f"export-csv --input {tmp_path}/merged --output {tmp_path}/exported")
+    run(f"fill --input {tmp_path}/exported --output {tmp_path}/filled")
+    run(f"train --input {tmp_path}/filled --output {tmp_path}/trained {QUICK_OPTIONS}")
+    scores, merged = current(spark, tmp_path / "trained").read("scores"), open_table(spark, f"{tmp_path}/merged")
+    expected = sorted((row.record_id, row.row_id or 0, row.label or 0) for row in merged.collect())
+    assert sorted(scores.select("record_id", "row_id", "label").collect()) == expected
+
+
 def test_training_accepts_any_csv_with_url_and_label(spark, tmp_path):
     rows = [("a.test", n % 10 if n % 9 else "NA", "xy"[n % 3 == 0], n % 2, int(n % 10 > 4)) for n in range(200)]
     with (tmp_path / "table.csv").open("w", newline="") as file:
@@ -121,6 +134,35 @@ def test_training_accepts_any_csv_with_url_and_label(spark, tmp_path):
     assert summary == {"train": (120, True), "validation": (40, True), "holdout": (40, True)}
 
 
+@pytest.mark.parametrize("row_id", ["bigint(NULL)", "id % 3", "IF(id < 600, id, NULL)"])
+def test_rows_with_missing_or_repeated_ids_are_still_split_exactly(spark, row_id):
+    columns = [f"{row_id} AS row_id", "'u' AS url", "id % 7 AS x", "int(id % 2) AS label", "'inserted' AS outcome"]
+    table = training.training_table(spark.range(1000).selectExpr(*columns))
+    assert dict(table.rows.groupBy("split").count().collect()) == {"train": 600, "validation": 200, "holdout": 200}
+    assert table.features == ["x"]
+
+
+def test_a_folder_of_saved_pages_is_featurized_whatever_it_lacks(spark, tmp_path):
+    # The URLs and pages are made up for the test.
+    urls = [f"http://site{n}.test/" for n in range(6)]
+    write_table(tmp_path / "url_catalog.parquet", "url_catalog", [{"row_id": n, "url": u} for n, u in enumerate(urls)])
+    for name in ("robots_snapshots", "cert_snapshots"):
+        write_table(tmp_path / f"{name}.parquet", name, [])
+    (tmp_path / "pages/day").mkdir(parents=True)
+    for name, page in {"1": "<a>", "2": "<a><a>", "day/3": "", "unlisted": "<a>", "../outside": "<a>"}.items():
+        (tmp_path / "pages" / name).write_text(page)
+    listed = [("1", 0), ("2", 0), ("day/3", 1), ("absent", 2), ("day", 3), ("../outside", 4)]
+    (tmp_path / "list.csv").write_text("file_name,url\n" + "".join(f"{name},{urls[n]}\n" for name, n in listed))
+
+    inputs = f"--tables {tmp_path} --input {tmp_path}/pages --file-list {tmp_path}/list.csv"
+    run(f"features-folder {inputs} --output {tmp_path}/features")
+    rows = open_table(spark, f"{tmp_path}/features").sort("row_id").select("file_name", "status", "num_anchor_tags")
+    failed = [(name, "fetch_failed", None) for name in ("absent", "day", "../outside", None)]
+    assert rows.collect() == [("2", "ok", 2), ("day/3", "ok", 0), *failed]
+    run(f"merge --features {tmp_path}/features --catalog {tmp_path}/url_catalog.parquet --output {tmp_path}/merged")
+    assert open_table(spark, f"{tmp_path}/merged").count() == 6
+
+
 def test_training_without_a_label_is_a_clear_error(spark, tmp_path):
     with pytest.raises(ValueError, match="the training table lacks required columns: label"):
         training.train_and_evaluate(small_table(spark, [], "url string, x int"), str(tmp_path))
