@@ -35,6 +35,7 @@ MEMBERS = tuple(_MODEL_TYPES)
 # A fit makes hundreds of passes, so tasks must be large enough to outweigh their scheduling and small enough to cache.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_MAX_SMALL_TASKS = 64
 _FITS_PER_CORE = 4
 
 
@@ -76,18 +77,28 @@ class Ensemble:
     ) -> Self:
         """Fit the members side by side to the same rows. Raises `MissingClassError` unless both classes occur."""
         sizes = sampling.class_sizes(rows)
+        return cls.fit_vectors(stored_vectors(rows, ids, sum(sizes.values())), sizes, settings, members)
+
+    @classmethod
+    def fit_vectors(
+        cls, vectors: DataFrame, sizes: sampling.ClassSizes, settings: ModelSettings, members: Sequence[str] = MEMBERS
+    ) -> Self:
+        """Like `fit`, for some or all of `stored_vectors`, whose classes have these sizes."""
         if len(sizes) < 2:
             raise MissingClassError(f"training needs rows of both classes, but the counts by label are {sizes}")
         estimators = _estimators(settings, n_rows=sum(sizes.values()))
-        training = _training_set(rows, ids, sizes)
-        models = run_concurrently(rows.sparkSession, [partial(estimators[name].fit, training) for name in members])
+        training = sampling.balanced_weights(vectors.select("label", "features"), sizes)
+        models = run_concurrently(vectors.sparkSession, [partial(estimators[name].fit, training) for name in members])
         for model in models:
             model.setProbabilityCol("_probability").setPredictionCol("").setRawPredictionCol("")
         return cls(dict(zip(members, models, strict=True)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Replace `features` by each member's probability `p_<member>`, their mean `score` and the `prediction`."""
-        scored = with_vector(rows)
+        return self.score_vectors(with_vector(rows))
+
+    def score_vectors(self, scored: DataFrame) -> DataFrame:
+        """Like `score`, for `features` that already are vectors."""
         for name, model in self.models.items():
             probability = vector_to_array(F.col("_probability"))[1]
             scored = model.transform(scored).withColumn(f"p_{name}", probability).drop("_probability")
@@ -115,13 +126,21 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
+def stored_vectors(rows: DataFrame, ids: Sequence[str], n_rows: int) -> DataFrame:
+    """Store rows with vectors, in a layout that depends on their ids and number alone.
+
+    Bagging is seeded per partition, so this gives the same forest on any cluster and from any partitioning.
+    """
+    return materialize(with_vector(rows.repartition(_tasks_per_fit(n_rows), *ids).sortWithinPartitions(*ids)))
+
+
 def concurrent_fits(spark: SparkSession, n_rows: int) -> int:
     """How many fits of this size keep the cluster busy. One fit is a chain of short jobs with gaps between them."""
-    return max(_FITS_PER_CORE * spark.sparkContext.defaultParallelism // _tasks_per_fit(spark, n_rows), 1)
+    return max(_FITS_PER_CORE * spark.sparkContext.defaultParallelism // _tasks_per_fit(n_rows), 1)
 
 
-def _tasks_per_fit(spark: SparkSession, n_rows: int) -> int:
-    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
+def _tasks_per_fit(n_rows: int) -> int:
+    worthwhile = min(_MAX_SMALL_TASKS, math.ceil(n_rows / _MIN_ROWS_PER_TASK))
     return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), worthwhile, 1)
 
 
@@ -152,10 +171,3 @@ def _estimators(settings: ModelSettings, n_rows: int) -> dict:
             weightCol="weight",
         ),
     }
-
-
-def _training_set(rows: DataFrame, ids: Sequence[str], sizes: sampling.ClassSizes) -> DataFrame:
-    """Weighted vectors in a layout that depends on the ids alone, so that seeded bagging is repeatable."""
-    n_tasks = _tasks_per_fit(rows.sparkSession, sum(sizes.values()))
-    laid_out = rows.repartition(n_tasks, *ids).sortWithinPartitions(*ids).select("label", "features")
-    return materialize(with_vector(sampling.balanced_weights(laid_out, sizes)))

@@ -6,15 +6,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
-from crawlrisk.ml import diagnostics
+from crawlrisk.functions.csv_text import MISSING_TOKENS
+from crawlrisk.ml import diagnostics, ensemble
 from crawlrisk.ml.classifier import Classifier
 from crawlrisk.ml.ensemble import Ensemble, MissingClassError, train_rows
 from crawlrisk.ml.preparation import TrainingTable
 from crawlrisk.operators import sampling
-from crawlrisk.queries import features, models
-from tests.brute_force import area_under_curve
-from tests.support import QUICK, assert_same_rows, rows_of
+from crawlrisk.queries import features, models, streams
+from crawlrisk.queries.catalog_sql import MERGED_FEATURES
+from tests.brute_force import area_under_curve, stored_pages
+from tests.support import QUICK, assert_same_rows, load, rows_of, run_sql
 
 TINY = replace(QUICK, forest_trees=3, forest_depth=3, boosted_trees=1, logistic_iterations=3)
 
@@ -45,6 +48,19 @@ def classifier(planted):
     return Classifier.fit(planted, QUICK)
 
 
+@pytest.fixture
+def fitted_ids(monkeypatch):
+    """The sorted `row_id`s of the rows that enter each fit."""
+    fitted, fit = [], Ensemble.fit_vectors
+
+    def recording_fit(vectors, *arguments):
+        fitted.append(sorted(row.row_id for row in vectors.select("row_id").collect()))
+        return fit(vectors, *arguments)
+
+    monkeypatch.setattr(Ensemble, "fit_vectors", recording_fit)
+    return fitted
+
+
 def holdout_area(rows, score):
     held = [row for row in rows if row["split"] == "holdout"]
     return area_under_curve([row["label"] for row in held], list(map(score, held)))
@@ -87,6 +103,23 @@ def test_a_fit_ignores_partitioning(planted, classifier):
     assert_same_rows(again.score(assembled), rows_of(classifier.ensemble.score(assembled)), ["row_id"])
 
 
+def test_a_forest_is_the_same_for_any_number_of_cores(planted, monkeypatch):
+    monkeypatch.setattr(ensemble, "_MIN_ROWS_PER_TASK", 500)
+    assembled, forests = planted.assembled(), []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forests.append(Ensemble.fit(train_rows(assembled), planted.ids, TINY, ["forest"]))
+    assert_same_rows(forests[0].score(assembled), rows_of(forests[1].score(assembled)), ["row_id"])
+
+
+def test_the_forest_and_the_logistic_model_balance_the_classes_and_boosting_does_not(spark):
+    # The feature says nothing, so each model can only learn how likely class 1 is: a tenth, or a half if balanced.
+    rows = spark.range(2000).selectExpr("id", "int(id % 10 = 0) AS label", "array(double(id DIV 1000)) AS features")
+    settings = replace(QUICK, forest_depth=1, boosted_trees=8, boosted_depth=1, learning_rate=0.5)
+    scored = Ensemble.fit(rows, ["id"], settings).score(rows).first()
+    assert (scored.p_forest, scored.p_logistic, scored.p_boost) == pytest.approx((0.5, 0.5, 0.1), abs=0.05)
+
+
 def test_one_class_is_a_clear_error(planted):
     with pytest.raises(MissingClassError, match="both classes"):
         Ensemble.fit(planted.assembled().where("label = 1"), planted.ids, QUICK)
@@ -109,14 +142,7 @@ def test_boosting_loss_is_the_log_loss_of_the_models_probabilities(planted):
         assert losses[split, 3][2:] == pytest.approx((len(own), np.mean(own)))
 
 
-def test_learning_curve_fits_the_first_rows_of_the_other_folds(planted, monkeypatch):
-    fitted, fit = [], Ensemble.fit
-
-    def recording_fit(rows, *arguments):
-        fitted.append(sorted(row.row_id for row in rows.select("row_id").collect()))
-        return fit(rows, *arguments)
-
-    monkeypatch.setattr(Ensemble, "fit", recording_fit)
+def test_learning_curve_fits_the_first_rows_of_the_other_folds(planted, fitted_ids):
     curve = sorted(diagnostics.learning_curve(planted, TINY, permilles=[2, 300, 1000], n_folds=2).collect())
 
     folded = sampling.stratified_folds(train_rows(planted.rows), planted.ids, 2)
@@ -124,7 +150,8 @@ def test_learning_curve_fits_the_first_rows_of_the_other_folds(planted, monkeypa
     available = {fold: [row.row_id for row in sorted(ordered) if row.fold != fold] for fold in (1, 2)}
     sizes = [len(available[1]) * permille // 1000 for permille in (2, 300, 1000)]
     assert [row.train_size for row in curve] == sizes
-    assert sorted(fitted) == sorted(sorted(rows[:size]) for rows in available.values() for size in sizes)
+    # A single row lacks a class, so nothing is fitted at the smallest size.
+    assert sorted(fitted_ids) == sorted(sorted(rows[:size]) for rows in available.values() for size in sizes[1:])
     assert curve[0][1:] == (1, None, None)
     assert all(row.train_auc > 0.9 and row.cv_auc > 0.9 for row in curve[1:])
 
@@ -167,3 +194,64 @@ def test_ensemble_on_the_catalog_beats_every_single_feature(spark, given_folder)
     scored = rows_of(models.fit_ensemble(spark, given_folder, QUICK))
     assert {(row["row_id"], row["split"]) for row in scored} == {(row["row_id"], row["split"]) for row in assembled}
     assert holdout_area(scored, lambda row: row["score"]) > max(max(areas), 1 - min(areas))
+
+
+@pytest.mark.parametrize("query", [models.random_forest, models.boosted_trees])
+def test_a_tree_model_is_fitted_to_the_train_rows_alone_and_scores_all(spark, given_folder, fitted_ids, query):
+    scored = rows_of(query(spark, given_folder, TINY))
+    assert len(scored) == sum(row["label"] in (0, 1) for row in load(given_folder, "url_catalog"))
+    assert fitted_ids == [sorted(row["row_id"] for row in scored if row["split"] == "train")]
+    assert holdout_area(scored, lambda row: row["score"]) > 0.7
+
+
+def test_ten_of_the_twenty_selected_features_are_marked(spark, given_folder):
+    ranked = models.tree_importances(spark, given_folder, TINY).collect()
+    ranked.sort(key=lambda row: (-row.importance, row.feature))
+    assert [(row.importance_rank, row.top_ten) for row in ranked] == [(rank, rank <= 10) for rank in range(1, 21)]
+
+
+def test_the_four_feature_sets(spark, given_folder):
+    found = {row.feature_set: row for row in models.compare_feature_sets(spark, given_folder, TINY).collect()}
+    sizes = {"scraped": 42, "catalog": 30, "both": 72, "with_suspects": 95}
+    assert {name: row.n_candidates for name, row in found.items()} == sizes
+    assert found["with_suspects"].roc_auc > found["both"].roc_auc > 0.5
+
+
+@pytest.mark.parametrize(
+    ("query", "n_rows", "measure", "least"),
+    [
+        (models.boosting_loss_by_round, 2, "log_loss", 0),
+        (models.learning_curve, 5, "cv_auc", 0.6),
+        (models.train_and_evaluate, 10, "roc_auc", 0.6),
+        (models.run_study, 3, "roc_auc", 0.6),
+    ],
+)
+def test_reports_are_complete(spark, given_folder, query, n_rows, measure, least):
+    values = [row[measure] for row in query(spark, given_folder, TINY).collect()]
+    assert len(values) == n_rows and all(least < value <= 1 for value in values)
+
+
+@pytest.mark.parametrize("query", [models.score_stored_pages, streams.stream_score_pages])
+def test_every_stored_page_gets_a_score_that_ranks_its_label(spark, given_folder, query):
+    scored = rows_of(query(spark, given_folder, TINY))
+    assert sorted(row["fetch_id"] for row in scored) == sorted(row["fetch_id"] for row in stored_pages(given_folder))
+    assert all(row["parse_error"] == (row["score"] is None) == (row["prediction"] is None) for row in scored)
+    labels = {row["url"]: row["label"] for row in load(given_folder, "url_catalog")}
+    known = [row for row in scored if not row["parse_error"] and row["url"] in labels]
+    assert area_under_curve([labels[row["url"]] for row in known], [row["score"] for row in known]) > 0.7
+
+
+def test_stages_that_hand_each_other_csv_lose_and_change_nothing(spark, awkward_folder):
+    def as_filled(text):
+        return "0" if text is None or text in MISSING_TOKENS else text
+
+    expected = [
+        {"record_id": row["record_id"], "row_id": row["row_id"] or 0}
+        | {"url": as_filled(row["url"]), "title": as_filled(row["title"]), "label": row["label"] or 0}
+        for row in run_sql(awkward_folder, MERGED_FEATURES)
+        if row["label"] in (None, 0, 1)
+    ]
+    scored = models.run_csv_stages(spark, awkward_folder, TINY)
+    assert_same_rows(scored.drop("split", "score", "prediction"), expected, ["record_id", "row_id"])
+    split_again = sampling.stratified_split(scored.withColumnRenamed("split", "given"), ["record_id", "row_id"])
+    assert split_again.where("split = given AND prediction = int(score > 0.5)").count() == len(expected)
