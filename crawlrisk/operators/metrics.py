@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import literal, struct
+from crawlrisk.operators.joins import lookup_join
 from crawlrisk.operators.ranking import RANGE, numbered, over, running_sums, with_ranges
 from crawlrisk.operators.sampling import labelled
-from crawlrisk.session import materialize
+from crawlrisk.session import materialize, materialize_as_table
 
 # Each member's class-1 probability column and its weight in the vote.
 EQUAL_VOTES = {"p_forest": 1.0, "p_boost": 1.0, "p_logistic": 1.0}
@@ -129,6 +130,43 @@ def roc_curve(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def best_thresholds(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per group with rows of class 1: the score that as a `threshold` gives the highest `f1`, the greatest in a tie.
+
+    A threshold flags the rows that score at least that much.
+    """
+    steps = _counts_per_score(scored, groups, "score").withColumn("_falling", -F.col("score"))
+    ranged = materialize(with_ranges(steps, groups, ["_falling"]))
+    points = running_sums(ranged, groups, ["_falling"], {"_true": "_pos", "_false": "_neg"}).where("_true_total > 0")
+    best = F.expr("max(struct(2 * _true / (_true + _false + _true_total) AS f1, score AS threshold)) AS _best")
+    return points.groupBy(*groups).agg(best).select(*groups, "_best.threshold", "_best.f1")
+
+
+def tune_threshold(scored: DataFrame, group: str, ids: Sequence[str]) -> DataFrame:
+    """Per group, the best `threshold` on the validation split with its `validation_f1`, and its effect on the holdout.
+
+    That is `tp`, `fp`, `fn`, `tn` and `holdout_f1`, all null without a threshold, and `default_f1` for flagging the
+    scores above 0.5. An F1 of 0 / 0 is 0.
+    """
+    held_back = labelled(scored).where("score IS NOT NULL AND split IN ('validation', 'holdout')")
+    rows = materialize(held_back.selectExpr(*ids, group, f"string({group}) AS _key", "split", "label", "score"))
+    chosen = materialize_as_table(best_thresholds(rows.where("split = 'validation'"), ["_key"]))
+
+    def count(condition: str) -> str:
+        return f"count_if(split = 'holdout' AND {condition})"
+
+    def f1(flagged: str) -> str:
+        caught = count(f"label = 1 AND {flagged}")
+        return f"coalesce(try_divide(2 * {caught}, {count(flagged)} + {count('label = 1')}), 0)"
+
+    cells = {"tp": (1, ">="), "fp": (0, ">="), "fn": (1, "<"), "tn": (0, "<")}
+    tuned = {name: count(f"label = {label} AND score {sign} threshold") for name, (label, sign) in cells.items()}
+    tuned["holdout_f1"] = f1("score >= threshold")
+    figures = [F.expr(f"nvl2(threshold, {value}, NULL) AS {name}") for name, value in tuned.items()]
+    by_group = lookup_join(rows, chosen, "_key", ids).groupBy(group, "threshold", F.col("f1").alias("validation_f1"))
+    return by_group.agg(*figures, F.expr(f"{f1('score > 0.5')} AS default_f1"))
+
+
 def mean_fold_scores(areas: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Average per-fold `auc` values by group, apart for `split` 'cv_train' and 'cv_test'. Null areas are skipped."""
     train, test = "IF(split = 'cv_train', auc, NULL)", "IF(split = 'cv_test', auc, NULL)"

@@ -43,6 +43,11 @@ def mean_fold_scores(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.mean_fold_scores(areas, ["run_id", "train_permille"])
 
 
+def tune_decision_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's threshold with the best validation F1, and what it catches, misses and gains on the holdout."""
+    return metrics.tune_threshold(_votes(spark, folder), "run_id", ["score_id"])
+
+
 def _votes(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with one `score_id` are copies, so distinct rows count each once and let filters reach the scan."""
     return metrics.predict_label(metrics.soft_vote(Tables(spark, folder).read("member_scores").distinct()))

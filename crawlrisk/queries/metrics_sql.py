@@ -88,3 +88,27 @@ FROM ({AREAS.format(groups="run_id, train_permille, fold, split", rows=_VOTES)})
 WHERE split IN ('cv_train', 'cv_test') AND fold IS NOT NULL AND train_permille IS NOT NULL
 GROUP BY run_id, train_permille
 """
+
+TUNED_THRESHOLDS = f"""
+WITH held_back AS (
+    SELECT * FROM ({_VOTES}) WHERE split IN ('validation', 'holdout') AND label IN (0, 1) AND score IS NOT NULL
+), candidates AS (
+    SELECT run_id, score AS threshold, sum(label) OVER (PARTITION BY run_id) AS n_class_1,
+           2 * sum(label) OVER flagged / (count(*) OVER flagged + sum(label) OVER (PARTITION BY run_id)) AS f1
+    FROM held_back WHERE split = 'validation'
+    WINDOW flagged AS (PARTITION BY run_id ORDER BY score DESC)
+), chosen AS (
+    SELECT * FROM candidates WHERE n_class_1 > 0
+    QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1
+), judged AS (
+    SELECT *, (split = 'holdout')::INTEGER AS counts, (score >= threshold)::INTEGER AS tuned,
+           (score > 0.5)::INTEGER AS plain
+    FROM held_back LEFT JOIN chosen USING (run_id)
+)
+SELECT run_id, threshold, f1 AS validation_f1,
+       sum(counts * tuned * label)::BIGINT AS tp, sum(counts * tuned * (1 - label))::BIGINT AS fp,
+       sum(counts * (1 - tuned) * label)::BIGINT AS fn, sum(counts * (1 - tuned) * (1 - label))::BIGINT AS tn,
+       2 * tp / greatest(2 * tp + fp + fn, 1) AS holdout_f1,
+       2 * sum(counts * plain * label) / greatest(sum(counts * (plain + label)), 1) AS default_f1
+FROM judged GROUP BY run_id, threshold, f1
+"""

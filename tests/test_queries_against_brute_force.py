@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from crawlrisk import schemas
+from crawlrisk.operators.crawl import PageLimit
 from crawlrisk.queries import catalog, crawl, features, pages, profiles
 from tests import brute_force
 from tests.support import assert_same_rows, grouped, load, pick, rows_of
@@ -102,7 +103,7 @@ def test_build_feature_table(spark, folder):
 
 
 def test_isolate_slow_pages(spark, given_folder):
-    limit, latest = crawl.PAGE_LIMIT, brute_force.latest_usable(given_folder)
+    limit, latest = PageLimit(max_characters=3000, max_tags=100), brute_force.latest_usable(given_folder)
 
     def limited(row):
         page = latest[row["url"]]["html"] if row["status"] in ("ok", "parse_error") else ""
@@ -110,7 +111,13 @@ def test_isolate_slow_pages(spark, given_folder):
         return row | {"status": "too_large", **brute_force.NO_FEATURES} if is_over else row
 
     expected = list(map(limited, brute_force.feature_table(given_folder)))
-    assert_same_rows(crawl.isolate_slow_pages(spark, given_folder), expected, ["row_id"])
+    assert {"too_large", "ok"} <= {row["status"] for row in expected}
+    assert_same_rows(crawl.isolate_slow_pages(spark, given_folder, limit), expected, ["row_id"])
+
+
+def test_no_ordinary_page_exceeds_the_default_limit(spark, data_root):
+    fetches = spark.read.parquet(f"{data_root}/sf0.1/page_snapshots.parquet")
+    assert fetches.where(crawl.PAGE_LIMIT.exceeded_by("html")).isEmpty()
 
 
 def test_resume_feature_table(spark, folder):
@@ -140,6 +147,31 @@ def test_featurize_saved_files(spark, folder):
     assert_same_rows(crawl.featurize_saved_files(spark, folder), expected, ["file_name"])
 
 
+def test_featurize_page_folder(spark, folder):
+    files, expected = brute_force.latest(load(folder, "page_files"), "url", "file_name"), []
+    for listed in load(folder, "url_catalog"):
+        file = files.get(listed["url"])
+        fetch = file and file | {"fetch_ok": True, "redirects": 0, "html": brute_force.file_text(file["content"])}
+        row = brute_force.feature_row(folder, listed, fetch)
+        expected.append(pick(row, "row_id", "url", "label") | {"file_name": file and file["file_name"]} | row)
+    assert_same_rows(crawl.featurize_page_folder(spark, folder), expected, ["row_id"])
+
+
+def test_crawl_feature_drift(spark, folder):
+    tables, expected = (load(folder, "scraped_features"), brute_force.feature_table(folder)), []
+    for name in (name for name, sql_type in schemas.FEATURES.items() if sql_type != "string"):
+        for label in (0, 1):
+            old, new = (sorted(r[name] for r in rows if r["label"] == label and r[name] is not None) for rows in tables)
+            shares = [np.searchsorted(side, old + new, side="right") / len(side) for side in (old, new) if side]
+            expected.append(
+                {"feature": name, "label": label, "n_old": len(old), "n_new": len(new)}
+                | {"mean_old": fmean(old) if old else None, "mean_new": fmean(new) if new else None}
+                | {"distance": float(abs(shares[0] - shares[1]).max()) if old and new else None}
+            )
+    assert len(expected) == 82
+    assert_same_rows(profiles.crawl_feature_drift(spark, folder), expected, ["feature", "label"])
+
+
 @pytest.mark.parametrize(("query", "for_empty"), [(catalog.read_csv_raw, ""), (catalog.fill_empty_fields, "0")])
 def test_untyped_records(spark, folder, query, for_empty):
     expected = [

@@ -27,6 +27,7 @@ JOINING = [
     (features.label_encode, features_sql.LABEL_CODES, ["row_id"]),
     (profiles.issuer_class_profile, profiles_sql.ISSUER_CLASS_PROFILE, ["ssl_certificate_issuer"]),
     (profiles.missing_value_profile, profiles_sql.MISSING_VALUE_PROFILE, ["feature", "label"]),
+    (metrics.tune_decision_threshold, metrics_sql.TUNED_THRESHOLDS, ["run_id"]),
 ]
 OTHERS = [
     (pages.url_parts, pages_sql.URL_PARTS, ["url"]),
