@@ -84,7 +84,9 @@ def repeated_word_spans(docs: DataFrame, width: int = 20) -> DataFrame:
         spans = pa.ListArray.from_arrays(np.append(firsts, len(starts)), as_struct({"start": starts, "stop": stops}))
         return pa.table({"doc_id": doc_ids[firsts], "spans": spans})
 
-    repeats = texts.mapInArrow(hash_windows, _WINDOWS).groupBy("bucket").applyInArrow(count_bucket, _WINDOWS)
+    # Where a window is sent depends on its block, so a task that is run again must form the same blocks.
+    windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_windows, _WINDOWS)
+    repeats = windows.groupBy("bucket").applyInArrow(count_bucket, _WINDOWS)
     return checkpoint(repeats.groupBy("bucket").applyInArrow(merge_bucket, f"doc_id bigint, spans {SPANS}"))
 
 
