@@ -12,7 +12,7 @@ from crawlrisk.llm.ragged import Ragged, arrow_lengths
 # Small enough for a block's working arrays to stay in the processor's cache.
 CACHED_BLOCK = 1 << 20
 # What a row counts for beyond its length, so that blocks of empty rows are bounded too.
-_ROW_OVERHEAD = 16
+_ROW_OVERHEAD = 64
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], size: int = CACHED_BLOCK) -> Iterator[pa.RecordBatch]:

@@ -46,8 +46,8 @@ STATISTICS = (
 _LEAST_SCALE = 0.02
 # Calibration sees scores rounded to this many steps per unit, which bounds what is collected.
 _SCORE_STEPS = 1000
-# About 2,000 rows of statistics.
-_BLOCK_SIZE = 1 << 16
+# About 1,600 rows of statistics.
+_BLOCK_SIZE = 1 << 17
 
 
 @dataclass(frozen=True)

@@ -38,6 +38,8 @@ OTHER_SCRIPT = "Other"
 _RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Each distinct word is tokenized once for this many bytes of text.
 _BLOCK_BYTES = 16 << 20
+# tiktoken's time can grow with the square of a word's length, so a longer word is tokenized in stretches.
+_LONGEST_STRETCH = 512
 # About as many equally likely tokens would have the entropy of a long, ordinary text.
 _TYPICAL_VARIETY = 256
 
@@ -69,18 +71,18 @@ class RankVocabulary:
     def __init__(self, path: Path):
         entries = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        # No word holds a tab, so a special token for it lets one call tokenize many words independently.
+        # No word holds these, so as special tokens they let one call tokenize many stretches independently.
         self._word_end = max(ranks.values()) + 1
-        self._encoding = tiktoken.Encoding(
-            "words", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={"\t": self._word_end}
-        )
+        breaks = {"\t": self._word_end, "\n": self._word_end + 1}
+        self._encoding = tiktoken.Encoding("", pat_str=_RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens=breaks)
         self.is_fallback = np.zeros(self._word_end, bool)
         self.is_fallback[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
 
     def tokenize(self, words: list[str]) -> Ragged:
-        tokens = self._encoding.encode_to_numpy("".join([f" {word}\t" for word in words]), allowed_special="all")
-        ends = np.flatnonzero(tokens == self._word_end)
-        return Ragged(tokens.astype(np.int32), np.append(0, ends + 1)).without(ends, ends + 1)
+        cut = (word if len(word) <= _LONGEST_STRETCH else "\n".join(_stretches(word)) for word in words)
+        tokens = self._encoding.encode_to_numpy("".join([f" {word}\t" for word in cut]), allowed_special="all")
+        ends, breaks = np.flatnonzero(tokens == self._word_end), np.flatnonzero(tokens >= self._word_end)
+        return Ragged(tokens.astype(np.int32), np.append(0, ends + 1)).without(breaks, breaks + 1)
 
 
 Vocabulary = PieceVocabulary | RankVocabulary
@@ -257,6 +259,10 @@ def _fertility(tokens: Ragged, word_chars: np.ndarray, is_fallback: np.ndarray)
     return as_struct(measures)
 
 
+def _stretches(word: str) -> list[str]:
+    return [word[start : start + _LONGEST_STRETCH] for start in range(0, len(word), _LONGEST_STRETCH)]
+
+
 def _script_numbers(words: list[str]) -> np.ndarray:
     """Each word's position in `SCRIPTS`, counted from 1; 0 if it has no letter of those."""
     first_letter = regex.compile("|".join(rf"(\p{{{script}}})" for script in SCRIPTS)).search

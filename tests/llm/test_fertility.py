@@ -47,6 +47,12 @@ def test_rank_vocabulary_tokenizes_words_independently():
     assert vocabulary.is_fallback[together[-1]].any()
 
 
+def test_a_word_of_a_million_letters_is_tokenized_whole():
+    for vocabulary in fertility.public_vocabularies():
+        short, long = vocabulary.tokenize(["qz" * 500, "qz" * 500_000]).lengths
+        assert long == pytest.approx(1000 * short, rel=0.01)
+
+
 def test_labelled_junk_goes_and_labelled_prose_stays(spark, given_folder):
     labels = {row["doc_id"]: row["quality"] for row in load(given_folder, "labels")}
     rows = [row for row in rows_of(queries.tokenizer_fertility(spark, given_folder)) if not row["base_failed"]]
