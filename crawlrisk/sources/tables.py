@@ -72,7 +72,7 @@ def conform(table: DataFrame, schema: schemas.Schema, description: str) -> DataF
 def open_table(spark: SparkSession, location: str, declared: schemas.Schema | None = None) -> DataFrame:
     """Any table: the output of a job or one version of it, CSV if the location's name ends in 'csv', or else Parquet.
 
-    `declared` names columns whose types CSV need not infer.
+    Columns that are `declared` as text stay text in CSV, even if all their values look like numbers.
     """
     version = version_at(spark, location)
     if version is None:
@@ -117,8 +117,8 @@ def read_csv(spark: SparkSession, location: str, declared: schemas.Schema | None
     """
     raw = read_csv_raw(spark, location)
     values = replace_columns(raw, {name: csv_text.null_if_missing(quoted(name)) for name in raw.columns})
-    kinds = {name: (declared or {}).get(name.lower()) for name in raw.columns}
-    kinds |= _inferred_types(values, [name for name, kind in kinds.items() if kind is None])
+    open_types = [name for name in raw.columns if (declared or {}).get(name.lower()) != "string"]
+    kinds = dict.fromkeys(raw.columns, "string") | _inferred_types(values, open_types)
     return materialize_as_table(conform(values, kinds, location))
 
 
