@@ -4,35 +4,41 @@ Each step is a minimum per node and a join. No node's neighbours are ever gather
 and even a long chain takes only a logarithmic number of rounds in practice.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlrisk.llm.frames import as_lookup
 from crawlrisk.session import materialize_as_table
 
+# Links are usually few beside the corpus for which the shuffle partitions were chosen, so files are sized by them.
+_LINKS_PER_FILE = 1 << 20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between the nodes `a` and `b`: each `node` that reaches a smaller one, and the smallest, its `root`."""
     ordered = links.where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = _stored(ordered.distinct())
+    edges = materialize_as_table(ordered.distinct())
+    n_files = max(math.ceil(edges.count() / _LINKS_PER_FILE), links.sparkSession.sparkContext.defaultParallelism)
+
+    def stored(rows: DataFrame) -> DataFrame:
+        # A checkpoint would keep the planner's size estimate, which is squared by every join until planning stalls.
+        return materialize_as_table(rows.coalesce(n_files))
+
     while True:
-        lowest = _lowest_neighbours(edges)
+        lowest = stored(_lowest_neighbours(edges))
         # Large star: the larger neighbours of a node move to its smallest neighbour.
         lifted = edges.join(as_lookup(lowest), F.expr("low = node"), "left")
-        if lowest.where("has_several").isEmpty() and lifted.where("root IS NOT NULL").isEmpty():
+        if lowest.where("has_several").isEmpty() and not lifted.where("root IS NOT NULL").count():
             return lowest.select("node", "root")
-        edges = _stored(lifted.selectExpr("high", "coalesce(root, low) AS low").distinct())
+        edges = stored(lifted.selectExpr("high", "coalesce(root, low) AS low").distinct())
 
         # Small star: so do its other smaller neighbours.
-        paired = edges.join(as_lookup(_lowest_neighbours(edges)), F.expr("high = node"))
-        edges = _stored(paired.selectExpr("IF(low = root, high, low) AS high", "root AS low").distinct())
+        paired = edges.join(as_lookup(stored(_lowest_neighbours(edges))), F.expr("high = node"))
+        edges = stored(paired.selectExpr("IF(low = root, high, low) AS high", "root AS low").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
     by_node = edges.groupBy(F.col("high").alias("node"))
-    return _stored(by_node.agg(F.min("low").alias("root"), F.expr("count(*) > 1 AS has_several")))
-
-
-def _stored(rows: DataFrame) -> DataFrame:
-    # A checkpoint would keep the planner's size estimate, which is squared by every join until planning stalls.
-    return materialize_as_table(rows)
+    return by_node.agg(F.min("low").alias("root"), F.expr("count(*) > 1 AS has_several"))
