@@ -31,6 +31,13 @@ def in_blocks(batches: Iterable[pa.RecordBatch], size: int = CACHED_BLOCK) -> It
                 held, room = [], size
     if held:
         yield pa.concat_batches(held)
+    # Arrow would keep what the blocks used, although the worker's next step may need its memory elsewhere.
+    pa.default_memory_pool().release_unused()
+
+
+def cached_parts(block: pa.RecordBatch) -> Iterator[Ragged]:
+    """The first column of a large block, in parts of the size of a `CACHED_BLOCK`."""
+    return (Ragged.from_arrow(part.column(0)) for part in in_blocks([block]))
 
 
 def batch_udf(

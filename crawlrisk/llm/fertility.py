@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import literal, quoted, struct
-from crawlrisk.llm.blocks import as_struct, batch_udf, in_blocks
+from crawlrisk.llm.blocks import as_struct, batch_udf, cached_parts, in_blocks
 from crawlrisk.llm.frames import as_lookup, checkpoint, with_fields
 from crawlrisk.llm.ragged import Ragged
 from crawlrisk.llm.text_counts import SYMBOLS, count_bytes, count_duplicate_lines, count_repeated_words
 from crawlrisk.llm.tokenizer_files import tokenizer_file
-from crawlrisk.llm.words import coded_words, starts_character
+from crawlrisk.llm.words import as_strings, coded_words
 from crawlrisk.session import materialize_as_table
 
 # The Unicode scripts that are told apart. A word belongs to the script of its first such letter.
@@ -214,15 +214,16 @@ def _measures(text: Column, vocabularies: Sequence[Vocabulary]) -> Column:
 
 
 def _measure_block(block: pa.RecordBatch, vocabularies: Sequence[Vocabulary]) -> Iterator[pa.Array]:
-    parts = [Ragged.from_arrow(part.column(0)) for part in in_blocks([block])]
-    codes_by_part, distinct = coded_words(parts)
-    spellings = Ragged.from_arrow(distinct)
-    n_chars, (n_symbols,) = spellings.count(starts_character(spellings.values)), count_bytes(spellings, [SYMBOLS])
-    words = [word.decode(errors="replace") for word in distinct.to_pylist()]
-    scripts = _script_numbers(words)
-    tokens = [vocabulary.tokenize(words) for vocabulary in vocabularies]
-
-    for texts, codes in zip(parts, codes_by_part, strict=True):
+    codes_by_part, distinct = coded_words(cached_parts(block))
+    counts, tokens = [], [[] for _ in vocabularies]
+    for words in as_strings(distinct):
+        (n_symbols,) = count_bytes(Ragged.from_arrow(pa.array(words, pa.binary())), [SYMBOLS])
+        counts.append([np.fromiter(map(len, words), np.int64), n_symbols, _script_numbers(words)])
+        for own, vocabulary in zip(tokens, vocabularies, strict=True):
+            own.append(vocabulary.tokenize(words))
+    (n_chars, n_symbols, scripts), tokens = np.hstack(counts), list(map(Ragged.stacked, tokens))
+
+    for texts, codes in zip(cached_parts(block), codes_by_part, strict=True):
         word_chars = codes.sums(n_chars[codes.values])
         entries = [
             _fertility(codes.expand(word_tokens), word_chars, vocabulary.is_fallback)

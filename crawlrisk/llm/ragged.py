@@ -42,6 +42,12 @@ class Ragged:
         """One row for each range of `values`."""
         return Ragged.from_lengths(values[joined_ranges(starts, lengths)], lengths)
 
+    @staticmethod
+    def stacked(parts: Sequence["Ragged"]) -> "Ragged":
+        """The rows of one or more parts, one part after the other."""
+        values, lengths = zip(*((part.values, part.lengths) for part in parts), strict=True)
+        return Ragged.from_lengths(np.concatenate(values), np.concatenate(lengths))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

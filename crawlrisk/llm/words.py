@@ -1,6 +1,6 @@
 """Words, the runs of characters other than ASCII white space: as Spark columns, and for a block of texts."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crawlrisk.llm.ragged import Ragged, joined_ranges
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_STRINGS_AT_ONCE = 1 << 14
 
 
 def word_list(text: Column) -> Column:
@@ -48,11 +49,17 @@ def coded_words(
 ) -> tuple[list[Ragged], pa.Array]:
     """Each block's texts as rows of codes, and the distinct words of all blocks, which the codes number."""
     spellings, offsets = zip(*((words.to_binary(), starts.offsets) for words, starts in map(split, blocks)))
-    encoded = pa.concat_arrays(spellings).dictionary_encode()
+    encoded = pa.chunked_array(spellings).dictionary_encode().combine_chunks()
     codes = np.split(encoded.indices.to_numpy(), np.cumsum([len(words) for words in spellings[:-1]], dtype=int))
     return list(map(Ragged, codes, offsets)), encoded.dictionary
 
 
+def as_strings(words: pa.Array) -> Iterator[list[str]]:
+    """Words as Python strings, in one or more short lists, since those take many times the memory of their bytes."""
+    for start in range(0, max(len(words), 1), _STRINGS_AT_ONCE):
+        yield [word.decode(errors="replace") for word in words.slice(start, _STRINGS_AT_ONCE).to_pylist()]
+
+
 def window_starts(rows: Ragged, width: int) -> Ragged:
     """Per row, the positions at which `width` consecutive values of that row start."""
     counts = np.maximum(rows.lengths - width + 1, 0)
