@@ -1,16 +1,19 @@
 """From raw documents to a tokenized training mix: quality rules, two kinds of deduplication, mixing and encoding.
 
 Each stage takes a session, the documents that the stage before it kept, and the tables' folder. Its result is written
-as Parquet to the cluster's shared folder and read back, so the loss of executors never repeats an earlier stage.
+as Parquet and read back, so the loss of executors never repeats an earlier stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrisk.llm import bpe, fertility, queries, simhash, suffix_dedup
 from crawlrisk.llm.tokenizer_files import tokenizer_file
 from crawlrisk.llm.words import word_count
-from crawlrisk.session import new_work_folder, spread, write_parquet
+from crawlrisk.session import build_session, new_work_folder, spread, write_parquet
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,10 +52,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, and return the last one's rows."""
-    folder = new_work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Take the folder's `documents` through all stages, and return the last one's rows.
+
+    Each stage writes a subfolder of the new folder `output`, which by default lies in the shared folder.
+    """
+    output = output or new_work_folder(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir.rstrip('/')}/documents.parquet")
     for name, stage in STAGES:
-        docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        docs = write_parquet(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and report the size of the mix."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result of every stage")
+    options = parser.parse_args(arguments)
+    encoded = run(build_session(), options.tables, options.output)
+    encoded.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
