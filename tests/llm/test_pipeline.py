@@ -49,8 +49,8 @@ def test_every_stage_does_its_work_on_what_the_one_before_kept(spark, awkward_co
 def test_repeated_rows_and_rows_without_an_id_pass_through_the_pipeline(spark, tmp_path):
     docs = corpus.documents([corpus.prose(seed, 100) for seed in range(30)])
     untidy = [*docs, *docs[:10], dict.fromkeys(docs[0]), docs[0] | {"doc_id": None}]
-    result = corpus_pipeline.run(spark, corpus.write_tables(tmp_path, {"documents": untidy}))
-    rows = result.select("doc_id", "n_tokens").collect()
+    corpus_pipeline.main([corpus.write_tables(tmp_path, {"documents": untidy}), f"{tmp_path}/out"])
+    rows = spark.read.parquet(f"{tmp_path}/out/bpe_encoding").select("doc_id", "n_tokens").collect()
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
     assert all(row.n_tokens >= 100 for row in rows)
 
