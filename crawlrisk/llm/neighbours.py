@@ -120,20 +120,21 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int) -> int:
 
 def search(index: VectorIndex, queries: DataFrame, k: int, n_visits: int) -> DataFrame:
     """The best `k` rows in each query's first `n_visits` leaves, or in as many more as it takes to find `k`."""
-    n_dimensions, tile_size = index.n_dimensions, index.settings.tile_size
-    # Neighbouring small leaves form a group, so that a query is sent once for all of them.
-    group_of_leaf = (np.cumsum(index.leaf_sizes) - index.leaf_sizes) // tile_size
+    spark, n_dimensions, tile_size = queries.sparkSession, index.n_dimensions, index.settings.tile_size
+    # Neighbouring small leaves form a group, so that a query is sent once for all of them. Every core gets some.
+    tile_rows = min(tile_size, math.ceil(index.leaf_sizes.sum() / (2 * spark.sparkContext.defaultParallelism)))
+    group_of_leaf = (np.cumsum(index.leaf_sizes) - index.leaf_sizes) // tile_rows
     visits = checkpoint(_visits(index, _usable(queries), k, n_visits, group_of_leaf))
 
     # A group with too many rows or visitors is sliced, and each slice of one side meets all slices of the other.
     n_visitors = Counter(dict(visits.groupBy("group").count().collect()))
     n_rows = np.bincount(group_of_leaf, index.leaf_sizes)
     slices = [
-        (leaf, group, math.ceil(n_rows[group] / tile_size / 1.25), math.ceil(n_visitors[group] / tile_size))
+        (leaf, group, max(round(n_rows[group] / tile_rows), 1), math.ceil(n_visitors[group] / tile_size))
         for leaf, group in enumerate(group_of_leaf.tolist())
         if n_visitors[group]
     ]
-    by_leaf = small_table(queries.sparkSession, slices, "leaf int, group bigint, row_slices int, query_slices int")
+    by_leaf = small_table(spark, slices, "leaf int, group bigint, row_slices int, query_slices int")
     rows = index.rows.join(F.broadcast(by_leaf), "leaf").selectExpr(
         *index.rows.columns,
         "group",
@@ -177,6 +178,7 @@ def _visits(index: VectorIndex, queries: DataFrame, k: int, n_visits: int, group
             yield visits.append_column("leaves", Ragged(leaves.values, np.append(firsts, len(groups))).to_lists())
 
     schema = queries.selectExpr("*", "0L AS group", "CAST(NULL AS array<int>) AS leaves").schema
+    # The work lies in the visits, and not in the size of the queries.
     return spread(queries, queries.count() * n_visits).mapInArrow(traverse, schema)
 
 
