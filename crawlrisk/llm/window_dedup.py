@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crawlrisk.llm.blocks import as_struct, in_blocks, map_texts
@@ -30,7 +30,7 @@ _BLOCK_BYTES = 4 << 20
 _BUCKET_BYTES = 8 << 20
 
 # Without `hashes`, the windows are already known to be later occurrences.
-_WINDOWS = "bucket bigint, doc_ids array<bigint>, starts array<int>, hashes array<bigint>"
+_WINDOWS = "bucket int, doc_ids array<bigint>, starts array<int>, hashes array<bigint>"
 
 
 def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
@@ -58,6 +58,10 @@ def repeated_word_spans(docs: DataFrame, width: int = 20) -> DataFrame:
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     n_buckets = max(math.ceil(n_bytes / _BUCKET_BYTES), shuffle_partitions(docs.sparkSession))
 
+    def by_bucket(windows: DataFrame) -> GroupedData:
+        # One task for each bucket. Hashing would give some tasks several and others none.
+        return windows.repartitionById(n_buckets, "bucket").groupBy("bucket")
+
     def by_document(doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
         return _packed(scrambled(doc_ids) % np.uint64(n_buckets), doc_ids, starts)
 
@@ -86,8 +90,8 @@ def repeated_word_spans(docs: DataFrame, width: int = 20) -> DataFrame:
 
     # Where a window is sent depends on its block, so a task that is run again must form the same blocks.
     windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_windows, _WINDOWS)
-    repeats = windows.groupBy("bucket").applyInArrow(count_bucket, _WINDOWS)
-    return checkpoint(repeats.groupBy("bucket").applyInArrow(merge_bucket, f"doc_id bigint, spans {SPANS}"))
+    repeats = by_bucket(windows).applyInArrow(count_bucket, _WINDOWS)
+    return checkpoint(by_bucket(repeats).applyInArrow(merge_bucket, f"doc_id bigint, spans {SPANS}"))
 
 
 def _windows(block: pa.RecordBatch, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -117,7 +121,7 @@ def _packed(
 ) -> pa.RecordBatch:
     """Windows as one row per bucket. They keep their order, in which ids and starts compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    buckets = buckets[order].astype(np.int64)
+    buckets = buckets[order].astype(np.int32)
     firsts = run_starts(buckets)
 
     def lists(values: np.ndarray) -> pa.Array:
