@@ -10,7 +10,7 @@ The library is used only to normalize and split distinct words, so that its Unic
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from crawlrisk.llm.blocks import as_struct, batch_udf, in_blocks
+from crawlrisk.llm.blocks import as_struct, batch_udf, cached_parts, in_blocks
 from crawlrisk.llm.frames import with_fields
 from crawlrisk.llm.ragged import Ragged, run_starts
-from crawlrisk.llm.words import coded_words, is_space
+from crawlrisk.llm.words import as_strings, coded_words, is_space
 
 # The bytes of text that share one pair index.
 _BLOCK_BYTES = 16 << 20
@@ -151,8 +151,23 @@ class BpeVocabulary:
         cuts = np.flatnonzero(is_cut)
         return Ragged(texts.values, cuts), Ragged(cuts[:-1], np.searchsorted(cuts, texts.offsets))
 
-    def encode_words(self, words: list[str]) -> Ragged:
-        """The token ids of each word. The text of an added token, such as an end marker, gives that token."""
+    def encode_words(self, word_lists: Iterable[list[str]]) -> Ragged:
+        """The token ids of every word in some lists. The text of an added token, such as an end marker, gives it."""
+        pieces, n_pieces = zip(*map(self._unmerged, word_lists), strict=True)
+        tokens = PairIndex(Ragged.stacked(pieces), self._merges).merge_all()
+        return Ragged(tokens.values, tokens.offsets[np.cumsum(np.concatenate([[0], *n_pieces]))])
+
+    def decode(self, ids: Ragged) -> pa.Array:
+        """The text of each row of ids. Without a decoder in the file, that is the tokens joined by spaces."""
+        known = (ids.values >= 0) & (ids.values < len(self._spellings))
+        if not known.all():
+            ids = Ragged.from_lengths(ids.values[known].astype(np.int32), ids.count(known))
+        tokens = pa.LargeListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
+        texts = pc.binary_join(tokens, b"" if self._restores_bytes else b" ")
+        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+
+    def _unmerged(self, words: list[str]) -> tuple[Ragged, np.ndarray]:
+        """The symbols of every piece of these words, and how many pieces each word has."""
         normalize = self._normalizer.normalize_str if self._normalizer is not None else str
         split = self._pre_tokenizer.pre_tokenize_str
         pieces, piece_offsets, added = [], [0], {}
@@ -170,17 +185,7 @@ class BpeVocabulary:
         lasts = symbols.offsets[1:] - 1
         symbols.values[lasts] = self._final_symbols[characters[lasts]]
         symbols.values[lasts[list(added)]] = list(added.values())
-        tokens = PairIndex(symbols, self._merges).merge_all()
-        return Ragged(tokens.values, tokens.offsets[piece_offsets])
-
-    def decode(self, ids: Ragged) -> pa.Array:
-        """The text of each row of ids. Without a decoder in the file, that is the tokens joined by spaces."""
-        known = (ids.values >= 0) & (ids.values < len(self._spellings))
-        if not known.all():
-            ids = Ragged.from_lengths(ids.values[known].astype(np.int32), ids.count(known))
-        tokens = pa.LargeListArray.from_arrays(ids.offsets, self._spellings.take(ids.values))
-        texts = pc.binary_join(tokens, b"" if self._restores_bytes else b" ")
-        return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
+        return symbols, np.diff(piece_offsets)
 
 
 def encode_documents(docs: DataFrame, vocabulary: BpeVocabulary, with_decoded: bool = False) -> DataFrame:
@@ -191,9 +196,8 @@ def encode_documents(docs: DataFrame, vocabulary: BpeVocabulary, with_decoded: b
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
         for block in in_blocks(batches, _BLOCK_BYTES):
-            parts = (Ragged.from_arrow(part.column(0)) for part in in_blocks([block]))
-            codes_by_part, words = coded_words(parts, vocabulary.split_before_words)
-            word_tokens = vocabulary.encode_words([word.decode(errors="replace") for word in words.to_pylist()])
+            codes_by_part, words = coded_words(cached_parts(block), vocabulary.split_before_words)
+            word_tokens = vocabulary.encode_words(as_strings(words))
             for codes in codes_by_part:
                 ids = codes.expand(word_tokens)
                 decoded = {"decoded": vocabulary.decode(ids)} if with_decoded else {}

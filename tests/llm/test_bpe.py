@@ -26,7 +26,7 @@ def tokenizers(request):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4), max_size=8).map("".join), max_size=6))
 def test_any_words_encode_and_decode_as_in_the_library(tokenizers, words):
     vocabulary, library = tokenizers
-    ids = vocabulary.encode_words(words)
+    ids = vocabulary.encode_words([words[:2], words[2:]])
     expected = [library.encode(word, add_special_tokens=False).ids for word in words]
     assert ids.to_lists().to_pylist() == expected
     assert vocabulary.decode(ids).to_pylist() == library.decode_batch(expected, skip_special_tokens=False)
