@@ -30,7 +30,7 @@ from crawlrisk.llm.rolling import RollingHash
 from crawlrisk.llm.suffix_array import permuted_lcp, suffix_array
 from crawlrisk.llm.words import starts_character, window_starts
 
-# Sorting a shard takes about 100 bytes of memory per byte.
+# The most that one anchor brings to a shard, and twice the mean size of one. Sorting takes 100 times as much memory.
 SHARD_BYTES = 1 << 20
 # Anchors are found for this many strings at a time, which also bounds the length of a segment.
 _STRINGS_AT_ONCE = 1 << 15
@@ -83,7 +83,7 @@ def _repeated_spans(pieces: DataFrame, length: int, anchor_lengths: Sequence[int
     loads = checkpoint(distinct.groupBy("anchor").agg(F.sum("example.n_bytes").alias("load")))
     is_crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer_anchors))
     n_bytes, n_crowded = loads.agg(F.sum(F.when(~is_crowded, F.col("load"))), F.count_if(is_crowded)).first()
-    n_shards = math.ceil((n_bytes or 1) / shard_bytes)
+    n_shards = math.ceil(2 * (n_bytes or 1) / shard_bytes)
 
     contents = _with_data(distinct, pieces)
     if n_crowded:
