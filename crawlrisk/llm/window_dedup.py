@@ -7,16 +7,22 @@ merged into maximal spans. Windows travel as arrays, one row per block and bucke
 A block sends only its own first occurrence of a window to be counted, so no passage can flood a bucket. Buckets
 grow in number with the corpus and not in size, so the chance that a window is mistaken for another stays below
 1e-12 however large the corpus is.
+
+From about half a terabyte on, a block has too few windows to fill a row for every bucket. Buckets then form regions,
+and windows stop on the way at one bucket of their region, which pools those of many blocks and sends on only its
+first occurrences. Rows stay long, and the result is the same.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlrisk.llm.blocks import as_struct, in_blocks, map_texts
@@ -28,9 +34,48 @@ from crawlrisk.llm.words import coded_words, split_words, window_starts
 # Bytes of text whose windows are hashed together, and whose windows make up one bucket.
 _BLOCK_BYTES = 4 << 20
 _BUCKET_BYTES = 8 << 20
+# With more buckets, a block has under ten windows for each, and so many rows cost more than a stopover does.
+_MAX_DIRECT_BUCKETS = 1 << 16
+# Each bucket gets a task of its own, up to this multiple of the shuffle partitions.
+_MAX_TASKS_PER_PARTITION = 4
+
+# Without `hashes`, the windows are already known to be later occurrences. `targets` are the buckets after a stopover.
+_WINDOWS = "bucket int, doc_ids array<bigint>, starts array<int>, hashes array<bigint>, targets array<int>"
+_ITEM_TYPES = {"doc_ids": pa.int64(), "starts": pa.int32(), "hashes": pa.int64(), "targets": pa.int32()}
+
+
+@dataclass(frozen=True)
+class _Buckets:
+    """`count` buckets, in regions of `region_size` consecutive ones, worked off by `n_tasks` tasks."""
+
+    count: int
+    region_size: int
+    n_tasks: int
+
+    @classmethod
+    def for_corpus(cls, n_bytes: int, n_partitions: int) -> Self:
+        needed = max(math.ceil(n_bytes / _BUCKET_BYTES), n_partitions)
+        region_size = math.isqrt(needed) if needed > _MAX_DIRECT_BUCKETS else 1
+        count = math.ceil(needed / region_size) * region_size
+        return cls(count, region_size, min(count, _MAX_TASKS_PER_PARTITION * n_partitions))
+
+    @property
+    def has_stopovers(self) -> bool:
+        return self.region_size > 1
 
-# Without `hashes`, the windows are already known to be later occurrences.
-_WINDOWS = "bucket int, doc_ids array<bigint>, starts array<int>, hashes array<bigint>"
+    def of_hashes(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes % np.uint64(self.count)).astype(np.int32)
+
+    def of_documents(self, doc_ids: np.ndarray) -> np.ndarray:
+        return self.of_hashes(scrambled(doc_ids))
+
+    def first_stops(self, targets: np.ndarray, sender: int) -> np.ndarray:
+        """The one bucket that a sender uses in each target's region. Without stopovers, that is the target."""
+        return targets - targets % self.region_size + sender % self.region_size
+
+    def apply(self, windows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str = _WINDOWS) -> DataFrame:
+        """Run a function on each bucket. They are dealt in turn, as hashing would leave some tasks without any."""
+        return windows.repartitionById(self.n_tasks, "bucket").groupBy("bucket").applyInArrow(function, schema)
 
 
 def remove_repeated_windows(docs: DataFrame, width: int = 20) -> DataFrame:
@@ -56,31 +101,53 @@ def repeated_word_spans(docs: DataFrame, width: int = 20) -> DataFrame:
         raise ValueError("a window needs at least one word")
     texts = docs.where("doc_id IS NOT NULL").select(F.col("text").cast("binary"), F.col("doc_id").cast("bigint"))
     n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    n_buckets = max(math.ceil(n_bytes / _BUCKET_BYTES), shuffle_partitions(docs.sparkSession))
+    buckets = _Buckets.for_corpus(n_bytes, shuffle_partitions(docs.sparkSession))
+    repeats = _repeats(_hashed_windows(texts, width, buckets), buckets)
+    return checkpoint(_merged_spans(repeats, width, buckets))
 
-    def by_bucket(windows: DataFrame) -> GroupedData:
-        # One task for each bucket. Hashing would give some tasks several and others none.
-        return windows.repartitionById(n_buckets, "bucket").groupBy("bucket")
 
-    def by_document(doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        return _packed(scrambled(doc_ids) % np.uint64(n_buckets), doc_ids, starts)
+def _hashed_windows(texts: DataFrame, width: int, buckets: _Buckets) -> DataFrame:
+    """All windows, with each that may be a first occurrence in the bucket of its hash."""
 
-    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash(width)
-        for block in in_blocks(batches, _BLOCK_BYTES):
+        for block in map(_distinct_rows, in_blocks(batches, _BLOCK_BYTES)):
             doc_ids, starts, hashes, routes = _windows(block, rolling)
             later = _later_occurrences(doc_ids, starts, hashes)
-            yield by_document(doc_ids[later], starts[later])
-            yield _packed(routes[~later] % np.uint64(n_buckets), doc_ids[~later], starts[~later], hashes[~later])
+            yield _packed(buckets.of_documents(doc_ids[later]), doc_ids=doc_ids[later], starts=starts[later])
+            targets = buckets.of_hashes(routes[~later])
+            stops = buckets.first_stops(targets, sender=int(scrambled(block["doc_id"].to_numpy()).sum()))
+            onward = {"targets": targets} if buckets.has_stopovers else {}
+            yield _packed(stops, doc_ids=doc_ids[~later], starts=starts[~later], hashes=hashes[~later], **onward)
+
+    def send_on(bucket: pa.Table) -> pa.Table:
+        known, (doc_ids, starts, hashes, targets) = _sifted(bucket, "targets")
+        staying = _packed(np.full(len(known["starts"]), bucket["bucket"][0].as_py()), **known)
+        return pa.Table.from_batches([staying, _packed(targets, doc_ids=doc_ids, starts=starts, hashes=hashes)])
+
+    # Where a window is sent depends on its block, so a task that is run again must form the same blocks.
+    windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_blocks, _WINDOWS)
+    return buckets.apply(windows, send_on) if buckets.has_stopovers else windows
 
-    def count_bucket(bucket: pa.Table) -> pa.Table:
-        counted = bucket.filter(pc.is_valid(bucket["hashes"]))
-        doc_ids, starts, hashes = _unpacked(counted, "doc_ids", "starts", "hashes")
-        later = _later_occurrences(doc_ids, starts, hashes)
-        known_ids, known_starts = _unpacked(bucket.filter(pc.is_null(bucket["hashes"])), "doc_ids", "starts")
-        return pa.table(by_document(np.append(doc_ids[later], known_ids), np.append(starts[later], known_starts)))
 
-    def merge_bucket(bucket: pa.Table) -> pa.Table:
+def _repeats(windows: DataFrame, buckets: _Buckets) -> DataFrame:
+    """The later occurrences of all windows, each in the bucket of its document."""
+
+    def count(bucket: pa.Table) -> pa.Table:
+        later, _ = _sifted(bucket)
+        targets = buckets.of_documents(later["doc_ids"])
+        return pa.table(_packed(buckets.first_stops(targets, sender=bucket["bucket"][0].as_py()), **later))
+
+    def send_on(bucket: pa.Table) -> pa.Table:
+        doc_ids, starts = _unpacked(bucket, "doc_ids", "starts")
+        return pa.table(_packed(buckets.of_documents(doc_ids), doc_ids=doc_ids, starts=starts))
+
+    repeats = buckets.apply(windows, count)
+    return buckets.apply(repeats, send_on) if buckets.has_stopovers else repeats
+
+
+def _merged_spans(repeats: DataFrame, width: int, buckets: _Buckets) -> DataFrame:
+    def merge(bucket: pa.Table) -> pa.Table:
         doc_ids, starts = _unpacked(bucket, "doc_ids", "starts")
         order = np.lexsort((starts, doc_ids))
         doc_ids, starts, stops = merge_windows(doc_ids[order], starts[order], width)
@@ -88,10 +155,14 @@ def repeated_word_spans(docs: DataFrame, width: int = 20) -> DataFrame:
         spans = pa.ListArray.from_arrays(np.append(firsts, len(starts)), as_struct({"start": starts, "stop": stops}))
         return pa.table({"doc_id": doc_ids[firsts], "spans": spans})
 
-    # Where a window is sent depends on its block, so a task that is run again must form the same blocks.
-    windows = texts.sortWithinPartitions("doc_id", "text").mapInArrow(hash_windows, _WINDOWS)
-    repeats = by_bucket(windows).applyInArrow(count_bucket, _WINDOWS)
-    return checkpoint(by_bucket(repeats).applyInArrow(merge_bucket, f"doc_id bigint, spans {SPANS}"))
+    return buckets.apply(repeats, merge, f"doc_id bigint, spans {SPANS}")
+
+
+def _distinct_rows(block: pa.RecordBatch) -> pa.RecordBatch:
+    """A sorted block with each row once. Copies of a row would all count as first occurrences."""
+    same_text, same_id = (pc.equal(column[1:], column[:-1]) for column in block.columns)
+    is_copy = pc.and_(same_text, same_id).fill_null(False).to_numpy(zero_copy_only=False)
+    return block.filter(np.append(True, ~is_copy)) if is_copy.any() else block
 
 
 def _windows(block: pa.RecordBatch, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -116,20 +187,25 @@ def _later_occurrences(doc_ids: np.ndarray, starts: np.ndarray, hashes: np.ndarr
     return later
 
 
-def _packed(
-    buckets: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray | None = None
-) -> pa.RecordBatch:
+def _sifted(bucket: pa.Table, *others: str) -> tuple[dict[str, np.ndarray], list[np.ndarray]]:
+    """The `doc_ids` and `starts` of a bucket's later occurrences; and these, `hashes` and `others` of the rest."""
+    columns = _unpacked(bucket.filter(pc.is_valid(bucket["hashes"])), "doc_ids", "starts", "hashes", *others)
+    doc_ids, starts, hashes = columns[:3]
+    is_later = _later_occurrences(doc_ids, starts, hashes)
+    known_ids, known_starts = _unpacked(bucket.filter(pc.is_null(bucket["hashes"])), "doc_ids", "starts")
+    later = {"doc_ids": np.append(doc_ids[is_later], known_ids), "starts": np.append(starts[is_later], known_starts)}
+    return later, [column[~is_later] for column in columns]
+
+
+def _packed(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """Windows as one row per bucket. They keep their order, in which ids and starts compress well."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     buckets = buckets[order].astype(np.int32)
     firsts = run_starts(buckets)
-
-    def lists(values: np.ndarray) -> pa.Array:
-        return Ragged(values[order], np.append(firsts, len(order))).to_lists()
-
-    hash_lists = pa.nulls(len(firsts), pa.list_(pa.int64())) if hashes is None else lists(hashes)
-    columns = {"bucket": buckets[firsts], "doc_ids": lists(doc_ids), "starts": lists(starts), "hashes": hash_lists}
-    return pa.record_batch(columns)
+    offsets = np.append(firsts, len(order))
+    absent = {name: pa.nulls(len(firsts), pa.list_(kind)) for name, kind in _ITEM_TYPES.items()}
+    given = {name: Ragged(values[order], offsets).to_lists() for name, values in columns.items()}
+    return pa.record_batch({"bucket": buckets[firsts]} | absent | given)
 
 
 def _unpacked(bucket: pa.Table, *names: str) -> list[np.ndarray]:
