@@ -2,6 +2,9 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the tables' folder. Its result is written
 as Parquet and read back, so the loss of executors never repeats an earlier stage.
+
+Texts are processed whole, however long. An empty table gives an empty result. All stages but the last return the
+columns that they were given, including any extra ones.
 """
 
 import argparse
@@ -17,28 +20,46 @@ from crawlrisk.session import build_session, new_work_folder, spread, write_parq
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short or too repetitive, or that tokenize unlike the others of their language."""
+    """Drop documents that are too short or too repetitive, or that tokenize unlike the others of their language.
+
+    Null and empty texts are too short. A null `lang` is judged with its script. Repeated rows share their verdict.
+    """
     return fertility.filter_documents(spread(docs), fertility.public_vocabularies())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id from each group of exact and near copies."""
+    """Keep the document with the smallest id from each group of exact and near copies.
+
+    Texts without words, null ones included, are copies of each other. A repeated row stays at most once, and rows
+    without an id all stay.
+    """
     return simhash.drop_near_duplicates(spread(docs), queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs twice out of all texts, and bring `n_chars` up to date."""
+    """Cut every long passage that occurs twice out of all texts, and bring `n_chars` up to date.
+
+    Every row stays, even if nothing is left of its text. Null texts and those without an id are unchanged. A row
+    that is there twice repeats itself.
+    """
     cleaned = suffix_dedup.remove_repeated_text(spread(docs), queries.REPEATED_BYTES)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each document as often as the training mix takes it: never, once or twice."""
+    """Return each document as often as the training mix takes it: never, once or twice.
+
+    A null `source` is a source of its own, and null text has no words. Rows that share an id, or have none, are
+    taken equally often within their source.
+    """
     return queries.training_mix(spread(docs), word_count(F.col("text"))).apply(docs)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per row of the mix, with its `token_ids`, their number, and digests of them and of their decoding."""
+    """One row per row of the mix, with its `token_ids`, their number, and digests of them and of their decoding.
+
+    Null and empty texts have no tokens, and repeated rows are each encoded.
+    """
     vocabulary = bpe.BpeVocabulary(tokenizer_file(queries.BPE_FILE))
     return queries.token_digests(bpe.encode_documents(spread(docs), vocabulary, with_decoded=True), "token_ids")
 
