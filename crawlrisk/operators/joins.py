@@ -7,7 +7,7 @@ Here one side is usually an aggregate, or the skew lies in the output, so hot ke
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import quoted
@@ -103,16 +103,37 @@ def narrow_to(table: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> D
     wanted rows to broadcast their hashes a Bloom filter of the same size stands in, and beyond its capacity the
     table is returned whole.
     """
+    if not _can_summarize(n_wanted):
+        return table
+    summary, may_be_wanted = _key_summary(wanted, key, n_wanted)
+    return table.join(F.broadcast(summary), may_be_wanted, "left_semi")
+
+
+def blank_unwanted(table: DataFrame, column: str, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
+    """Like `narrow_to`, but the rows that it would drop stay, with a null `column`.
+
+    What is broadcast is stored first, so that no batch of a streaming table reads `wanted` again.
+    """
+    if not _can_summarize(n_wanted):
+        return table
+    summary, may_be_wanted = _key_summary(wanted, key, n_wanted)
+    marked = table.join(F.broadcast(materialize(summary)), may_be_wanted, "left")
+    return marked.withColumn(column, F.expr(f"nvl2(_word, {quoted(column)}, NULL)")).drop(*summary.columns)
+
+
+def _can_summarize(n_keys: int) -> bool:
+    return n_keys <= MAX_BROADCAST_KEYS * _MAX_KEYS_PER_WORD
+
+
+def _key_summary(wanted: DataFrame, key: str, n_wanted: int) -> tuple[DataFrame, Column]:
+    """At most `MAX_BROADCAST_KEYS` rows, and the condition on which each wanted key joins exactly one of them."""
     hashed = _hash_of([key])
     if n_wanted <= MAX_BROADCAST_KEYS:
-        hashes = wanted.selectExpr(f"{hashed} AS _hash").distinct()
-        return table.join(F.broadcast(hashes), F.expr(f"{hashed} = _hash"), "left_semi")
-    if n_wanted > MAX_BROADCAST_KEYS * _MAX_KEYS_PER_WORD:
-        return table
+        return wanted.selectExpr(f"{hashed} AS _word").distinct(), F.expr(f"{hashed} = _word")
     word = f"pmod({hashed}, {MAX_BROADCAST_KEYS})"
     bits = f"(shiftleft(1L, int(shiftright({hashed}, 58) & 63)) | shiftleft(1L, int(shiftright({hashed}, 52) & 63)))"
     words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return table.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0"), "left_semi")
+    return words, F.expr(f"{word} = _word AND ({bits} & ~_bits) = 0")
 
 
 def _salted(rows: DataFrame, key: str, plan: DataFrame, split: str, copies: str, ids: Sequence[str]) -> DataFrame:

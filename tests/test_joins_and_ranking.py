@@ -113,3 +113,15 @@ def test_row_ids_depend_on_content_only(spark):
 def test_new_row_ids_follow_the_existing_ones(spark):
     rows = spark.range(5).selectExpr("IF(id < 2, id * 10, NULL) AS row_id", "id AS value")
     assert sorted(row.row_id for row in ranking.with_row_ids(rows, "row_id").collect()) == [0, 10, 11, 12, 13]
+
+
+@pytest.mark.parametrize(("max_keys", "most_kept"), [(100, 100), (20, 300), (0, 1000)])
+def test_blanking_keeps_every_row_and_every_wanted_value(spark, monkeypatch, max_keys, most_kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_keys)
+    pages = spark.range(1000).selectExpr("id", "nullif(string(id), '7') AS url", "'page' AS html")
+    blanked = joins.blank_unwanted(pages, "html", pages.where("id % 10 = 0"), "url", 100)
+    rows = blanked.collect()
+    assert blanked.dtypes == pages.dtypes
+    assert sorted(row.id for row in rows) == list(range(1000))
+    kept = {row.id for row in rows if row.html == "page"}
+    assert set(range(0, 1000, 10)) <= kept and len(kept) <= most_kept
