@@ -9,8 +9,10 @@ them. So shards are made by content:
    segment once, with its number of copies. All occurrences of a string are now in one shard.
 3. Each shard gets a suffix array by induced sorting. Neighbouring suffixes with a long common prefix are the
    occurrences of one string, and their copies add up to its count in the corpus.
+4. Shards report the strings that occur only once, and all other strings of their segments are removed. A unique
+   string has a single place, so no result has to be joined back to the many copies of a segment.
 
-Boilerplate may give one anchor more distinct segments than a shard holds. Those go through the same three steps with
+Boilerplate may give one anchor more distinct segments than a shard holds. Those go through the same steps with
 a much longer anchor, which tells most contexts apart, and what is crowded even then is anchored by whole strings.
 """
 
@@ -19,6 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,10 +38,12 @@ SHARD_BYTES = 1 << 20
 # Anchors are found for this many strings at a time, which also bounds the length of a segment.
 _STRINGS_AT_ONCE = 1 << 15
 
-# With starts and stops sorted separately, a span ends wherever the next start lies beyond the current stop.
+# The starts and the stops of the `runs` both ascend, so a span ends wherever the next start lies beyond a stop.
 _MERGED_SPANS = f"""CAST(arrays_zip(
-    filter(starts, (start, i) -> i = 0 OR start > stops[i - 1]),
-    filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < starts[i + 1])) AS {SPANS}) AS spans"""
+    filter(runs, (run, i) -> i = 0 OR run.start > runs[i - 1].stop).start,
+    filter(runs, (run, i) -> i = size(runs) - 1 OR run.stop < runs[i + 1].start).stop) AS {SPANS}) AS spans"""
+# Where a segment is. Its `piece` is a text or a part of one, named by the `doc_id` and its `offset` there.
+_PLACE = ("piece", "start", "n_bytes")
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -68,55 +73,70 @@ def repeated_byte_spans(docs: DataFrame, length: int = 400, shard_bytes: int = S
     """
     if length < 1:
         raise ValueError("a repeated string needs at least one byte")
-    pieces = docs.where("doc_id IS NOT NULL").selectExpr("binary(text) AS data", "doc_id AS piece", "1L AS copies")
+    identified = docs.where("doc_id IS NOT NULL")
+    pieces = identified.selectExpr("binary(text) AS data", "struct(doc_id, 0 AS offset) AS piece", "1L AS copies")
     # Each longer anchor cuts a segment into about the square root of `length` shorter ones.
-    anchor_lengths = sorted({math.ceil(length / 4), length - math.isqrt(length - 1), length})
-    return _repeated_spans(pieces, length, anchor_lengths, shard_bytes).withColumnRenamed("piece", "doc_id")
+    anchor_length, *longer_anchors = sorted({math.ceil(length / 4), length - math.isqrt(length - 1), length})
+    shared, _ = _shared_and_lone_segments(pieces, length, anchor_length)
+    unique = _unique_parts(shared, pieces, length, longer_anchors, shard_bytes)
+    return checkpoint(_spans_without(shared, unique, length))
 
 
-def _repeated_spans(pieces: DataFrame, length: int, anchor_lengths: Sequence[int], shard_bytes: int) -> DataFrame:
-    """`piece` and `spans`, for pieces of `data` that each stand for a number of `copies`."""
-    anchor_length, *longer_anchors = anchor_lengths
-    segments = _shared_segments(pieces, length, anchor_length)
-    example = F.min(F.struct("piece", "start", "n_bytes")).alias("example")
+def _spans_without(segments: DataFrame, parts: DataFrame, length: int) -> DataFrame:
+    """`doc_id` and the `spans` that the strings of some segments cover, apart from the strings in `parts` of them."""
+
+    def byte_ranges(places: DataFrame) -> DataFrame:
+        starts = places.selectExpr("piece.doc_id", "piece.offset + start AS start", "n_bytes")
+        return starts.selectExpr("doc_id", "start", "start + n_bytes AS stop")
+
+    # A part ends a run with the string before its first one, and begins a run with the string after its last one.
+    gaps = byte_ranges(parts).selectExpr("doc_id", f"stop - {length - 1}", f"start + {length - 1}")
+    paired = f"CAST(arrays_zip(sort_array(collect_list(start)), sort_array(collect_list(stop))) AS {SPANS})"
+    runs = F.expr(f"filter({paired}, run -> run.stop - run.start >= {length}) AS runs")
+    by_document = byte_ranges(segments).union(gaps).groupBy("doc_id").agg(runs)
+    return by_document.where("size(runs) > 0").selectExpr("doc_id", _MERGED_SPANS)
+
+
+def _unique_parts(
+    segments: DataFrame, pieces: DataFrame, length: int, longer_anchors: Sequence[int], shard_bytes: int
+) -> DataFrame:
+    """The places of those parts of some segments whose strings all occur only once in the corpus."""
+    example = F.min(F.struct(*_PLACE)).alias("example")
     distinct = checkpoint(segments.groupBy("anchor", "digest").agg(F.sum("copies").alias("copies"), example))
     loads = checkpoint(distinct.groupBy("anchor").agg(F.sum("example.n_bytes").alias("load")))
     is_crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer_anchors))
     n_bytes, n_crowded = loads.agg(F.sum(F.when(~is_crowded, F.col("load"))), F.count_if(is_crowded)).first()
     n_shards = math.ceil(2 * (n_bytes or 1) / shard_bytes)
 
-    contents = _with_data(distinct, pieces)
-    if n_crowded:
-        contents, crowded = checkpoint(contents), as_lookup(loads.where(is_crowded), 16 * n_crowded)
-        crowds = contents.join(crowded, "anchor", "semi").selectExpr("data", "digest AS piece", "copies")
-        refined = _repeated_spans(crowds, length, longer_anchors, shard_bytes)
-        found = _search_shards(contents.join(crowded, "anchor", "anti"), length, n_shards)
-        found = found.union(refined.selectExpr("piece", "inline(spans)"))
-    else:
-        found = _search_shards(contents, length, n_shards)
+    contents = _as_pieces(distinct, pieces)
+    if not n_crowded:
+        return checkpoint(_search_shards(contents, length, n_shards))
+
+    contents, crowded = checkpoint(contents), as_lookup(loads.where(is_crowded), 16 * n_crowded)
+    calm, crowds = contents.join(crowded, "anchor", "anti"), contents.join(crowded, "anchor", "semi").drop("anchor")
+    shared, lone = _shared_and_lone_segments(crowds, length, longer_anchors[0])
+    refined = _unique_parts(shared, crowds, length, longer_anchors[1:], shard_bytes)
+    return checkpoint(_search_shards(calm, length, n_shards)).union(lone.select(*_PLACE)).union(refined)
 
-    covered = segments.join(as_lookup(checkpoint(found)), "digest").groupBy("piece")
-    edges = covered.agg(
-        F.expr("sort_array(collect_list(start + span_start)) AS starts"),
-        F.expr("sort_array(collect_list(start + span_stop)) AS stops"),
-    )
-    return checkpoint(edges.selectExpr("piece", _MERGED_SPANS))
 
+def _shared_and_lone_segments(pieces: DataFrame, length: int, anchor_length: int) -> tuple[DataFrame, DataFrame]:
+    """The segments whose anchor occurs more than once, and the others, each with a 128-bit `digest` of its bytes.
 
-def _shared_segments(pieces: DataFrame, length: int, anchor_length: int) -> DataFrame:
-    """Where the segments are whose anchor occurs more than once, each with a 128-bit `digest` of its bytes."""
+    Each piece of `data` stands for a number of `copies`.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = RollingHash(anchor_length)
         for block in in_blocks(batches):
             yield _segments(block, length, rolling)
 
-    piece_type = pieces.schema["piece"].dataType.simpleString()
+    piece_type = _piece_type(pieces)
     schema = f"piece {piece_type}, copies bigint, start int, n_bytes int, anchor bigint, recurs boolean, digest binary"
     segments = checkpoint(pieces.where(F.length("data") >= length).mapInArrow(cut, schema))
     anchors = segments.groupBy("anchor").agg(F.expr("sum(copies) > 1 OR any(recurs) AS is_shared"))
     shared = checkpoint(anchors.where("is_shared").select("anchor"))
-    return checkpoint(segments.drop("recurs").join(as_lookup(shared), "anchor", "semi"))
+    lone = segments.join(as_lookup(shared), "anchor", "anti")
+    return checkpoint(segments.drop("recurs").join(as_lookup(shared), "anchor", "semi")), lone
 
 
 def _segments(block: pa.RecordBatch, length: int, rolling: RollingHash) -> pa.RecordBatch:
@@ -141,7 +161,7 @@ def _segments(block: pa.RecordBatch, length: int, rolling: RollingHash) -> pa.Re
         "n_bytes": (stops - starts).astype(np.int32),
         "anchor": anchors[within],
         "recurs": recurs[within],
-        "digest": pa.array(map(xxhash.xxh3_128_digest, texts.slices(starts, stops)), pa.binary()),
+        "digest": _digests(texts.slices(starts, stops)),
     }
     return pa.record_batch(columns)
 
@@ -166,25 +186,31 @@ def _anchor_runs(
     return starts, anchors[starts], np.count_nonzero(in_first, axis=1) + n_later > 1
 
 
-def _with_data(distinct: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Each distinct segment with its `data`, cut from the piece that holds its example."""
+def _as_pieces(distinct: DataFrame, pieces: DataFrame) -> DataFrame:
+    """Each distinct segment as a piece of its own with its `anchor`, cut from the piece that holds its example."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches):
             texts = Ragged.from_arrow(block["data"])
             wanted = pa.RecordBatch.from_struct_array(block["wanted"].flatten())
-            starts = np.repeat(texts.offsets[:-1], arrow_lengths(block["wanted"])) + wanted["start"].to_numpy()
-            data = pa.array(texts.slices(starts, starts + wanted["n_bytes"].to_numpy()), pa.binary())
-            yield wanted.select(["anchor", "digest", "copies"]).append_column("data", data)
+            rows = np.repeat(np.arange(len(texts)), arrow_lengths(block["wanted"]))
+            starts = texts.offsets[rows] + wanted["start"].to_numpy()
+            data = texts.slices(starts, np.minimum(starts + wanted["n_bytes"].to_numpy(), texts.offsets[rows + 1]))
+            columns = {"data": pa.array(data, pa.binary()), "piece": block["piece"].take(rows)}
+            found = pa.record_batch(columns | {name: wanted[name] for name in ("start", "copies", "anchor")})
+            # Different texts with one id all meet the request, but only one of them holds the segment.
+            yield found.filter(pc.equal(_digests(data), wanted["digest"]))
 
     segment = F.struct("anchor", "digest", "copies", "example.start", "example.n_bytes")
     wanted = distinct.groupBy(F.col("example.piece").alias("piece")).agg(F.collect_list(segment).alias("wanted"))
-    sources = pieces.join(as_lookup(wanted), "piece").select("data", "wanted")
-    return sources.mapInArrow(cut, "anchor bigint, digest binary, copies bigint, data binary")
+    sources = pieces.join(as_lookup(wanted), "piece").select("data", "piece", "wanted")
+    schema = f"data binary, piece {_piece_type(pieces)}, start int, copies bigint, anchor bigint"
+    own_piece = "struct(piece.doc_id, piece.offset + start AS offset) AS piece"
+    return sources.mapInArrow(cut, schema).selectExpr("data", own_piece, "copies", "anchor")
 
 
-def _search_shards(segments: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """The spans, within each distinct segment, of the strings that occur more than once."""
+def _search_shards(pieces: DataFrame, length: int, n_shards: int) -> DataFrame:
+    """The places of the runs of strings that occur only once, among pieces that hold all their occurrences."""
 
     def search(shard: pa.Table) -> pa.Table:
         texts = Ragged.from_arrow(shard["data"])
@@ -194,13 +220,21 @@ def _search_shards(segments: DataFrame, length: int, n_shards: int) -> DataFrame
 
         strings = window_starts(texts, length)
         rows, numbers = strings.row_numbers(), string_numbers[strings.values]
-        repeated = np.bincount(numbers, shard["copies"].to_numpy()[rows])[numbers] > 1
-        rows, starts, stops = merge_windows(rows[repeated], strings.values[repeated], length)
-        starts, stops = ((places - texts.offsets[rows]).astype(np.int32) for places in (starts, stops))
-        return pa.table({"digest": shard["digest"].take(rows), "span_start": starts, "span_stop": stops})
+        unique = np.bincount(numbers, shard["copies"].to_numpy()[rows])[numbers] == 1
+        rows, starts, stops = merge_windows(rows[unique], strings.values[unique], width=1)
+        starts, n_bytes = np.array([starts - texts.offsets[rows], stops - starts + length - 1], np.int32)
+        return pa.table({"piece": shard["piece"].take(rows), "start": starts, "n_bytes": n_bytes})
+
+    shards = pieces.selectExpr(f"pmod(xxhash64(anchor), {n_shards}) AS shard", "piece", "copies", "data")
+    return shards.groupBy("shard").applyInArrow(search, f"piece {_piece_type(pieces)}, start int, n_bytes int")
+
+
+def _piece_type(pieces: DataFrame) -> str:
+    return pieces.schema["piece"].dataType.simpleString()
+
 
-    shards = segments.selectExpr(f"pmod(xxhash64(anchor), {n_shards}) AS shard", "digest", "copies", "data")
-    return shards.groupBy("shard").applyInArrow(search, "digest binary, span_start int, span_stop int")
+def _digests(segments: list[memoryview]) -> pa.Array:
+    return pa.array(map(xxhash.xxh3_128_digest, segments), pa.binary())
 
 
 def _cut_bytes(texts: Ragged, spans: pa.Array) -> pa.Array:
