@@ -18,7 +18,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crawlrisk.functions.sql import literal, quoted, struct
+from crawlrisk.functions.sql import let, literal, literals, quoted, struct
 from crawlrisk.llm.blocks import as_struct, batch_udf, cached_parts, in_blocks
 from crawlrisk.llm.frames import as_lookup, checkpoint, with_fields
 from crawlrisk.llm.ragged import Ragged
@@ -42,6 +42,8 @@ _BLOCK_BYTES = 16 << 20
 _LONGEST_STRETCH = 512
 # About as many equally likely tokens would have the entropy of a long, ordinary text.
 _TYPICAL_VARIETY = 256
+# A group's values of a measure are summed up by these percentiles.
+_PERCENTILES = [percent / 100 for percent in range(101)]
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ("chars_per_token", "fallback_share", "token_entropy", "relative_entropy")
@@ -92,26 +94,39 @@ Vocabulary = PieceVocabulary | RankVocabulary
 class Band:
     """How far a measure may lie `below` and `above` its group's median at least; None leaves that side open.
 
-    The distances are shares of the median if `relative`. Where a group varies more, a side widens to
-    `quartile_steps` times the distance from the median to that side's quartile: 6 is four standard deviations.
+    The distances are shares of the median if `relative`. Values further than that from the median of the whole group
+    have no say in the band's own median and quartiles, so a minority of such junk neither moves nor widens it.
+    Where the other values vary much, a side widens to `quartile_steps` times the distance from the median to that
+    side's quartile (6 is four standard deviations), but never beyond `max_widening` times its least distance.
     """
 
     below: float | None
     above: float | None
     relative: bool = True
     quartile_steps: float = 6.0
+    max_widening: float = 2.0
 
-    def limits(self, lower_quartile: str, median: str, upper_quartile: str) -> str:
-        """SQL for the `low` and the `high` limit in a group with these quartiles. An open side is null."""
+    def limits(self, percentiles: str) -> str:
+        """SQL for the `low` and the `high` limit, from a group's evenly spaced percentiles. An open side is null."""
 
-        def reach(least: float | None, quartile: str) -> str:
-            if least is None:
+        def quantile(values: str, share: float) -> str:
+            return f"{values}[int(round((size({values}) - 1) * {share}))]"
+
+        def least_reach(distance: float | None, median: str) -> str:
+            return "double(NULL)" if distance is None else f"{distance} * {median if self.relative else 1}"
+
+        def reach(distance: float | None, quartile: float) -> str:
+            if distance is None:
                 return "NULL"
-            unit = median if self.relative else 1
-            return f"greatest({least} * {unit}, {self.quartile_steps} * abs({quartile} - {median}))"
+            least = least_reach(distance, median)
+            spread = f"{self.quartile_steps} * abs({quantile('core', quartile)} - {median})"
+            return f"greatest({least}, least({spread}, {self.max_widening} * {least}))"
 
-        below, above = reach(self.below, lower_quartile), reach(self.above, upper_quartile)
-        return struct({"low": f"{median} - {below}", "high": f"{median} + {above}"})
+        middle, median = quantile(percentiles, 0.5), quantile("core", 0.5)
+        low, high = f"{middle} - {least_reach(self.below, middle)}", f"{middle} + {least_reach(self.above, middle)}"
+        core = f"filter({percentiles}, value -> (value < {low} OR value > {high}) IS NOT TRUE)"
+        below, above = reach(self.below, 0.25), reach(self.above, 0.75)
+        return let("core", core, struct({"low": f"{median} - {below}", "high": f"{median} + {above}"}))
 
 
 @dataclass(frozen=True)
@@ -195,13 +210,13 @@ def _fit_bands(rows: DataFrame, rules: QualityRules) -> DataFrame:
     groups = "inline(array(('lang' AS kind, lang AS name), ('script' AS kind, script AS name)))"
     members = rows.select("lang", "script", "readings").distinct().selectExpr(groups, "readings")
     values = members.where("name IS NOT NULL").selectExpr("kind", "name", "inline(readings)")
-    # Rounding keeps the histograms behind these exact quartiles small.
-    quartiles = values.groupBy("kind", "name", "vocabulary", "measure").agg(
-        F.expr("percentile(rint(value * 1000) / 1000, array(0.25, 0.5, 0.75)) AS q"), F.count("*").alias("n")
+    # Rounding keeps the histograms behind these exact percentiles small.
+    percentiles = values.groupBy("kind", "name", "vocabulary", "measure").agg(
+        F.expr(f"percentile(rint(value * 1000) / 1000, array({literals(_PERCENTILES)})) AS p"), F.count("*").alias("n")
     )
-    cases = (f"WHEN {literal(name)} THEN {band.limits('q[0]', 'q[1]', 'q[2]')}" for name, band in rules.bands.items())
+    cases = (f"WHEN {literal(name)} THEN {band.limits('p')}" for name, band in rules.bands.items())
     band = f"struct(vocabulary, measure, CASE measure {' '.join(cases)} END AS limits)"
-    common = quartiles.where(F.col("n") >= rules.min_group_size)
+    common = percentiles.where(F.col("n") >= rules.min_group_size)
     return common.groupBy("kind", "name").agg(F.expr(f"sort_array(collect_list({band})) AS bands"))
 
 

@@ -86,3 +86,29 @@ def test_each_language_or_script_has_its_own_bands(spark):
     assert all(measure in reasons[doc_id] for doc_id, (_, _, measure) in junk.items())
     kept = fertility.filter_documents(docs, vocabularies).collect()
     assert sorted(map(tuple, kept)) == [row for row in rows if row[0] not in junk]
+
+
+@pytest.mark.parametrize("n_junk", [40, 54])
+def test_distinct_junk_from_one_large_source_does_not_widen_the_bands(spark, n_junk):
+    draw = random.Random(4)
+    # All of these texts are made up. In each language, one source's junk is a third or more of 120 documents.
+    junk = {
+        "en": lambda n: " ".join(base64.b64encode(draw.randbytes(12)).decode() for _ in range(150)),
+        "de": lambda n: prose(n, 150).replace(" ", " | "),
+        "fr": lambda n: " ".join(word + chr(draw.randint(0x13000, 0x13100)) for word in words_of(prose(n, 150))),
+    }
+    good = [(lang, "books", prose(n, 150)) for lang in junk for n in range(n_junk, 120)]
+    bad = [(lang, "spam", text(n)) for lang, text in junk.items() for n in range(n_junk)]
+    docs = frame(spark, good + bad, "lang string, source string, text string")
+    vocabularies = fertility.public_vocabularies()
+
+    judged = fertility.judge_documents(fertility.measure_documents(docs, vocabularies))
+    for kept in (judged.where("kept"), fertility.filter_documents(docs, vocabularies)):
+        assert Counter(row.source for row in kept.collect()) == {"books": len(good)}
+
+
+@pytest.mark.parametrize(("quartile_steps", "reach"), [(1, 50), (3, 75), (6, 100)])
+def test_a_band_widens_with_its_group_up_to_a_greatest_width(spark, quartile_steps, reach):
+    band = fertility.Band(below=50, above=None, relative=False, quartile_steps=quartile_steps)
+    (limits,) = spark.sql(f"SELECT {band.limits('sequence(0, 100)')}").first()
+    assert (limits.low, limits.high) == (50 - reach, None)
