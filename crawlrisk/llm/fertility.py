@@ -3,6 +3,7 @@
 Vocabularies were trained on ordinary text. Encoded data, broken encodings and symbol spam fall apart into short
 tokens or single bytes, while lists and stutter reuse few tokens. What is normal differs between languages, so each
 measure is held against a band around the median of the document's language or, if that is rare, of its script.
+Where the script is rare too, wide fixed bands for that script apply.
 """
 
 import base64
@@ -129,9 +130,35 @@ class Band:
         return let("core", core, struct({"low": f"{median} - {below}", "high": f"{median} + {above}"}))
 
 
+@dataclass(frozen=True)
+class FixedBands:
+    """The lowest and highest value of each measure, as a mean over the vocabularies. None leaves that side open."""
+
+    chars_per_token: tuple[float | None, float | None]
+    fallback_share: tuple[float | None, float | None]
+    relative_entropy: tuple[float | None, float | None]
+    token_entropy: tuple[float | None, float | None] = (2.0, None)
+
+
+# Wide bands around what prose measures with `public_vocabularies`, from the scripts they know best to the least known.
+_FIXED_BANDS = {
+    ("Latin",): FixedBands((1.3, 8.0), (None, 0.2), (0.8, None)),
+    ("Cyrillic",): FixedBands((0.9, 6.0), (None, 0.35), (0.7, None)),
+    ("Arabic", "Greek", "Hebrew", "Tamil", "Thai"): FixedBands((0.65, 4.0), (None, 0.4), (0.5, None)),
+    ("Han", "Hangul", "Hiragana", "Katakana"): FixedBands((0.55, 4.0), (None, 0.55), (0.6, None)),
+    ("Armenian", "Bengali", "Devanagari", "Georgian", "Khmer"): FixedBands((0.4, 3.0), (None, 0.85), (0.4, None)),
+    ("Ethiopic", "Myanmar", "Telugu"): FixedBands((0.25, 3.0), (None, None), (0.35, None)),
+    # Prose in any other script is mostly spelled in bytes, unlike a text of nothing but symbols and digits.
+    (OTHER_SCRIPT,): FixedBands((0.2, 3.0), (0.25, None), (0.3, None)),
+}
+
+
 @dataclass(frozen=True)
 class QualityRules:
-    """The base rules, a band for each measure, and how many distinct documents a group needs to get bands."""
+    """The base rules, a band for each measure, and how many distinct documents a group needs to get bands.
+
+    A document without such a group is held, on the same measures, against the `fixed_bands` of its script.
+    """
 
     min_words: int = 20
     max_repeat_percent: int = 30
@@ -143,6 +170,9 @@ class QualityRules:
             "relative_entropy": Band(below=0.08, above=None),
         }
     )
+    fixed_bands: Mapping[str, FixedBands] = field(
+        default_factory=lambda: {script: bands for scripts, bands in _FIXED_BANDS.items() for script in scripts}
+    )
 
 
 def public_vocabularies(folder: str | None = None) -> list[Vocabulary]:
@@ -169,8 +199,8 @@ def judge_documents(measured: DataFrame, rules: QualityRules = QualityRules()) -
     """Add to measured rows `base_failed`, the names of the measures `out_of_band`, and whether the row is `kept`.
 
     The rows are stored first, so drop `text` if it is not needed. Bands come from all rows that pass the base rules,
-    with copies counted once. A document whose `lang` is null or rare is judged with its script, and by the base rules
-    alone if that is rare too.
+    with copies counted once. A document whose `lang` is null or rare is judged with its script, and by that script's
+    fixed bands if it is rare too.
     """
     measures = F.struct("n_words", "n_repeat_words", "script", "fertility").alias("measures")
     judged = _judged(checkpoint(measured.select(F.struct("*").alias("row"), "lang", measures)), rules)
@@ -199,12 +229,29 @@ def _judged(measured: DataFrame, rules: QualityRules) -> DataFrame:
     for kind in ("lang", "script"):
         own = bands.where(F.col("kind") == kind).selectExpr(f"name AS {kind}", f"bands AS {kind}_bands")
         rows = rows.join(as_lookup(own, n_bytes), kind, "left")
-    breached = """zip_with(readings, coalesce(lang_bands.limits, script_bands.limits, array()),
+    fitted = """zip_with(readings, coalesce(lang_bands.limits, script_bands.limits),
         (reading, limits) -> IF(reading.value < limits.low OR reading.value > limits.high, reading.measure, NULL))"""
+    breached = f"coalesce({fitted}, {_outside_fixed_bands(rules)})"
     verdicts = rows.selectExpr("row", "base_failed", f"array_distinct(array_compact({breached})) AS out_of_band")
     return verdicts.withColumn("kept", F.expr("NOT base_failed AND size(out_of_band) = 0"))
 
 
+def _outside_fixed_bands(rules: QualityRules) -> str:
+    """SQL for an array with each measure's name if it is outside the fixed band of the row's script, or else null."""
+
+    def limit(measure: str, side: int) -> str:
+        limits = {script: getattr(bands, measure)[side] for script, bands in rules.fixed_bands.items()}
+        cases = [f"WHEN {literal(script)} THEN {literal(at)}" for script, at in limits.items() if at is not None]
+        return f"CASE script {' '.join(cases)} END" if cases else "NULL"
+
+    def breach(measure: str) -> str:
+        mean = f"aggregate(fertility.{measure}, 0D, (total, value) -> total + value) / size(fertility)"
+        is_outside = f"mean < {limit(measure, 0)} OR mean > {limit(measure, 1)}"
+        return let("mean", mean, f"IF({is_outside}, {literal(measure)}, NULL)")
+
+    return f"array({', '.join(map(breach, sorted(rules.bands)))})"
+
+
 def _fit_bands(rows: DataFrame, rules: QualityRules) -> DataFrame:
     """For each language and script that is common enough: `kind`, `name` and `bands` in the order of the readings."""
     groups = "inline(array(('lang' AS kind, lang AS name), ('script' AS kind, script AS name)))"

@@ -112,3 +112,32 @@ def test_a_band_widens_with_its_group_up_to_a_greatest_width(spark, quartile_ste
     band = fertility.Band(below=50, above=None, relative=False, quartile_steps=quartile_steps)
     (limits,) = spark.sql(f"SELECT {band.limits('sequence(0, 100)')}").first()
     assert (limits.low, limits.high) == (50 - reach, None)
+
+
+def test_groups_too_small_for_fitted_bands_are_judged_by_fixed_ones(spark):
+    draw = random.Random(5)
+    # All of these texts are made up. The Latin ones are one short of a group that gets fitted bands.
+    sentences = {
+        "vi": "Chuyến tàu buổi sáng rời ga trước khi mặt trời mọc, và hầu hết hành khách vẫn còn ngủ rất say.",
+        "ru": "Утренний поезд отошёл от станции до восхода солнца, и большинство пассажиров ещё спали. "
+        "Молодая учительница смотрела в окно на поля, реки и маленькие деревни.",
+        "gu": "સવારની ટ્રેન સૂર્યોદય પહેલાં સ્ટેશનથી ઊપડી અને મોટા ભાગના મુસાફરો હજી ઊંઘતા હતા. "
+        "એક યુવાન શિક્ષિકા બારીમાંથી ખેતરો, નદીઓ અને નાનાં ગામો જોતી હતી.",
+    }
+    good = [*(("en", prose(n, 150)) for n in range(46)), *sentences.items()]
+    junk = {
+        100: ("en", " ".join(base64.b64encode(draw.randbytes(12)).decode() for _ in range(150)), "chars_per_token"),
+        101: (None, prose(101, 150).replace(" ", " | "), "relative_entropy"),
+        102: (None, " ".join("".join(draw.choices("#$%&*@!~^|<>", k=5)) for _ in range(150)), "fallback_share"),
+        103: ("ru", " ".join("да" + chr(draw.randint(0x13000, 0x13100)) for _ in range(150)), "fallback_share"),
+    }
+    good = [(doc_id, lang, text) for doc_id, (lang, text) in enumerate(good)]
+    docs = frame(spark, good + [(doc_id, lang, text) for doc_id, (lang, text, _) in junk.items()], TEXTS).coalesce(1)
+    vocabularies = fertility.public_vocabularies()
+
+    judged = fertility.judge_documents(fertility.measure_documents(docs, vocabularies))
+    reasons = dict(judged.where("NOT kept").select("doc_id", "out_of_band").collect())
+    assert reasons.keys() == junk.keys()
+    assert all(measure in reasons[doc_id] for doc_id, (_, _, measure) in junk.items())
+    assert sorted(map(tuple, fertility.filter_documents(docs, vocabularies).collect())) == good
+    assert fertility.QualityRules().fixed_bands.keys() == {*fertility.SCRIPTS, fertility.OTHER_SCRIPT}
