@@ -11,12 +11,14 @@ from crawlrisk.llm.frames import as_lookup, checkpoint
 from crawlrisk.llm.tokenizer_files import tokenizer_file
 from crawlrisk.llm.window_dedup import remove_repeated_windows
 from crawlrisk.llm.words import word_count, word_list
-from crawlrisk.session import new_work_folder, spread
+from crawlrisk.session import estimated_bytes, new_work_folder, spread
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 REPEATED_BYTES = 400
 BPE_FILE = "word_bpe_49k.json"
+N_SHARDS = 24
+SHARD_FILE_BYTES = 64 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,16 +32,18 @@ def training_mix(docs: DataFrame, size: Column) -> mixing.Mix:
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in 24 shards of nearly equal bytes, clustered by language, source and length."""
-    docs = read_table(spark, folder, "documents").select(
-        "doc_id",
-        "lang",
-        "source",
-        sharding.stored_size(F.col("text")).alias("size"),
-        F.expr("crc32(coalesce(text, '')) AS text_crc32"),
-    )
-    assigned = sharding.assign_shards(docs, sharding.HilbertOrder(["lang", "source", "size"]), 24, F.col("size"))
-    return assigned.selectExpr(
+    """Write all documents to 24 shards in the shared folder, and list each one's place as read back from them.
+
+    The shards have nearly equal bytes, and are clustered by language, source and length.
+    """
+    size = sharding.stored_size(F.col("text"))
+    docs, shards = read_table(spark, folder, "documents").withColumn("size", size), new_work_folder(spark, "shards")
+    order = sharding.HilbertOrder(["lang", "source", "size"])
+    files_per_shard = 1 + estimated_bytes(docs) // (N_SHARDS * SHARD_FILE_BYTES)
+    sharding.write_shards(docs, shards, order, N_SHARDS, F.col("size"), files_per_shard, with_index=True)
+
+    written = sharding.with_slots(sharding.read_shards(spark, shards, {}))
+    return written.withColumns({"size": size, "text_crc32": F.expr("crc32(coalesce(text, ''))")}).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "curve_index"
     )
 

@@ -7,13 +7,14 @@ only ever steps to a neighbouring cell, so a run covers a compact range of every
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import aliased, quoted, struct
 from crawlrisk.llm.frames import checkpoint, free_name
-from crawlrisk.operators.ranking import running_sums, with_ranges
+from crawlrisk.operators.ranking import number_rows, over, running_sums, with_ranges
 from crawlrisk.session import write_parquet
 
 # A row's place is its curve index followed by bits of its key's hash, which spread out the rows of a crowded cell.
@@ -55,28 +56,28 @@ def assign_shards(rows: DataFrame, order: HilbertOrder, n_shards: int, weight: C
 
 
 def write_shards(
-    rows: DataFrame, folder: str, order: HilbertOrder, n_shards: int, weight: Column, files_per_shard: int = 1
+    rows: DataFrame,
+    folder: str,
+    order: HilbertOrder,
+    n_shards: int,
+    weight: Column,
+    files_per_shard: int = 1,
+    with_index: bool = False,
 ) -> DataFrame:
     """Write rows in curve order to `<folder>/data/shard=N`, and return the manifest written to `<folder>/manifest`.
 
-    The cuts are those of `assign_shards`, except that rows with equal keys and cells stay together. They are found
-    on narrow columns, so whole rows are shuffled once. The manifest has each shard's `n_rows` and, for each
-    dimension, its `least` and `greatest` value.
+    The cuts are those of `assign_shards`. They are found on narrow columns, so whole rows are shuffled once, except
+    for rows with equal keys and cells that a cut divides. `with_index` stores each row's `curve_index` too. The
+    manifest has each shard's `n_rows` and, for each dimension, its `least` and `greatest` value.
     """
     keyed = _keyed(rows, order, weight)
     narrow = checkpoint(keyed.drop("row"))
     tops = _cell_tops(narrow, order)
     n_files = n_shards * files_per_shard
-    last_places = dict(_cut_runs(_placed(narrow, order, tops), n_files).groupBy("shard").max("place").collect())
-    ends = [-1]
-    for file in range(n_files - 1):
-        ends.append(last_places.get(file, ends[-1]))
-
-    sorted_ends = F.expr(f"array({', '.join(f'{end}L' for end in ends)})")
-    filed = _count_below(_placed(keyed, order, tops), "place", sorted_ends, n_files, "file")
+    filed = _filed(_placed(keyed, order, tops), _cut_runs(_placed(narrow, order, tops), n_files), n_files)
     laid_out = filed.withColumn("shard", F.expr(f"int((file - 1) DIV {files_per_shard})"))
     laid_out = laid_out.repartitionById(n_files, F.col("file") - 1).sortWithinPartitions("shard", "place")
-    sharded = _unpacked(laid_out, rows, "shard")
+    sharded = _unpacked(laid_out, rows, *(["curve_index"] if with_index else []), "shard")
     sharded.write.partitionBy("shard").parquet(f"{folder}/data")
 
     written = rows.sparkSession.read.schema(sharded.schema).parquet(f"{folder}/data")
@@ -85,7 +86,11 @@ def write_shards(
         F.expr(struct({name: f"min({quoted(name)})" for name in order.dimensions})).alias("least"),
         F.expr(struct({name: f"max({quoted(name)})" for name in order.dimensions})).alias("greatest"),
     )
-    return write_parquet(bounds, f"{folder}/manifest")
+    manifest = write_parquet(bounds, f"{folder}/manifest")
+    if manifest.isEmpty():
+        # Readers need one file to take the columns from.
+        sharded.drop("shard").limit(0).write.parquet(f"{folder}/data/shard=0")
+    return manifest
 
 
 def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple]) -> DataFrame:
@@ -97,6 +102,20 @@ def read_shards(spark: SparkSession, folder: str, ranges: Mapping[str, tuple]) -
     return rows.where(F.col("shard").isin([shard for (shard,) in manifest.select("shard").collect()]))
 
 
+def with_slots(written: DataFrame) -> DataFrame:
+    """Add to whole shards from `read_shards` each row's `slot`: its position in its shard's files, counted from 0."""
+    metadata = written.metadataColumn("_metadata")
+    location = [metadata[name].alias(name) for name in ("file_name", "row_index")]
+    located = written.select(F.struct("*").alias("row"), "shard", *location)
+    # A file's name starts with its task's number and ends with its own number in that task. Both may outgrow padding.
+    so_far = over(["shard"], ["int(split(file_name, '-')[1])", "length(file_name)", "file_name"], running=True)
+    # One row per file.
+    files = located.groupBy("shard", "file_name").agg(F.count("*").alias("n"))
+    firsts = F.broadcast(files.selectExpr("shard", "file_name", f"sum(n) {so_far} - n AS first"))
+    slotted = located.join(firsts, ["shard", "file_name"]).withColumn("slot", F.expr("first + row_index"))
+    return _unpacked(slotted, written, "slot")
+
+
 def with_hilbert_index(rows: DataFrame, cells: Sequence[str], bits: int) -> DataFrame:
     """Replace integer coordinates below `2 ** bits` by their `curve_index`, with Skilling's transform (2004)."""
     others = [quoted(name) for name in rows.drop(*cells, "curve_index").columns]
@@ -184,3 +203,27 @@ def _cut_runs(placed: DataFrame, n_shards: int) -> DataFrame:
     # One row per shard.
     firsts = F.broadcast(sharded.groupBy("shard").agg(F.min("position").alias("first")))
     return sharded.join(firsts, "shard").withColumn("slot", F.expr("position - first"))
+
+
+def _filed(placed: DataFrame, runs: DataFrame, n_files: int) -> DataFrame:
+    """Add to whole rows their `file`, counted from 1, as `runs` has cut their narrow columns."""
+    bounds = [F.min("place").alias("start"), F.max("place").alias("place"), F.max("position").alias("position")]
+    files = sorted(runs.groupBy("shard").agg(*bounds).collect())
+
+    def look_up(rows: DataFrame, column: str) -> DataFrame:
+        lasts, ends = {file.shard: file[column] for file in files}, [-1]
+        for file in range(n_files - 1):
+            ends.append(lasts.get(file, ends[-1]))
+        return _count_below(rows, column, F.expr(f"array({', '.join(f'{end}L' for end in ends)})"), n_files, "file")
+
+    divided = {file.place for file, following in pairwise(files) if file.place == following.start}
+    if not divided:
+        return look_up(placed, "place")
+    # Where a cut falls among rows with one place, only their positions tell them apart.
+    is_divided = F.col("place").isin(divided)
+    firsts = F.broadcast(runs.where(is_divided).groupBy("place").agg(F.min("position").alias("first")))
+    # The generator keeps the optimizer from inlining every step of the curve into the filters.
+    marked = placed.withColumn("is_divided", F.explode(F.array(is_divided)))
+    copies = number_rows(marked.where("is_divided"), ["place"], ["weight"], "copy").join(firsts, "place")
+    copies = look_up(copies.withColumn("position", F.expr("first + copy - 1")), "position")
+    return look_up(marked.where("NOT is_divided"), "place").unionByName(copies.drop("first", "copy", "position"))

@@ -4,12 +4,13 @@ import itertools
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from crawlrisk.llm import queries
 from crawlrisk.llm.sharding import HilbertOrder, assign_shards, read_shards, with_hilbert_index, write_shards
-from tests.llm.corpus import frame
+from tests.llm.corpus import documents, frame, prose, write_tables
 from tests.support import grouped, load, rows_of
 
 
@@ -65,3 +66,31 @@ def test_a_filter_on_either_dimension_skips_most_written_shards(spark, tmp_path)
                 file.write_text("made unreadable for the test")
     found = read_shards(spark, str(tmp_path), {"x": (3, 10)})
     assert sorted(row.doc_id for row in found.collect()) == [n for n in range(4096) if 3 <= n % 64 <= 10]
+
+
+def test_the_listed_places_are_those_of_the_texts_in_the_written_files(spark, tmp_path, monkeypatch):
+    docs = documents([None, *(prose(seed, 40) for seed in range(199))])
+    # One repeated row is a third of the table, so it has to be divided among several shards.
+    docs += [docs[1]] * 100
+    shards = tmp_path / "shards"
+    monkeypatch.setattr(queries, "new_work_folder", lambda *_: str(shards))
+    monkeypatch.setattr(queries, "SHARD_FILE_BYTES", 1 << 10, raising=False)
+    rows = rows_of(queries.hilbert_shards(spark, write_tables(tmp_path, {"documents": docs})))
+
+    stored = []
+    for shard in range(24):
+        files = sorted(shards.glob(f"data/shard={shard}/*.parquet"))
+        for slot, doc in enumerate(doc for file in files for doc in pq.ParquetFile(file).read().to_pylist()):
+            text = (doc["text"] or "").encode()
+            stored.append((shard, slot, doc["doc_id"], len(text) + 8, zlib.crc32(text), doc["curve_index"]))
+    names = ["shard", "slot", "doc_id", "size", "text_crc32", "curve_index"]
+    assert sorted(tuple(row[name] for name in names) for row in rows) == stored
+    assert Counter(row["doc_id"] for row in rows) == Counter(doc["doc_id"] for doc in docs)
+    assert [row[-1] for row in stored] == sorted(row[-1] for row in stored)
+    assert len(list(shards.glob("data/*/*.parquet"))) > 24
+
+    manifest = pq.read_table(shards / "manifest").to_pylist()
+    assert {shard["shard"]: shard["n_rows"] for shard in manifest} == Counter(row["shard"] for row in rows)
+    sizes = [row["size"] for row in rows]
+    for shard in range(24):
+        assert abs(sum(row["size"] for row in rows if row["shard"] == shard) - sum(sizes) / 24) <= max(sizes)
