@@ -61,6 +61,20 @@ def fitted_ids(monkeypatch):
     return fitted
 
 
+@pytest.fixture
+def fitted_tasks(monkeypatch):
+    """The number of tasks in each fit, if every row counted as a hundred."""
+    tasks, fit = [], Ensemble.fit_vectors
+
+    def recording_fit(vectors, *arguments):
+        tasks.append(vectors.rdd.getNumPartitions())
+        return fit(vectors, *arguments)
+
+    monkeypatch.setattr(ensemble, "_MIN_ROWS_PER_TASK", ensemble._MIN_ROWS_PER_TASK // 100)
+    monkeypatch.setattr(Ensemble, "fit_vectors", recording_fit)
+    return tasks
+
+
 def holdout_area(rows, score):
     held = [row for row in rows if row["split"] == "holdout"]
     return area_under_curve([row["label"] for row in held], list(map(score, held)))
@@ -156,6 +170,24 @@ def test_learning_curve_fits_the_first_rows_of_the_other_folds(planted, fitted_i
     assert all(row.train_auc > 0.9 and row.cv_auc > 0.9 for row in curve[1:])
 
 
+def test_the_fits_of_a_learning_curve_share_out_their_tasks(planted, fitted_tasks):
+    diagnostics.learning_curve(planted, TINY, permilles=[500, 1000], n_folds=2)
+    assert fitted_tasks == [3] * 4
+
+
+def test_only_as_many_fits_run_at_once_as_memory_allows(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    assert [ensemble.concurrent_fits(spark, n_rows) for n_rows in (0, 10**4, 2 * 10**6, 10**9)] == [16, 16, 3, 1]
+
+
+def test_a_forest_remembers_each_rows_nodes_and_grows_the_same_trees(planted):
+    vectors = sampling.balanced_weights(ensemble.stored_vectors(train_rows(planted.assembled()), planted.ids, 1800))
+    forest = ensemble._estimators(QUICK, 1800)["forest"]
+    assert forest.getCacheNodeIds()
+    cached, walked = forest.fit(vectors), forest.fit(vectors, {forest.cacheNodeIds: False})
+    assert cached.toDebugString == walked.toDebugString
+
+
 def test_feature_sets_are_pruned_and_judged_separately(planted):
     sets = {"noise": ["noise"], "echo": ["echo", "weaker"], "twins": ["strong", "echo"]}
     found = {row.feature_set: row for row in diagnostics.compare_feature_sets(planted, sets, TINY).collect()}
