@@ -195,6 +195,11 @@ def test_feature_sets_are_pruned_and_judged_separately(planted):
     assert found["noise"].roc_auc < 0.6 < found["twins"].roc_auc < found["echo"].roc_auc
 
 
+def test_the_fits_of_a_comparison_share_out_their_tasks(planted, fitted_tasks):
+    diagnostics.compare_feature_sets(planted, {"strong": ["strong"], "weaker": ["weaker"]}, TINY)
+    assert fitted_tasks == [3, 3]
+
+
 def test_logistic_objective_is_within_one_percent_of_its_minimum(spark, given_folder):
     assembled = features.assemble_features(spark, given_folder)
     train = rows_of(train_rows(assembled))
