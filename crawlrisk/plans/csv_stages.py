@@ -11,6 +11,7 @@ from crawlrisk.ml.ensemble import DEFAULT_SETTINGS, ModelSettings
 from crawlrisk.operators.catalog import enrich_with_catalog
 from crawlrisk.plans.dataset import export_csv, fill_empty_fields
 from crawlrisk.plans.training import train_and_evaluate
+from crawlrisk.session import WIDE_TABLE_SETTINGS, default_settings
 from crawlrisk.sources.files import list_files
 from crawlrisk.sources.outputs import Version
 from crawlrisk.sources.tables import open_as, open_table
@@ -31,4 +32,5 @@ def train(
     spark: SparkSession, source: str, output: str, settings: ModelSettings = DEFAULT_SETTINGS, keep: Sequence[str] = ()
 ) -> Version:
     """Train and evaluate on CSV, whose column types are inferred from all of its records."""
-    return train_and_evaluate(open_table(spark, source), output, settings, keep=keep)
+    with default_settings(spark, WIDE_TABLE_SETTINGS):
+        return train_and_evaluate(open_table(spark, source), output, settings, keep=keep)
