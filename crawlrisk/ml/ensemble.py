@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlrisk.operators import metrics, sampling
-from crawlrisk.session import materialize, run_concurrently
+from crawlrisk.session import WIDE_TABLE_SETTINGS, default_settings, materialize, run_concurrently
 
 _MODEL_TYPES = {
     "forest": RandomForestClassificationModel,
@@ -138,7 +138,9 @@ def stored_vectors(rows: DataFrame, ids: Sequence[str], n_rows: int, n_fits: int
 
     Bagging is seeded per partition, so this gives the same forest on any cluster and from any partitioning.
     """
-    return materialize(with_vector(rows.repartition(_tasks_per_fit(n_rows, n_fits), *ids).sortWithinPartitions(*ids)))
+    laid_out = rows.repartition(_tasks_per_fit(n_rows, n_fits), *ids).sortWithinPartitions(*ids)
+    with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
+        return materialize(with_vector(laid_out))
 
 
 def concurrent_fits(spark: SparkSession, n_rows: int) -> int:

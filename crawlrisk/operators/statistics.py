@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from crawlrisk.functions.sql import literal, quoted
 from crawlrisk.operators.cleaning import replace_columns
+from crawlrisk.session import WIDE_TABLE_SETTINGS, default_settings
 
 MAX_CORRELATION = 0.8
 N_SELECTED = 20
@@ -139,7 +140,8 @@ def correlation_matrix(
         return {}
     # MLlib takes a tiny variance for none at all, so it is given scaled values.
     vectors = standardize(matrix, fit_scaling(features, parts)).select(_vector(varying).alias("vector"))
-    strength = np.minimum(np.abs(Correlation.corr(vectors, "vector").collect()[0][0].toArray()), 1.0)
+    with default_settings(matrix.sparkSession, WIDE_TABLE_SETTINGS):
+        strength = np.minimum(np.abs(Correlation.corr(vectors, "vector").collect()[0][0].toArray()), 1.0)
     earlier, later = np.triu_indices(len(varying), 1)
     return {(varying[a], varying[b]): float(strength[a, b]) for a, b in zip(earlier, later, strict=True)}
 
@@ -167,8 +169,10 @@ def _measure(matrix: DataFrame, features: Sequence[str], groups: Sequence[str],
     summary = Summarizer.metrics("count", *measures).summary(_vector(features)).alias("_summary")
     arrays = F.array(*(vector_to_array(F.col(f"_summary.{measure}")) for measure in measures))
     summaries = matrix.groupBy(*groups).agg(summary).select(F.struct(*groups), "_summary.count", arrays)
+    with default_settings(matrix.sparkSession, WIDE_TABLE_SETTINGS):
+        measured = sorted(summaries.collect())
     moments = {}
-    for group, n_rows, values in sorted(summaries.collect()):
+    for group, n_rows, values in measured:
         mean, variance, lowest, highest = np.array(values)
         moments[tuple(group)] = Moments(n_rows, unit, mean, variance * (n_rows - 1), lowest, highest)
     return moments
