@@ -7,6 +7,7 @@ from crawlrisk.ml.classifier import Classifier
 from crawlrisk.ml.ensemble import DEFAULT_SETTINGS, ModelSettings
 from crawlrisk.ml.preparation import TrainingTable
 from crawlrisk.operators.crawl import extract_features
+from crawlrisk.session import WIDE_TABLE_SETTINGS, default_settings
 from crawlrisk.sources.outputs import OutputFolder, StoredTable
 from crawlrisk.sources.tables import Tables
 
@@ -43,4 +44,6 @@ def score_pages(page_features: DataFrame, classifier: Classifier) -> DataFrame:
 def score_stored_pages(tables: Tables, model: str, output: str) -> DataFrame:
     """Score every stored page with the classifier saved at `model`, and store and return the scores."""
     features = extract_features(tables.read("page_snapshots"), tables.read("cert_snapshots"))
-    return StoredTable(tables.spark, output).replace(score_pages(features, load_page_classifier(tables.spark, model)))
+    scores = score_pages(features, load_page_classifier(tables.spark, model))
+    with default_settings(tables.spark, WIDE_TABLE_SETTINGS):
+        return StoredTable(tables.spark, output).replace(scores)
