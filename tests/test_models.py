@@ -146,6 +146,12 @@ def test_importances_find_the_planted_features(planted):
     assert ranked.where("feature = 'constant'").collect()[0][1:] == (0, 0, 0, 5)
 
 
+def test_the_tasks_behind_importances_grow_slower_than_the_rows(planted, fitted_tasks):
+    diagnostics.tree_importances(planted, TINY)
+    assert fitted_tasks == [4]
+    assert [ensemble._tasks_per_fit(n_rows, 1) for n_rows in (1600, 160_000)] == [4, 40]
+
+
 def test_boosting_loss_is_the_log_loss_of_the_models_probabilities(planted):
     losses = {(row.split, row.round_no): row for row in diagnostics.boosting_loss(planted, QUICK).collect()}
     assert losses["train", 3].log_loss < losses["train", 2].log_loss < losses["train", 1].log_loss
