@@ -18,6 +18,9 @@ from crawlrisk.llm.tokenizer_files import tokenizer_file
 from crawlrisk.llm.words import word_count
 from crawlrisk.session import build_session, new_work_folder, spread, write_parquet
 
+# A repeated passage is cut from this size on: fifty words of three letters, each with its space.
+PASSAGE_BYTES = 200
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or too repetitive, or that tokenize unlike the others of their language.
@@ -37,12 +40,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs twice out of all texts, and bring `n_chars` up to date.
+    """Cut every passage of `PASSAGE_BYTES` or more that occurs twice out of all texts, and bring `n_chars` up to date.
 
     Every row stays, even if nothing is left of its text. Null texts and those without an id are unchanged. A row
     that is there twice repeats itself.
     """
-    cleaned = suffix_dedup.remove_repeated_text(spread(docs), queries.REPEATED_BYTES)
+    cleaned = suffix_dedup.remove_repeated_text(spread(docs), PASSAGE_BYTES)
     return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

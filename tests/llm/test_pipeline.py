@@ -27,7 +27,7 @@ def test_every_stage_does_its_work_on_what_the_one_before_kept(spark, awkward_co
     assert sorted(doc["doc_id"] for doc in distinct) == sorted(set(components.values()))
     assert len(distinct) < len(filtered) and all(doc in filtered for doc in distinct)
 
-    spans = brute_force.repeated_bytes(distinct, queries.REPEATED_BYTES)
+    spans = brute_force.repeated_bytes(distinct, corpus_pipeline.PASSAGE_BYTES)
     assert any(spans.values()) and len(cut) == len(distinct)
     for doc in distinct:
         text = brute_force.without_spans(doc["text"].encode(), spans[doc["doc_id"]]).decode()
@@ -46,6 +46,15 @@ def test_every_stage_does_its_work_on_what_the_one_before_kept(spark, awkward_co
     assert Counter((row["doc_id"], *row["token_ids"]) for row in encoded) == expected
 
 
+def test_a_shared_passage_of_just_over_fifty_short_words_is_cut(spark):
+    # Made up for the test: 51 words in 203 bytes.
+    passage = " ".join(f"w{number:02d}" for number in range(51))
+    clean = " ".join(f"c{number:03d}" for number in range(100))
+    docs = corpus.frame(spark, corpus.documents([f"one({passage})", f"two[{passage}]", clean]))
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted((row.text, row.n_chars) for row in cut) == [(clean, len(clean)), ("one()", 5), ("two[]", 5)]
+
+
 def test_repeated_rows_and_rows_without_an_id_pass_through_the_pipeline(spark, tmp_path):
     docs = corpus.documents([corpus.prose(seed, 100) for seed in range(30)])
     untidy = [*docs, *docs[:10], dict.fromkeys(docs[0]), docs[0] | {"doc_id": None}]
