@@ -19,6 +19,7 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,12 @@ _TASK_MULTIPLE = 4
 _FITS_PER_CORE = 2
 # All running fits keep their growing forests in one process, and share one scheduler.
 _MAX_CONCURRENT_FITS = 16
+# With fewer rows, putting similar ones side by side costs more than it saves.
+_MIN_ROWS_TO_GROUP = 100_000
+# The small forest that says which rows are similar. It only orders them, and is no part of any model.
+_PILOT_ROWS = 20_000
+_PILOT_TREES = 8
+_PILOT_DEPTH = 7
 
 
 class MissingClassError(ValueError):
@@ -84,7 +91,8 @@ class Ensemble:
         As one of `n_fits` that share the cluster, a fit runs in fewer and larger tasks.
         """
         sizes = sampling.class_sizes(rows)
-        return cls.fit_vectors(stored_vectors(rows, ids, sum(sizes.values()), n_fits), sizes, settings, members)
+        vectors = stored_vectors(rows, ids, sum(sizes.values()), n_fits, for_trees=set(members) != {"logistic"})
+        return cls.fit_vectors(vectors, sizes, settings, members)
 
     @classmethod
     def fit_vectors(
@@ -133,14 +141,22 @@ def with_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.col("features")))
 
 
-def stored_vectors(rows: DataFrame, ids: Sequence[str], n_rows: int, n_fits: int = 1) -> DataFrame:
-    """Store rows with vectors, in a layout that depends only on their ids, their number and the number of fits.
+def stored_vectors(
+    rows: DataFrame, ids: Sequence[str], n_rows: int, n_fits: int = 1, for_trees: bool = True
+) -> DataFrame:
+    """Store rows with vectors, in a layout that depends only on the rows, their number and the number of fits.
 
     Bagging is seeded per partition, so this gives the same forest on any cluster and from any partitioning.
+
+    Every pass adds each row to the histograms of its tree nodes, which together far exceed a processor's cache. In a
+    large fit `for_trees`, similar rows are therefore stored side by side, and find their histograms still cached.
     """
-    laid_out = rows.repartition(_tasks_per_fit(n_rows, n_fits), *ids).sortWithinPartitions(*ids)
+    vectors = with_vector(rows.repartition(_tasks_per_fit(n_rows, n_fits), *ids))
     with default_settings(rows.sparkSession, WIDE_TABLE_SETTINGS):
-        return materialize(with_vector(laid_out))
+        if for_trees and n_rows >= _MIN_ROWS_TO_GROUP and (pilot := _pilot_forest(rows, ids, n_rows)):
+            grouped = pilot.transform(vectors).withColumn("_leaves", vector_to_array(F.col("_leaves")))
+            return materialize(grouped.sortWithinPartitions("_leaves", *ids).drop("_leaves"))
+        return materialize(vectors.sortWithinPartitions(*ids))
 
 
 def concurrent_fits(spark: SparkSession, n_rows: int) -> int:
@@ -161,6 +177,22 @@ def _tasks_per_fit(n_rows: int, n_fits: int) -> int:
     return max(math.ceil(n_rows / _MAX_ROWS_PER_TASK), worthwhile, 1)
 
 
+def _pilot_forest(rows: DataFrame, ids: Sequence[str], n_rows: int) -> RandomForestRegressionModel | None:
+    """A forest of about `_PILOT_ROWS` of the rows that gives similar ones equal `_leaves`; None if none is drawn."""
+    drawn = sampling.labelled(rows).where(F.xxhash64(*ids) % math.ceil(n_rows / _PILOT_ROWS) == 0)
+    sample = stored_vectors(drawn, ids, _PILOT_ROWS, for_trees=False)
+    # Regression splits labels of 0 and 1 as classification does, and also takes a sample that lacks a class.
+    pilot = RandomForestRegressor(
+        numTrees=_PILOT_TREES,
+        maxDepth=_PILOT_DEPTH,
+        featureSubsetStrategy="sqrt",
+        predictionCol="",
+        leafCol="_leaves",
+        seed=sampling.SEED,
+    )
+    return None if sample.isEmpty() else pilot.fit(sample)
+
+
 def _estimators(settings: ModelSettings, n_rows: int) -> dict:
     """The forest and the logistic model balance the classes; the boosted trees do not."""
     return {

@@ -152,6 +152,34 @@ def test_the_tasks_behind_importances_grow_slower_than_the_rows(planted, fitted_
     assert [ensemble._tasks_per_fit(n_rows, 1) for n_rows in (1600, 160_000)] == [4, 40]
 
 
+def test_a_large_fit_stores_similar_rows_side_by_side_from_any_partitioning(spark):
+    features = "array(pmod(xxhash64(id, 1), 1000) / 1000, pmod(xxhash64(id, 2), 1000) / 1000) AS features"
+    rows = spark.range(100_000).selectExpr("id", features, "int(features[0] + features[1] > 1) AS label")
+    stored, again = (ensemble.stored_vectors(given, ["id"], 100_000) for given in (rows, rows.repartition(5)))
+    assert stored.columns == rows.columns
+    ids, labels = np.array(stored.select("id", "label").collect()).T
+    assert sorted(ids) == list(range(100_000))
+    assert ids.tolist() == [row.id for row in again.select("id").collect()]
+    # In the order of their ids, every other row lies on another side of the diagonal than the row before it.
+    assert np.mean(labels[1:] != labels[:-1]) < 0.1
+
+
+def test_grouped_rows_all_enter_the_fit_and_rank_the_features_alike(planted, fitted_ids, monkeypatch):
+    monkeypatch.setattr(ensemble, "_MIN_ROWS_TO_GROUP", 1)
+    monkeypatch.setattr(ensemble, "_PILOT_ROWS", 300)
+    ranked = diagnostics.average_importances(diagnostics.tree_importances(planted, QUICK))
+    assert fitted_ids == [sorted(row.row_id for row in train_rows(planted.rows).collect())]
+    assert [row.feature for row in diagnostics.top_features(ranked, 3).collect()] == ["strong", "weaker", "kind"]
+
+
+@pytest.mark.parametrize("label", ["0", "NULL", "nullif(id % 3, 2)"])
+def test_grouping_keeps_rows_with_any_labels_and_ids(spark, monkeypatch, label):
+    monkeypatch.setattr(ensemble, "_MIN_ROWS_TO_GROUP", 1)
+    columns = ["nullif(id DIV 2, 0) AS key", f"int({label}) AS label", "array(double(id)) AS features"]
+    stored = ensemble.stored_vectors(spark.range(40).selectExpr(*columns), ["key"], 40)
+    assert sorted(row.features[0] for row in stored.collect()) == list(range(40))
+
+
 def test_boosting_loss_is_the_log_loss_of_the_models_probabilities(planted):
     losses = {(row.split, row.round_no): row for row in diagnostics.boosting_loss(planted, QUICK).collect()}
     assert losses["train", 3].log_loss < losses["train", 2].log_loss < losses["train", 1].log_loss
